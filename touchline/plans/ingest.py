@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from touchline.operators import flatten as fl
 from touchline.operators.profile import column_profile
 from touchline.schemas import ENVELOPE_SCHEMAS
 from touchline.sources import payloads as pl
-from touchline.sources.files import land_raw, read_raw, run_folder, utc_now, write_csv, write_parquet
+from touchline.sources.files import land_raw, read_csv, read_raw, run_folder, utc_now, write_csv, write_parquet
 from touchline.sources.tables import read_payloads
 
 # Competition selected by ``select_competition`` when none is given: the friendlies league of the current season.
@@ -113,11 +114,20 @@ def flat_profiles(flat: dict[str, DataFrame]) -> DataFrame:
 
 
 def flat_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Column profile of the latest run's three flat snapshots, written as a CSV report."""
-    profile = flat_profiles(latest_flat(read_payloads(spark, tables_dir)))
-    folder = run_folder(spark, "flat_profile")
-    write_csv(profile, folder)
-    return profile
+    """Column profile of the latest run's three flat snapshots, written as a CSV report.
+
+    The snapshots are parsed once and kept for the job (the profile reads each twice: counts and distinct
+    cells); the returned frame is the written report read back, so nothing is computed twice.
+    """
+    flat = {e: df.persist(StorageLevel.MEMORY_AND_DISK) for e, df in latest_flat(read_payloads(spark, tables_dir)).items()}
+    try:
+        profile = flat_profiles(flat)
+        folder = run_folder(spark, "flat_profile")
+        write_csv(profile, folder)
+    finally:
+        for df in flat.values():
+            df.unpersist()
+    return read_csv(spark, folder, profile.schema)
 
 
 def ingest(spark: SparkSession, payloads: DataFrame, out: str, now: datetime | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from touchline.operators import checks, explore, gold, profile
 from touchline.operators.schedule import rest_days as add_rest_days
 from touchline.operators.schedule import team_matches as split_team_matches
-from touchline.sources.tables import read_fixtures, read_loaded, read_standings, read_teams
+from touchline.sources.tables import read_fixtures, read_loaded, read_standings, read_teams, spread
 
 
 def _loaded(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -127,12 +127,17 @@ def quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.quality_summary(_loaded(spark, tables_dir))
 
 
+def _spread_loaded(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """Loaded tables spread over all cores: profiling unpivots every cell, which is CPU-heavy per row."""
+    return {name: spread(df) for name, df in _loaded(spark, tables_dir).items()}
+
+
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile.profiles(_loaded(spark, tables_dir), profile.column_profile)
+    return profile.profiles(_spread_loaded(spark, tables_dir), profile.column_profile)
 
 
 def approx_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile.profiles(_loaded(spark, tables_dir), profile.approx_column_profile)
+    return profile.profiles(_spread_loaded(spark, tables_dir), profile.approx_column_profile)
 
 
 # Validation checks

@@ -35,6 +35,20 @@ def read_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_loaded(spark, tables_dir, "standings")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over the cluster's cores when the input has fewer partitions than that.
+
+    A table stored as a few large files (or one row group) is scanned by a few tasks, and CPU-heavy work such as
+    JSON parsing would then run on a few cores. Inputs that already have enough partitions, the normal case for
+    large tables, pass through with no extra shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def read_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed payloads: one row per landed file, with the document text in ``body``."""
-    return spark.read.parquet(table_path(tables_dir, "payloads")).select(*PAYLOAD_COLUMNS)
+    """Landed payloads: one row per landed file, with the document text in ``body``. Parsing bodies is the
+    costly step, so few-partition inputs are spread over all cores first."""
+    return spread(spark.read.parquet(table_path(tables_dir, "payloads")).select(*PAYLOAD_COLUMNS))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from touchline.operators import flatten as fl
 from touchline.operators.silver import known_keys, path_exists
@@ -61,7 +62,7 @@ def load_fixture_stream(spark: SparkSession, stream: DataFrame, seed_paths: list
             typed = fl.type_flat(fl.flatten_items(parsed.where(F.col("status") == pl.OK_STATUS), "fixtures"), "fixtures", now)
             targets = [spark.read.schema(schema).parquet(*seed_paths)] if seed_paths else []
             if path_exists(spark, table):
-                earlier = spark.read.schema(silver_schema("fixtures").add("batch_id", "bigint")).parquet(table)
+                earlier = spark.read.schema(silver_schema("fixtures").add("batch_id", T.LongType())).parquet(table)
                 earlier = earlier.where(F.col("batch_id") != batch_id).select(*schema.fieldNames())
                 targets.append(earlier)
             new = typed
@@ -82,5 +83,5 @@ def stream_silver_fixture_load(spark: SparkSession, tables_dir: str) -> DataFram
     table = f"{out}/table"
     if not path_exists(spark, table):
         return spark.createDataFrame([], "fixture_id bigint")
-    appended = spark.read.schema(silver_schema("fixtures").add("batch_id", "bigint")).parquet(table)
+    appended = spark.read.schema(silver_schema("fixtures").add("batch_id", T.LongType())).parquet(table)
     return appended.where(F.col("fixture_id").isNotNull()).select("fixture_id").distinct()
