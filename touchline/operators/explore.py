@@ -193,7 +193,8 @@ WITH tm AS (
 ), r AS (
   SELECT *, CASE WHEN team_id IS NOT NULL THEN
               (epoch_us(match_date) - epoch_us(LAG(match_date) OVER (
-                 PARTITION BY team_id ORDER BY match_date NULLS FIRST, fixture_id NULLS FIRST)))
+                 PARTITION BY team_id ORDER BY match_date NULLS FIRST, fixture_id NULLS FIRST,
+                        team_name COLLATE "C" NULLS LAST)))
               // 86400000000 END AS rest
   FROM tm
 )

@@ -61,11 +61,12 @@ def _null_safe_on(cols: Sequence[str], prefix: str) -> Column:
     return cond
 
 
-def _order_key(*cols: Column) -> Column:
-    """Struct that orders ascending with nulls first, column by column."""
+def _order_key(*cols: Column, nulls_last: tuple[int, ...] = ()) -> Column:
+    """Struct that orders ascending column by column, nulls first (or last for the positions in ``nulls_last``)."""
     parts = []
     for i, c in enumerate(cols):
-        parts += [c.isNotNull().alias(f"s{i}"), c.alias(f"v{i}")]
+        flag = c.isNull() if i in nulls_last else c.isNotNull()
+        parts += [flag.alias(f"s{i}"), c.alias(f"v{i}")]
     return F.struct(*parts)
 
 
@@ -80,7 +81,8 @@ def _kickoff_steps(rows: DataFrame, group: Sequence[str], first_key: Column) ->
 def rest_days(team_rows: DataFrame, group: Sequence[str] = SEASON_TEAM) -> DataFrame:
     """Add ``previous_match_date`` and ``rest_days`` to team-match rows.
 
-    Within ``group`` (nulls forming a group), rows are ordered by ``match_date`` then ``fixture_id``, nulls first.
+    Within ``group`` (nulls forming a group), rows are ordered by ``match_date`` then ``fixture_id``, nulls first;
+    remaining ties go by ``team_name`` (nulls last), then arbitrarily between identical copies.
     The previous row's kick-off is ``previous_match_date``; ``rest_days`` is the whole 24-hour periods since it.
     Rows tied on kick-off get rest 0 except the first, which gets the gap to the previous distinct kick-off.
 
@@ -88,7 +90,7 @@ def rest_days(team_rows: DataFrame, group: Sequence[str] = SEASON_TEAM) -> DataF
     scan, whose splits are deterministic, so both uses of ``rows`` see the same ids.
     """
     rows = team_rows.withColumn("_row", F.monotonically_increasing_id())
-    key = _order_key(F.col("fixture_id"), F.col("_row"))
+    key = _order_key(F.col("fixture_id"), F.col("team_name"), F.col("_row"), nulls_last=(1,))
     steps = _prefixed(_kickoff_steps(rows, group, key), [*group, "match_date"], "_s_")
     joined = rows.join(
         steps, _null_safe_on(group, "_s_") & (F.col("match_date") == F.col("_s_match_date")), "left"
@@ -117,7 +119,7 @@ def rest_stats(team_rows: DataFrame, group: Sequence[str], by: Sequence[str]) ->
     counts = dated.groupBy(*group, "match_date", *labels).agg(
         F.count(F.lit(1)).alias("n"), F.min(fixture_key).alias("fk")
     )
-    label_key = _order_key(*[F.col(c) for c in labels]) if labels else F.lit(None)
+    label_key = _order_key(*[F.col(c) for c in labels], nulls_last=tuple(range(len(labels)))) if labels else F.lit(None)
     first_key = F.struct(F.col("fk").alias("fk"), label_key.alias("label"))
     steps = _kickoff_steps(counts, group, first_key)
     steps = steps.select(
@@ -144,7 +146,7 @@ def rest_stats(team_rows: DataFrame, group: Sequence[str], by: Sequence[str]) ->
 def attach_rest(groups: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
     """Left-join rest statistics onto a full group table and finish the average and short-rest count."""
     j = groups.join(_prefixed(stats, by, "_s_"), _null_safe_on(by, "_s_"), "left")
-    avg = F.when(F.col("n_rest") > 0, F.col("sum_rest") / F.col("n_rest"))
+    avg = F.when(F.col("n_rest") > 0, F.coalesce(F.col("sum_rest"), F.lit(0)) / F.col("n_rest"))
     return j.select(
         *groups.columns,
         F.col("min_rest_days").cast("bigint").alias("min_rest_days"),
