@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
+from tests.conftest import as_bag, duck, duck_rows, spark_rows, tables_dir
 from tests.test_schedule_golden import MATCHES, fixture_row, fixtures_df
 from touchline.operators import checks, explore, gold, profile
+from touchline.plans import reports
 from touchline.schemas import silver_schema
 
 UTC = dt.timezone.utc
@@ -138,3 +142,37 @@ def test_approximate_counts_are_close(spark):
     prof = {r.column: r.approx_distinct for r in profile.approx_column_profile(f, "fixtures").collect()}
     assert prof["league_id"] == 1 and prof["referee"] == 0
     assert abs(prof["fixture_id"] - 3000) <= 150
+
+
+def _profile_sql(con) -> str:
+    parts = []
+    for table in ("fixtures", "teams", "standings"):
+        for (col,) in con.execute(f"SELECT column_name FROM (DESCRIBE {table})").fetchall():
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{col}' AS column_name, COUNT(*) AS rows, "
+                f"COUNT(*) - COUNT(\"{col}\") AS nulls, COUNT(DISTINCT \"{col}\") AS d FROM {table}"
+            )
+    return " UNION ALL ".join(parts)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_column_profile_matches_duckdb(spark, folder):
+    d = tables_dir(folder)
+    con = duck(d)
+    got = reports.column_profile(spark, d).select("table_name", "column", "rows", "nulls", "distinct")
+    assert as_bag(spark_rows(got)) == as_bag(duck_rows(con, _profile_sql(con)))
+    pct = {(r.table_name, r.column): (r.nulls, r.rows, r.null_pct) for r in reports.column_profile(spark, d).collect()}
+    for nulls, rows, value in pct.values():
+        assert value == ((20000 * nulls + rows) // (2 * rows)) / 100
+
+
+def test_approximate_profile_within_five_percent(spark):
+    d = tables_dir("sf0.1")
+    exact = {(r.table_name, r.column): r.distinct for r in reports.column_profile(spark, d).collect()}
+    approx = {(r.table_name, r.column): r.approx_distinct for r in reports.approx_column_profile(spark, d).collect()}
+    assert exact.keys() == approx.keys()
+    for k, n in exact.items():
+        if n <= 1:
+            assert approx[k] == n, k
+        else:
+            assert abs(approx[k] - n) <= 0.05 * n, (k, n, approx[k])

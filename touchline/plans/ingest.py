@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import flatten as fl
-from touchline.operators.profile import column_profile
+from touchline.operators.profile import profile_tables
 from touchline.schemas import ENVELOPE_SCHEMAS
 from touchline.sources import payloads as pl
 from touchline.sources.files import land_raw, read_csv, read_raw, run_folder, utc_now, write_csv, write_parquet
@@ -106,11 +106,7 @@ def latest_flat(payloads: DataFrame) -> dict[str, DataFrame]:
 
 
 def flat_profiles(flat: dict[str, DataFrame]) -> DataFrame:
-    out = None
-    for entity, df in flat.items():
-        p = column_profile(df, FLAT_TABLE_NAMES[entity])
-        out = p if out is None else out.unionByName(p)
-    return out
+    return profile_tables({FLAT_TABLE_NAMES[e]: df for e, df in flat.items()})
 
 
 def flat_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -133,11 +133,11 @@ def _spread_loaded(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]
 
 
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile.profiles(_spread_loaded(spark, tables_dir), profile.column_profile)
+    return profile.profile_tables(_spread_loaded(spark, tables_dir))
 
 
 def approx_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile.profiles(_spread_loaded(spark, tables_dir), profile.approx_column_profile)
+    return profile.approx_profile_tables(_spread_loaded(spark, tables_dir))
 
 
 # Validation checks
