@@ -33,7 +33,6 @@ def spark(tmp_path_factory) -> SparkSession:
     if not session.conf.get("spark.checkpoint.dir", None):
         shared = str(tmp_path_factory.mktemp("shared"))
         session.sparkContext.setCheckpointDir(shared)
-        session.conf.set("spark.checkpoint.dir", shared)
     return session
 
 

@@ -5,14 +5,13 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import flatten as fl
 from touchline.operators.profile import profile_tables
-from touchline.schemas import ENVELOPE_SCHEMAS
 from touchline.sources import payloads as pl
-from touchline.sources.files import land_raw, read_csv, read_raw, run_folder, utc_now, write_csv, write_parquet
+from touchline.sources.files import land_raw, read_csv, read_raw, run_folder, utc_now, write_counted, write_csv
 from touchline.sources.tables import read_payloads
 
 # Competition selected by ``select_competition`` when none is given: the friendlies league of the current season.
@@ -20,6 +19,8 @@ DEFAULT_LEAGUE = 5
 DEFAULT_SEASON = 2030
 
 FLAT_TABLE_NAMES = {"fixtures": "fixtures_flat", "teams": "teams_flat", "standings": "standings_flat"}
+ENTITIES = ("fixtures", "teams", "standings")
+STATUS_GROUPS = {"ok": (pl.OK_STATUS,), "empty": (pl.EMPTY_STATUS,), "rejected": pl.REJECTED}
 
 
 def require_rows(df: DataFrame, message: str) -> None:
@@ -126,40 +127,52 @@ def flat_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_csv(spark, folder, profile.schema)
 
 
+def flat_snapshot_path(out: str, entity: str) -> str:
+    return f"{out}/flat/{FLAT_TABLE_NAMES[entity]}.parquet"
+
+
 def ingest(spark: SparkSession, payloads: DataFrame, out: str, now: datetime | None = None) -> DataFrame:
     """The daily ingest job: latest run per entity, quarantine, flat snapshots (CSV and Parquet), their profile.
 
-    Returns one row per entity with the run used, payload counts by status and flat row counts. Each entity's
-    payloads are parsed once into a staged Parquet snapshot, which both the flat outputs and the counts reuse.
+    Returns one row per entity with the run used, payload counts by status and flat row counts. The latest
+    payloads of all entities are parsed once, in one pass, and kept for the job; the status counts are observed
+    while the quarantine is written, the snapshots are flattened from the kept parse, and the CSV copies and the
+    profile read the written Parquet snapshots.
     """
     require_rows(payloads.select("payload_id"), "no landed payloads")
-    latest = pl.latest_run_payloads(payloads)
-    status_rows = None
-    flat_tables: dict[str, DataFrame] = {}
-    for entity in ("fixtures", "teams", "standings"):
-        parsed = pl.with_status(latest.where(F.col("entity") == entity), ENVELOPE_SCHEMAS[entity])
-        statuses = parsed.select("payload_id", "run_id", "entity", "league_id", "status", "results")
-        quarantine(parsed.drop(pl.ENVELOPE), f"{out}/quarantine")
-        flat = fl.flatten_items(parsed.where(F.col("status") == pl.OK_STATUS), entity)
-        flat_path = f"{out}/flat/{FLAT_TABLE_NAMES[entity]}"
-        write_parquet(flat.drop("payload_id", "run_id"), f"{flat_path}.parquet")
-        flat_tables[entity] = spark.read.parquet(f"{flat_path}.parquet")
-        write_csv(flat_tables[entity], f"{flat_path}.csv")
-        counts = statuses.groupBy("entity", "run_id").agg(
-            F.count_if(F.col("status") == pl.OK_STATUS).alias("payloads_ok"),
-            F.count_if(F.col("status") == pl.EMPTY_STATUS).alias("payloads_empty"),
-            F.count_if(F.col("status").isin(*pl.REJECTED)).alias("payloads_rejected"),
-        ).withColumn("flat_rows", F.lit(flat_tables[entity].count()).cast("bigint"))
-        status_rows = counts if status_rows is None else status_rows.unionByName(counts)
-    write_csv(flat_profiles(flat_tables), f"{out}/flat/column_profile.csv")
-    return status_rows.select(
-        "entity", "run_id",
-        *[F.col(c).cast("bigint").alias(c) for c in ("payloads_ok", "payloads_empty", "payloads_rejected", "flat_rows")],
+    parsed = pl.parse_all_entities(pl.latest_run_payloads(payloads)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        obs = Observation("ingest_status")
+        counted = parsed.observe(obs, *[
+            F.count_if((F.col("entity") == e) & F.col("status").isin(*statuses)).alias(f"{e}:{label}")
+            for e in ENTITIES for label, statuses in STATUS_GROUPS.items()
+        ], *[F.max(F.when(F.col("entity") == e, F.col("run_id"))).alias(f"{e}:run") for e in ENTITIES])
+        quarantine(pl.drop_envelopes(counted), f"{out}/quarantine")
+        metrics = obs.get
+        snapshots: dict[str, DataFrame] = {}
+        flat_rows: dict[str, int] = {}
+        for entity in ENTITIES:
+            ok = pl.entity_items(parsed, entity).where(F.col("status") == pl.OK_STATUS)
+            path = flat_snapshot_path(out, entity)
+            flat_rows[entity] = write_counted(fl.flatten_items(ok, entity).drop("payload_id", "run_id"), path)
+            snapshots[entity] = spark.read.parquet(path)
+    finally:
+        parsed.unpersist()
+    for entity, snapshot in snapshots.items():
+        write_csv(snapshot, flat_snapshot_path(out, entity)[: -len(".parquet")] + ".csv")
+    write_csv(flat_profiles(snapshots), f"{out}/flat/column_profile.csv")
+    summary = [
+        (e, metrics[f"{e}:run"], *[metrics[f"{e}:{label}"] for label in STATUS_GROUPS], flat_rows[e])
+        for e in ENTITIES
+        if metrics[f"{e}:run"] is not None
+    ]
+    return spark.createDataFrame(
+        summary,
+        "entity string, run_id string, payloads_ok bigint, payloads_empty bigint, payloads_rejected bigint, "
+        "flat_rows bigint",
     )
 
 
 def ingest_latest_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_folder(spark, "ingest")
-    summary = ingest(spark, read_payloads(spark, tables_dir), out, utc_now())
-    summary.write.mode("overwrite").parquet(f"{out}/summary")
-    return spark.read.parquet(f"{out}/summary")
+    return ingest(spark, read_payloads(spark, tables_dir), out, utc_now())

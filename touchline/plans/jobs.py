@@ -9,29 +9,19 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import checks, explore, feed, gold
 from touchline.operators.profile import quality_summary
-from touchline.plans.ingest import ingest
-from touchline.plans.silver import seeded_tables, silver_load
+from touchline.operators.flatten import type_flat
+from touchline.plans.ingest import flat_snapshot_path, ingest
+from touchline.plans.silver import seeded_tables
 from touchline.schemas import silver_schema
-from touchline.sources.files import read_csv, run_folder, utc_now, write_csv
+from touchline.sources.files import read_csv, run_folder, utc_now, write_counted, write_csv
 from touchline.sources.tables import read_fixtures, read_loaded, read_payloads, read_teams
 
 
-def write_counted(df: DataFrame, path: str, fmt: str = "parquet") -> int:
-    """Replace the table at ``path`` with ``df`` and return the rows written, measured during the write."""
-    obs = Observation(f"rows_{abs(hash(path))}")
-    out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    if fmt == "csv":
-        write_csv(out, path)
-    else:
-        out.write.mode("overwrite").parquet(path)
-    return int(obs.get["rows"])
-
-
 def _counts_frame(spark: SparkSession, rows: list[tuple[str, int]], name_col: str, count_col: str) -> DataFrame:
     return spark.createDataFrame(rows, f"{name_col} string, {count_col} bigint")
 
@@ -65,11 +55,20 @@ def gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_to_gold(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
-    """Daily job: ingest the latest run, load it insert-only, rebuild Gold and return one health row."""
+    """Daily job: ingest the latest run, load it insert-only, rebuild Gold and return one health row.
+
+    The ingest step parses each entity's latest payloads once and writes the flat snapshots; the Silver
+    batches are typed from those snapshots, so every append starts only after all parsing has succeeded.
+    """
+    now = utc_now()
     payloads = read_payloads(spark, tables_dir)
-    ingest(spark, payloads, f"{out}/ingest")
+    ingest(spark, payloads, f"{out}/ingest", now)
     tables = seeded_tables(spark, tables_dir, f"{out}/silver")
-    loaded = {r["table_name"]: r["rows_after"] for r in silver_load(spark, payloads, tables, f"{out}/load").collect()}
+    loaded = {}
+    for entity, table in tables.items():
+        flat = spark.read.parquet(flat_snapshot_path(f"{out}/ingest", entity))
+        before, inserted = table.load(type_flat(flat, entity, now))
+        loaded[entity] = before + inserted
     current = {e: t.read() for e, t in tables.items()}
     refreshed = refresh_gold(spark, current["fixtures"], current["teams"], current["standings"], f"{out}/gold")
     overview_rows = {r["table_name"]: r["rows"] for r in refreshed.collect()}["gold_tournament_overview"]

@@ -9,7 +9,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,6 +85,18 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def write_counted(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> int:
+    """Write ``df`` to ``path`` and return the rows written, measured during the write itself
+    (``DataFrame.observe``), never by evaluating the plan a second time."""
+    obs = Observation(f"rows_{uuid.uuid4().hex[:12]}")
+    out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    if fmt == "csv":
+        out.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
+    else:
+        out.write.mode(mode).parquet(path)
+    return int(obs.get["rows"])
+
+
 def land_raw(payloads: DataFrame, root: str) -> None:
     """Write each payload body as one envelope under ``entity=/run_id=/league_id=/season=`` partitions.
 

@@ -31,22 +31,23 @@ def parse_envelope(payloads: DataFrame, schema: T.StructType = HEADER_SCHEMA) ->
     return payloads.withColumn(ENVELOPE, parsed)
 
 
-def _is_corrupt() -> Column:
-    env = F.col(ENVELOPE)
+def _is_corrupt(env: Column | None = None) -> Column:
+    env = F.col(ENVELOPE) if env is None else env
     return env.isNull() | env[CORRUPT].isNotNull() | (F.trim(F.col("body")) == "")
 
 
-def envelope_results() -> Column:
+def envelope_results(env: Column | None = None) -> Column:
     """The envelope's ``results`` as an integer; null when corrupt, absent or not a whole number."""
-    return F.when(~_is_corrupt(), lenient_long(F.col(ENVELOPE)["results"]))
+    env = F.col(ENVELOPE) if env is None else env
+    return F.when(~_is_corrupt(env), lenient_long(env["results"]))
 
 
-def envelope_status() -> Column:
+def envelope_status(env: Column | None = None) -> Column:
     """``corrupt``, ``error``, ``empty`` or ``ok`` for a parsed envelope (see ``parse_envelope``)."""
-    env = F.col(ENVELOPE)
+    env = F.col(ENVELOPE) if env is None else env
     results = lenient_long(env["results"])
     return (
-        F.when(_is_corrupt(), F.lit(CORRUPT_STATUS))
+        F.when(_is_corrupt(env), F.lit(CORRUPT_STATUS))
         .when(~is_blank_errors(env["errors"]), F.lit(ERROR_STATUS))
         .when(F.coalesce(results > 0, F.lit(False)), F.lit(OK_STATUS))
         .otherwise(F.lit(EMPTY_STATUS))
@@ -60,6 +61,47 @@ def with_status(payloads: DataFrame, schema: T.StructType = HEADER_SCHEMA) -> Da
     )
 
 
+def entity_envelope(entity: str) -> str:
+    return f"{ENVELOPE}_{entity}"
+
+
+def parse_all_entities(payloads: DataFrame) -> DataFrame:
+    """Parse every body once with the schema of its own entity, adding ``status``, ``results`` and one envelope
+    column per entity (``envelope_fixtures`` and so on; null on rows of the other entities). Payloads of an
+    unknown entity are classified from their envelope header alone."""
+    known = list(ENVELOPE_SCHEMAS)
+    out = payloads
+    envs = []
+    for entity in known:
+        name = entity_envelope(entity)
+        parsed = F.from_json(
+            F.col("body"), ENVELOPE_SCHEMAS[entity], {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+        )
+        out = out.withColumn(name, F.when(F.col("entity") == entity, parsed))
+        envs.append((entity, F.col(name)))
+    header = F.from_json(F.col("body"), HEADER_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    out = out.withColumn("_header", F.when(~F.col("entity").isin(*known) | F.col("entity").isNull(), header))
+    envs.append((None, F.col("_header")))
+
+    def pick(fn) -> Column:
+        expr = None
+        for entity, env in envs:
+            cond = (F.col("entity") == entity) if entity else (~F.col("entity").isin(*known) | F.col("entity").isNull())
+            expr = F.when(cond, fn(env)) if expr is None else expr.when(cond, fn(env))
+        return expr
+
+    return out.withColumn("status", pick(envelope_status)).withColumn("results", pick(envelope_results)).drop("_header")
+
+
+def entity_items(parsed_all: DataFrame, entity: str) -> DataFrame:
+    """Rows of one entity from ``parse_all_entities``, with its envelope under the name ``envelope``."""
+    return parsed_all.where(F.col("entity") == entity).withColumn(ENVELOPE, F.col(entity_envelope(entity)))
+
+
+def drop_envelopes(parsed_all: DataFrame) -> DataFrame:
+    return parsed_all.drop(*[entity_envelope(e) for e in ENVELOPE_SCHEMAS], ENVELOPE)
+
+
 def payload_status(payloads: DataFrame) -> DataFrame:
     """One row per payload: its identity columns, ``status`` and the integer ``results``.
 
