@@ -9,9 +9,9 @@ operators here avoid that:
 
 * rows sharing a kick-off time with the previous row have rest 0 by definition, so only the *first* row of each
   (group, kick-off) tie needs the previous distinct kick-off;
-* the window therefore runs over the distinct (group, kick-off) pairs, which is bounded by the number of
-  distinct kick-off times of a group rather than by its row count;
-* which row of a tie comes first is settled by ``min`` over a sort key, an aggregate that combines map-side.
+* rows are first collapsed to distinct (group, kick-off, fixture, name) keys with a copy count, an aggregate
+  that combines map-side, so repeated rows never reach the window;
+* one window over those keys finds each kick-off's first key and the previous distinct kick-off.
 
 Rows with a null kick-off sort first in their group and always have null rest.
 """
@@ -61,21 +61,26 @@ def _null_safe_on(cols: Sequence[str], prefix: str) -> Column:
     return cond
 
 
-def _order_key(*cols: Column, nulls_last: tuple[int, ...] = ()) -> Column:
-    """Struct that orders ascending column by column, nulls first (or last for the positions in ``nulls_last``)."""
-    parts = []
-    for i, c in enumerate(cols):
-        flag = c.isNull() if i in nulls_last else c.isNotNull()
-        parts += [flag.alias(f"s{i}"), c.alias(f"v{i}")]
-    return F.struct(*parts)
+# Order of rows inside a group: kick-off, then fixture id (nulls first), then team name (nulls last).
+TIE_ORDER = ("match_date", "fixture_id", "team_name")
 
 
-def _kickoff_steps(rows: DataFrame, group: Sequence[str], first_key: Column) -> DataFrame:
-    """One row per (group, non-null kick-off): ``first`` (min of ``first_key`` over the tie) and
-    ``previous_kickoff``, the group's previous distinct kick-off (null for its earliest)."""
-    steps = rows.where(F.col("match_date").isNotNull()).groupBy(*group, "match_date").agg(F.min(first_key).alias("first"))
-    w = Window.partitionBy(*group).orderBy("match_date")
-    return steps.withColumn("previous_kickoff", F.lag("match_date").over(w))
+def _tie_keys(rows: DataFrame, group: Sequence[str], extra: dict[str, Column]) -> DataFrame:
+    """Collapse dated rows to one row per (group, kick-off, fixture id, team name) with ``n`` copies, then mark
+    the first key of each kick-off and the previous distinct kick-off of the group.
+
+    The window runs over these keys, not rows: copies of a row become one key (combined map-side), so a
+    group's window holds one entry per distinct fixture and name.
+    """
+    keys = rows.where(F.col("match_date").isNotNull()).groupBy(*group, *TIE_ORDER).agg(
+        F.count(F.lit(1)).alias("n"), *[e.alias(name) for name, e in extra.items()]
+    )
+    w = Window.partitionBy(*group).orderBy(
+        F.asc("match_date"), F.asc_nulls_first("fixture_id"), F.asc_nulls_last("team_name")
+    )
+    before = F.lag("match_date").over(w)
+    first = before.isNull() | (before != F.col("match_date"))
+    return keys.withColumn("_first", first).withColumn("_before", F.when(first, before))
 
 
 def rest_days(team_rows: DataFrame, group: Sequence[str] = SEASON_TEAM) -> DataFrame:
@@ -86,57 +91,35 @@ def rest_days(team_rows: DataFrame, group: Sequence[str] = SEASON_TEAM) -> DataF
     The previous row's kick-off is ``previous_match_date``; ``rest_days`` is the whole 24-hour periods since it.
     Rows tied on kick-off get rest 0 except the first, which gets the gap to the previous distinct kick-off.
 
-    A row id from ``monotonically_increasing_id`` breaks exact ties between copies; it is taken right after the
+    A row id from ``monotonically_increasing_id`` picks one copy of the first key; it is taken right after the
     scan, whose splits are deterministic, so both uses of ``rows`` see the same ids.
     """
     rows = team_rows.withColumn("_row", F.monotonically_increasing_id())
-    key = _order_key(F.col("fixture_id"), F.col("team_name"), F.col("_row"), nulls_last=(1,))
-    steps = _prefixed(_kickoff_steps(rows, group, key), [*group, "match_date"], "_s_")
-    joined = rows.join(
-        steps, _null_safe_on(group, "_s_") & (F.col("match_date") == F.col("_s_match_date")), "left"
-    )
-    previous = F.when(key.eqNullSafe(F.col("first")), F.col("previous_kickoff")).otherwise(F.col("_s_match_date"))
-    out_cols = [F.col(c) for c in team_rows.columns]
+    keys = _tie_keys(rows, group, {"_first_row": F.min("_row")})
+    key_cols = [*group, *TIE_ORDER]
+    keys = _prefixed(keys.select(*key_cols, "_first", "_before", "_first_row"), key_cols, "_s_")
+    joined = rows.join(keys, _null_safe_on(key_cols, "_s_"), "left")
+    is_first = F.col("_first") & (F.col("_row") == F.col("_first_row"))
+    previous = F.when(is_first, F.col("_before")).otherwise(F.col("_s_match_date"))
     return joined.select(
-        *out_cols,
+        *team_rows.columns,
         previous.alias("previous_match_date"),
         whole_days_between(F.col("match_date"), previous).alias("rest_days"),
     )
 
 
 def rest_stats(team_rows: DataFrame, group: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Rest statistics per ``by`` (``group`` plus a label such as ``team_name``), with the window over ``group``.
-
-    Returns ``by`` columns plus ``min_rest_days``, ``sum_rest``, ``n_rest`` and ``short_rest``. Only groups that have a
-    non-null rest or a tie appear; callers left-join onto their full group list.
+    """Rest statistics per ``by`` (``group`` plus ``team_name``), with the kick-off order taken within ``group``.
 
-    Rows are first collapsed to (group, kick-off, label) counts, so copies of one row are combined map-side and
-    nothing later depends on a group's row count.
+    Returns ``by`` columns plus ``min_rest_days``, ``sum_rest``, ``n_rest`` and ``short_rest``; only groups with a
+    dated row appear. The first copy of a kick-off's first key carries the gap; every other row has rest 0.
     """
-    labels = [c for c in by if c not in group]
-    dated = team_rows.where(F.col("match_date").isNotNull())
-    fixture_key = _order_key(F.col("fixture_id"))
-    counts = dated.groupBy(*group, "match_date", *labels).agg(
-        F.count(F.lit(1)).alias("n"), F.min(fixture_key).alias("fk")
-    )
-    label_key = _order_key(*[F.col(c) for c in labels], nulls_last=tuple(range(len(labels)))) if labels else F.lit(None)
-    first_key = F.struct(F.col("fk").alias("fk"), label_key.alias("label"))
-    steps = _kickoff_steps(counts, group, first_key)
-    steps = steps.select(
-        *[F.col(g).alias("_s_" + g) for g in group],
-        F.col("match_date").alias("_kickoff"),
-        F.col("first.label").alias("_first_label"),
-        whole_days_between(F.col("match_date"), F.col("previous_kickoff")).alias("_gap"),
-    )
-    j = counts.join(steps, _null_safe_on(group, "_s_") & (F.col("match_date") == F.col("_kickoff")), "inner")
-    is_first = label_key.eqNullSafe(F.col("_first_label")) if labels else F.lit(True)
-    gap_here = F.when(is_first, F.col("_gap"))
-    zeros = F.col("n") - F.when(is_first, F.lit(1)).otherwise(F.lit(0))
-    per = j.select(*by, gap_here.alias("gap"), zeros.alias("zeros"))
+    keys = _tie_keys(team_rows, group, {})
+    gap = F.when(F.col("_first"), whole_days_between(F.col("match_date"), F.col("_before")))
+    zeros = F.col("n") - F.when(F.col("_first"), F.lit(1)).otherwise(F.lit(0))
+    per = keys.select(*by, gap.alias("gap"), zeros.alias("zeros"))
     return per.groupBy(*by).agg(
-        F.least(
-            F.min("gap"), F.min(F.when(F.col("zeros") > 0, F.lit(0).cast("bigint")))
-        ).alias("min_rest_days"),
+        F.least(F.min("gap"), F.min(F.when(F.col("zeros") > 0, F.lit(0).cast("bigint")))).alias("min_rest_days"),
         F.sum("gap").alias("sum_rest"),
         (F.count("gap") + F.sum("zeros")).alias("n_rest"),
         (F.count_if(F.col("gap") < SHORT_REST_DAYS) + F.sum("zeros")).alias("short_rest"),
@@ -144,10 +127,23 @@ def rest_stats(team_rows: DataFrame, group: Sequence[str], by: Sequence[str]) ->
 
 
 def attach_rest(groups: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Left-join rest statistics onto a full group table and finish the average and short-rest count."""
-    j = groups.join(_prefixed(stats, by, "_s_"), _null_safe_on(by, "_s_"), "left")
+    """Combine a full group table with rest statistics and finish the average and short-rest count.
+
+    The two sides are unioned and folded by one ``groupBy`` on ``by`` (where null keys match, as grouping keys
+    do), which needs no null-safe join.
+    """
+    stat_cols = ["min_rest_days", "sum_rest", "n_rest", "short_rest"]
+    group_cols = [c for c in groups.columns if c not in by]
+    left = groups.select(*by, *group_cols, *[F.lit(None).cast("bigint").alias(c) for c in stat_cols], F.lit(True).alias("_g"))
+    right = stats.select(
+        *by, *[F.lit(None).cast(groups.schema[c].dataType).alias(c) for c in group_cols],
+        *[F.col(c).cast("bigint").alias(c) for c in stat_cols], F.lit(False).alias("_g"),
+    )
+    folded = left.unionByName(right).groupBy(*by).agg(
+        *[F.max(c).alias(c) for c in group_cols], *[F.max(c).alias(c) for c in stat_cols], F.max("_g").alias("_g")
+    ).where(F.col("_g"))
     avg = F.when(F.col("n_rest") > 0, F.coalesce(F.col("sum_rest"), F.lit(0)) / F.col("n_rest"))
-    return j.select(
+    return folded.select(
         *groups.columns,
         F.col("min_rest_days").cast("bigint").alias("min_rest_days"),
         avg.cast("double").alias("avg_rest_days"),
