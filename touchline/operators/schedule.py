@@ -11,7 +11,8 @@ operators here avoid that:
   (group, kick-off) tie needs the previous distinct kick-off;
 * rows are first collapsed to distinct (group, kick-off, fixture, name) keys with a copy count, an aggregate
   that combines map-side, so repeated rows never reach the window;
-* one window over those keys finds each kick-off's first key and the previous distinct kick-off.
+* windows over those keys, one per (group, UTC day) and one over a group's days, find each kick-off's first key
+  and the previous distinct kick-off, so no window holds a whole group.
 
 Rows with a null kick-off sort first in their group and always have null rest.
 """
@@ -22,8 +23,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from touchline.functions import whole_days_between
+from touchline.functions.columns import MICROS_PER_DAY
 
 TEAM_MATCH_COLUMNS = [
     "season", "fixture_id", "match_date", "round", "venue_name", "venue_city", "team_id", "team_name", "side",
@@ -65,22 +68,42 @@ def _null_safe_on(cols: Sequence[str], prefix: str) -> Column:
 TIE_ORDER = ("match_date", "fixture_id", "team_name")
 
 
+def _plain_keys(df: DataFrame, group: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Add a null flag and a null-free copy of each group column, so null keys form a group under plain
+    equality; windows and joins on these columns can reuse one hash partitioning."""
+    cols = []
+    for g in group:
+        zero = F.lit("") if isinstance(df.schema[g].dataType, T.StringType) else F.lit(0).cast(df.schema[g].dataType)
+        df = df.withColumn(f"_{g}_null", F.col(g).isNull()).withColumn(f"_{g}_key", F.coalesce(F.col(g), zero))
+        cols += [f"_{g}_null", f"_{g}_key"]
+    return df, cols
+
+
 def _tie_keys(rows: DataFrame, group: Sequence[str], extra: dict[str, Column]) -> DataFrame:
     """Collapse dated rows to one row per (group, kick-off, fixture id, team name) with ``n`` copies, then mark
-    the first key of each kick-off and the previous distinct kick-off of the group.
+    the first key of each kick-off (``_first``) and, for it, the group's previous distinct kick-off (``_before``).
 
-    The window runs over these keys, not rows: copies of a row become one key (combined map-side), so a
-    group's window holds one entry per distinct fixture and name.
+    No window ever holds a whole group. Rows collapse map-side to keys; one window runs per (group, UTC day) and
+    finds the first key of each kick-off and the previous kick-off within the day; a second window runs over one
+    row per (group, day) and carries the last kick-off of the previous non-empty day. The first is bounded by one
+    day's matches of a team, the second by the calendar days of a group.
     """
     keys = rows.where(F.col("match_date").isNotNull()).groupBy(*group, *TIE_ORDER).agg(
         F.count(F.lit(1)).alias("n"), *[e.alias(name) for name, e in extra.items()]
     )
-    w = Window.partitionBy(*group).orderBy(
+    keys, gk = _plain_keys(keys, group)
+    keys = keys.withColumn("_day", F.floor(F.unix_micros("match_date") / F.lit(MICROS_PER_DAY)))
+    in_day = Window.partitionBy(*gk, "_day").orderBy(
         F.asc("match_date"), F.asc_nulls_first("fixture_id"), F.asc_nulls_last("team_name")
     )
-    before = F.lag("match_date").over(w)
-    first = before.isNull() | (before != F.col("match_date"))
-    return keys.withColumn("_first", first).withColumn("_before", F.when(first, before))
+    before_in_day = F.lag("match_date").over(in_day)
+    keys = keys.withColumn("_first", before_in_day.isNull() | (before_in_day != F.col("match_date")))
+    keys = keys.withColumn("_before_in_day", before_in_day)
+    days = keys.groupBy(*gk, "_day").agg(F.max("match_date").alias("_last"))
+    days = days.withColumn("_previous_day", F.lag("_last").over(Window.partitionBy(*gk).orderBy("_day")))
+    joined = keys.join(days.select(*gk, "_day", "_previous_day"), [*gk, "_day"], "inner")
+    before = F.when(F.col("_first"), F.coalesce(F.col("_before_in_day"), F.col("_previous_day")))
+    return joined.withColumn("_before", before).drop(*gk, "_day", "_before_in_day", "_previous_day")
 
 
 def rest_days(team_rows: DataFrame, group: Sequence[str] = SEASON_TEAM) -> DataFrame:
