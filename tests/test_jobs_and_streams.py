@@ -172,3 +172,16 @@ def test_daily_jobs_run(spark, name):
         r = rows[0]
         assert r.fixtures_loaded >= read_fixtures(spark, ODD).count()
         assert r.gold_overview_ok >= 1
+
+
+def test_land_raw_page_is_null_for_unparsable_body(spark, tmp_path):
+    # A made-up truncated envelope whose paging block comes before the cut.
+    body = '{"errors": [], "results": 2, "paging": {"current": 3, "total": 4}, "response": [{"fixture": {"id": 1'
+    df = spark.createDataFrame(
+        [(1, "20301015T060000Z", "fixtures", 1, 2030, "x", None, body), (2, "20301015T060000Z", "fixtures", 2, 2030, "y", None, '{"paging": {"current": 2}}')],
+        "payload_id bigint, run_id string, entity string, league_id bigint, season bigint, file_path string, modified_at timestamp, body string",
+    )
+    land_raw(df, str(tmp_path / "raw"))
+    pages = {r.league_id: (r.page, r.body) for r in read_raw(spark, str(tmp_path / "raw")).collect()}
+    assert pages[1] == (None, body)
+    assert pages[2][0] == 2

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.functions import lenient_long
+from touchline.sources.payloads import ENVELOPE, envelope_is_corrupt, parse_envelope
 
 APP_FOLDER = "touchline"
 
@@ -127,6 +128,7 @@ def read_raw(spark: SparkSession, root: str) -> DataFrame:
         F.col("league_id").cast("bigint"),
         F.col("season").cast("bigint"),
     )
-    body = F.get_json_object("value", "$.body")
-    page = lenient_long(F.get_json_object(body, "$.paging.current"))
-    return raw.select("entity", "run_id", "league_id", "season", page.alias("page"), body.alias("body"))
+    raw = raw.withColumn("body", F.get_json_object("value", "$.body"))
+    parsed = parse_envelope(raw)
+    page = F.when(~envelope_is_corrupt(), lenient_long(F.col(ENVELOPE)["paging"]["current"]))
+    return parsed.select("entity", "run_id", "league_id", "season", page.alias("page"), "body")

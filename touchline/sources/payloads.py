@@ -36,6 +36,11 @@ def _is_corrupt(env: Column | None = None) -> Column:
     return env.isNull() | env[CORRUPT].isNotNull() | (F.trim(F.col("body")) == "")
 
 
+def envelope_is_corrupt() -> Column:
+    """True when the body parsed into ``envelope`` is not one JSON object."""
+    return _is_corrupt()
+
+
 def envelope_results(env: Column | None = None) -> Column:
     """The envelope's ``results`` as an integer; null when corrupt, absent or not a whole number."""
     env = F.col(ENVELOPE) if env is None else env
