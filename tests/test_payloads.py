@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from tests.conftest import as_bag, duck, duck_rows, spark_rows, tables_dir
 from touchline.operators import flatten as fl
+from touchline.operators.flatten import FLATTEN_FIXTURES_SQL, FLATTEN_STANDINGS_SQL
 from touchline.operators.silver import LoadedTable, insert_only
 from touchline.sources import payloads as pl
+from touchline.sources.payloads import PAYLOAD_STATUS_SQL
 from touchline.sources.tables import read_payloads
 
 UTC = dt.timezone.utc
@@ -146,49 +148,16 @@ def test_typed_column_counts(spark):
     assert len(fl.type_fixtures(df).columns) == 27
 
 
-FLATTEN_FIXTURES_SQL = """
-WITH p AS (
-  SELECT payload_id, run_id, body FROM payloads
-  WHERE entity = 'fixtures' AND json_valid(body)
-    AND coalesce(trim(json_extract(body, '$.errors')::VARCHAR), '') IN ('', '[]', '{}', 'null', '""')
-    AND TRY_CAST(json_extract(body, '$.results') AS BIGINT) > 0
-), items AS (SELECT payload_id, run_id, unnest(from_json(json_extract(body, '$.response'), '["json"]')) AS it FROM p)
-SELECT payload_id, run_id,
-       CAST(json_extract(it, '$.fixture.id') AS BIGINT), json_extract_string(it, '$.fixture.date'),
-       json_extract_string(it, '$.fixture.venue.name'), json_extract_string(it, '$.league.round'),
-       CAST(json_extract(it, '$.teams.home.id') AS BIGINT), json_extract_string(it, '$.teams.away.name'),
-       CAST(json_extract(it, '$.teams.home.winner') AS BOOLEAN),
-       CAST(json_extract(it, '$.goals.home') AS BIGINT), CAST(json_extract(it, '$.score.penalty.away') AS BIGINT)
-FROM items
-"""
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_flatten_fixtures_matches_duckdb(spark, folder):
-    d = tables_dir(folder)
-    got = fl.flatten_fixtures(read_payloads(spark, d)).select(
-        "payload_id", "run_id", "fixture_id", "match_date", "venue_name", "round", "home_team_id", "away_team_name",
-        "home_team_winner", "goals_home", "penalty_away",
-    )
-    assert as_bag(spark_rows(got)) == as_bag(duck_rows(duck(d), FLATTEN_FIXTURES_SQL))
-
-
-STATUS_SQL = """
-WITH v AS (SELECT payload_id, CASE WHEN json_valid(body) THEN body END AS j FROM payloads)
-SELECT payload_id,
-       CASE WHEN j IS NULL OR json_type(j) <> 'OBJECT' THEN 'corrupt'
-            WHEN coalesce(trim(json_extract(j, '$.errors')::VARCHAR), '') NOT IN ('', '[]', '{}', 'null', '""') THEN 'error'
-            WHEN coalesce(TRY_CAST(json_extract(j, '$.results') AS BIGINT), 0) > 0 THEN 'ok'
-            ELSE 'empty' END
-FROM v
-"""
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
-def test_payload_status_matches_duckdb(spark, folder):
+@pytest.mark.parametrize("folder", ["sf0.1"])
+def test_payload_queries_match_duckdb_at_larger_scale(spark, folder):
     d = tables_dir(folder)
-    got = pl.payload_status(read_payloads(spark, d)).select("payload_id", "status")
-    assert as_bag(spark_rows(got)) == as_bag(duck_rows(duck(d), STATUS_SQL))
+    con = duck(d)
+    for got, sql in (
+        (pl.payload_status(read_payloads(spark, d)), PAYLOAD_STATUS_SQL),
+        (fl.flatten_fixtures(read_payloads(spark, d)), FLATTEN_FIXTURES_SQL),
+        (fl.flatten_standings(read_payloads(spark, d)), FLATTEN_STANDINGS_SQL),
+    ):
+        assert as_bag(spark_rows(got)) == as_bag(duck_rows(con, sql))
 
 
 def test_latest_run_ignores_file_times(spark):

@@ -223,3 +223,26 @@ FROM v
 ORDER BY rank
 LIMIT 10
 """
+
+EDA_OVERVIEW_SQL = """
+WITH f AS (
+  SELECT COUNT(*) AS n, COUNT(DISTINCT venue_name) AS venues, COUNT(DISTINCT venue_city) AS cities,
+         MIN(match_date) AS first_kickoff, MAX(match_date) AS last_kickoff,
+         COUNT(DISTINCT fixture_id) + MAX(CASE WHEN fixture_id IS NULL THEN 1 ELSE 0 END) AS ids,
+         COUNT(*) FILTER (WHERE fixture_id IS NULL) AS null_ids,
+         COUNT(*) FILTER (WHERE match_date IS NULL) AS null_dates,
+         COUNT(*) FILTER (WHERE venue_name IS NULL) AS null_venues
+  FROM fixtures
+)
+SELECT 'total_fixtures' AS metric, CAST(n AS VARCHAR) AS value FROM f
+UNION ALL SELECT 'total_teams', CAST(COUNT(*) AS VARCHAR) FROM teams
+UNION ALL SELECT 'total_standings_rows', CAST(COUNT(*) AS VARCHAR) FROM standings
+UNION ALL SELECT 'total_venues', CAST(venues AS VARCHAR) FROM f
+UNION ALL SELECT 'total_cities', CAST(cities AS VARCHAR) FROM f
+UNION ALL SELECT 'start_date', strftime(first_kickoff AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') || '+00:00' FROM f
+UNION ALL SELECT 'end_date', strftime(last_kickoff AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') || '+00:00' FROM f
+UNION ALL SELECT 'duplicate_fixture_ids', CAST(n - coalesce(ids, 0) AS VARCHAR) FROM f
+UNION ALL SELECT 'missing_fixture_ids', CAST(null_ids AS VARCHAR) FROM f
+UNION ALL SELECT 'missing_match_dates', CAST(null_dates AS VARCHAR) FROM f
+UNION ALL SELECT 'missing_venues', CAST(null_venues AS VARCHAR) FROM f
+"""

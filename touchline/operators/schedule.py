@@ -64,8 +64,20 @@ def _null_safe_on(cols: Sequence[str], prefix: str) -> Column:
     return cond
 
 
-# Order of rows inside a group: kick-off, then fixture id (nulls first), then team name (nulls last).
+# Order of rows inside a group: kick-off, then fixture id (nulls first), then team name (nulls last). Per-row
+# output also orders by the remaining listed columns, so that which copy of a tied row carries the gap is fixed.
 TIE_ORDER = ("match_date", "fixture_id", "team_name")
+ROW_ORDER = TIE_ORDER + ("round", "venue_name", "venue_city", "side")
+
+
+def _sort_key(col: str):
+    if col == "match_date":
+        return F.asc(col)
+    if col == "fixture_id":
+        return F.asc_nulls_first(col)
+    if col == "side":
+        return F.desc(col)
+    return F.asc_nulls_last(col)
 
 
 def _plain_keys(df: DataFrame, group: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -79,7 +91,9 @@ def _plain_keys(df: DataFrame, group: Sequence[str]) -> tuple[DataFrame, list[st
     return df, cols
 
 
-def _tie_keys(rows: DataFrame, group: Sequence[str], extra: dict[str, Column]) -> DataFrame:
+def _tie_keys(
+    rows: DataFrame, group: Sequence[str], extra: dict[str, Column], order: Sequence[str] = TIE_ORDER
+) -> DataFrame:
     """Collapse dated rows to one row per (group, kick-off, fixture id, team name) with ``n`` copies, then mark
     the first key of each kick-off (``_first``) and, for it, the group's previous distinct kick-off (``_before``).
 
@@ -88,14 +102,12 @@ def _tie_keys(rows: DataFrame, group: Sequence[str], extra: dict[str, Column]) -
     row per (group, day) and carries the last kick-off of the previous non-empty day. The first is bounded by one
     day's matches of a team, the second by the calendar days of a group.
     """
-    keys = rows.where(F.col("match_date").isNotNull()).groupBy(*group, *TIE_ORDER).agg(
+    keys = rows.where(F.col("match_date").isNotNull()).groupBy(*group, *order).agg(
         F.count(F.lit(1)).alias("n"), *[e.alias(name) for name, e in extra.items()]
     )
     keys, gk = _plain_keys(keys, group)
     keys = keys.withColumn("_day", F.floor(F.unix_micros("match_date") / F.lit(MICROS_PER_DAY)))
-    in_day = Window.partitionBy(*gk, "_day").orderBy(
-        F.asc("match_date"), F.asc_nulls_first("fixture_id"), F.asc_nulls_last("team_name")
-    )
+    in_day = Window.partitionBy(*gk, "_day").orderBy(*[_sort_key(c) for c in order])
     before_in_day = F.lag("match_date").over(in_day)
     keys = keys.withColumn("_first", before_in_day.isNull() | (before_in_day != F.col("match_date")))
     keys = keys.withColumn("_before_in_day", before_in_day)
@@ -110,7 +122,8 @@ def rest_days(team_rows: DataFrame, group: Sequence[str] = SEASON_TEAM) -> DataF
     """Add ``previous_match_date`` and ``rest_days`` to team-match rows.
 
     Within ``group`` (nulls forming a group), rows are ordered by ``match_date`` then ``fixture_id``, nulls first;
-    remaining ties go by ``team_name`` (nulls last), then arbitrarily between identical copies.
+    remaining ties go by ``team_name``, ``round``, ``venue_name``, ``venue_city`` (nulls last) and ``side`` (home
+    first), then arbitrarily between identical copies.
     The previous row's kick-off is ``previous_match_date``; ``rest_days`` is the whole 24-hour periods since it.
     Rows tied on kick-off get rest 0 except the first, which gets the gap to the previous distinct kick-off.
 
@@ -118,8 +131,8 @@ def rest_days(team_rows: DataFrame, group: Sequence[str] = SEASON_TEAM) -> DataF
     scan, whose splits are deterministic, so both uses of ``rows`` see the same ids.
     """
     rows = team_rows.withColumn("_row", F.monotonically_increasing_id())
-    keys = _tie_keys(rows, group, {"_first_row": F.min("_row")})
-    key_cols = [*group, *TIE_ORDER]
+    keys = _tie_keys(rows, group, {"_first_row": F.min("_row")}, ROW_ORDER)
+    key_cols = [*group, *ROW_ORDER]
     keys = _prefixed(keys.select(*key_cols, "_first", "_before", "_first_row"), key_cols, "_s_")
     joined = rows.join(keys, _null_safe_on(key_cols, "_s_"), "left")
     is_first = F.col("_first") & (F.col("_row") == F.col("_first_row"))
@@ -172,3 +185,28 @@ def attach_rest(groups: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataF
         avg.cast("double").alias("avg_rest_days"),
         F.coalesce(F.col("short_rest"), F.lit(0)).cast("bigint").alias("short_rest_matches"),
     )
+
+
+# Reference SQL (DuckDB, over a table named ``fixtures``).
+TEAM_MATCHES_SQL = """
+SELECT season, fixture_id, match_date, round, venue_name, venue_city,
+       home_team_id AS team_id, home_team_name AS team_name, 'home' AS side FROM fixtures
+UNION ALL
+SELECT season, fixture_id, match_date, round, venue_name, venue_city,
+       away_team_id, away_team_name, 'away' FROM fixtures
+"""
+
+REST_DAYS_SQL = """
+WITH tm AS (""" + TEAM_MATCHES_SQL + """),
+r AS (
+  SELECT *, LAG(match_date) OVER (PARTITION BY season, team_id
+                                  ORDER BY match_date NULLS FIRST, fixture_id NULLS FIRST,
+                                           team_name COLLATE "C" NULLS LAST, round COLLATE "C" NULLS LAST,
+                                           venue_name COLLATE "C" NULLS LAST, venue_city COLLATE "C" NULLS LAST,
+                                           side DESC) AS previous_match_date
+  FROM tm
+)
+SELECT *, CASE WHEN match_date IS NOT NULL AND previous_match_date IS NOT NULL
+               THEN (epoch_us(match_date) - epoch_us(previous_match_date)) // 86400000000 END AS rest_days
+FROM r
+"""

@@ -196,3 +196,23 @@ def fixtures_without_team(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_null_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fixtures rows that carry their key; nothing else is removed."""
     return read_fixtures(spark, tables_dir).dropna(subset=["fixture_id"])
+
+
+# Reference SQL (DuckDB, over a table named ``fixtures``).
+DROP_NULL_KEYS_SQL = """
+SELECT * FROM fixtures WHERE fixture_id IS NOT NULL
+"""
+
+PREVIEW_ROWS_SQL = """
+SELECT * FROM fixtures
+ORDER BY fixture_id ASC NULLS LAST, ingestion_timestamp ASC NULLS FIRST, referee COLLATE "C" ASC NULLS FIRST,
+         timezone COLLATE "C" ASC NULLS FIRST, match_date ASC NULLS FIRST, match_timestamp ASC NULLS FIRST,
+         venue_id ASC NULLS FIRST, venue_name COLLATE "C" ASC NULLS FIRST, venue_city COLLATE "C" ASC NULLS FIRST,
+         status_long COLLATE "C" ASC NULLS FIRST, status_short COLLATE "C" ASC NULLS FIRST, elapsed ASC NULLS FIRST,
+         league_id ASC NULLS FIRST, league_name COLLATE "C" ASC NULLS FIRST, country COLLATE "C" ASC NULLS FIRST,
+         season ASC NULLS FIRST, round COLLATE "C" ASC NULLS FIRST, home_team_id ASC NULLS FIRST,
+         home_team_name COLLATE "C" ASC NULLS FIRST, home_team_winner ASC NULLS FIRST, away_team_id ASC NULLS FIRST,
+         away_team_name COLLATE "C" ASC NULLS FIRST, away_team_winner ASC NULLS FIRST, goals_home ASC NULLS FIRST,
+         goals_away ASC NULLS FIRST, fulltime_home ASC NULLS FIRST, fulltime_away ASC NULLS FIRST
+LIMIT 10
+"""

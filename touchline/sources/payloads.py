@@ -191,3 +191,55 @@ def run_completeness(payloads: DataFrame) -> DataFrame:
         "run_id", "league_id", "fixtures_files", "teams_files", "standings_files", "ok_files",
         complete.alias("complete"),
     )
+
+
+# Reference SQL (DuckDB, over a table named ``payloads``). ``v.j`` is the body when it is valid JSON, so the JSON
+# functions never see invalid text; ``e`` is the ``errors`` member.
+_STATUS_CTE = """
+WITH v AS (SELECT *, CASE WHEN json_valid(body) THEN body END AS j FROM payloads),
+s AS (
+  SELECT *, json_extract(j, '$.errors') AS e,
+         CASE WHEN j IS NULL OR json_type(j) <> 'OBJECT' THEN NULL
+              ELSE TRY_CAST(json_extract(j, '$.results') AS BIGINT) END AS res
+  FROM v
+),
+c AS (
+  SELECT *,
+    CASE WHEN j IS NULL OR json_type(j) <> 'OBJECT' THEN 'corrupt'
+         WHEN NOT (e IS NULL OR json_type(e) = 'NULL'
+                   OR (json_type(e) = 'VARCHAR' AND trim(json_extract_string(e, '$')) = '')
+                   OR (json_type(e) = 'ARRAY' AND json_array_length(e) = 0)
+                   OR (json_type(e) = 'OBJECT' AND len(json_keys(e)) = 0)) THEN 'error'
+         WHEN coalesce(res, 0) > 0 THEN 'ok'
+         ELSE 'empty' END AS status
+  FROM s
+)
+"""
+
+PAYLOAD_STATUS_SQL = _STATUS_CTE + """
+SELECT payload_id, run_id, entity, league_id, status, res AS results FROM c
+"""
+
+RUN_COMPLETENESS_SQL = _STATUS_CTE + """
+SELECT run_id, league_id,
+       COUNT(*) FILTER (WHERE entity = 'fixtures') AS fixtures_files,
+       COUNT(*) FILTER (WHERE entity = 'teams') AS teams_files,
+       COUNT(*) FILTER (WHERE entity = 'standings') AS standings_files,
+       COUNT(*) FILTER (WHERE status = 'ok') AS ok_files,
+       COUNT(*) FILTER (WHERE status = 'ok' AND entity = 'fixtures') > 0
+         AND COUNT(*) FILTER (WHERE status = 'ok' AND entity = 'teams') > 0
+         AND COUNT(*) FILTER (WHERE status = 'ok' AND entity = 'standings') > 0 AS complete
+FROM c GROUP BY run_id, league_id
+"""
+
+LATEST_RUN_PAYLOADS_SQL = """
+SELECT p.payload_id, p.entity, p.run_id, p.league_id, p.season, p.file_path
+FROM payloads p
+JOIN (SELECT entity, MAX(run_id) AS run_id FROM payloads GROUP BY entity) l
+  ON p.entity = l.entity AND p.run_id = l.run_id
+"""
+
+SELECT_COMPETITION_SQL = """
+SELECT payload_id, run_id, entity, league_id, season, file_path, modified_at
+FROM payloads WHERE league_id = 5 AND season = 2030
+"""
