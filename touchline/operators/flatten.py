@@ -23,7 +23,7 @@ from touchline.schemas import (
     STANDING_ROW_COLUMNS,
     Column as Spec,
 )
-from touchline.sources.payloads import ENVELOPE, ok_payloads
+from touchline.sources.payloads import ENVELOPE, OK_STATUS, entity_payloads
 
 
 def _leaf(base: Column, spec: Spec) -> Column:
@@ -42,26 +42,33 @@ def _flat_value(base: Column, spec: Spec) -> Column:
     return raw
 
 
+def _ok_items(parsed: DataFrame, *path: str) -> Column:
+    """The list at ``envelope.<path>`` for ok payloads, null otherwise.
+
+    Exploding this, rather than filtering on the status first, keeps the status test inside the generator: a
+    filter on a parsed body would be pushed below any repartition into the scan and parse every body twice.
+    """
+    items = F.col(ENVELOPE)
+    for part in path:
+        items = items[part]
+    return F.when(F.col("status") == OK_STATUS, items)
+
+
 def flatten_items(parsed: DataFrame, entity: str) -> DataFrame:
-    """Flat rows of already parsed ok payloads (see ``ok_payloads``): payload_id, run_id, then the flat columns."""
+    """Flat rows of parsed payloads (see ``entity_payloads``): one per item of each ok payload, with payload_id,
+    run_id, then the flat columns. Payloads that are not ok contribute nothing."""
+    items = parsed.select("payload_id", "run_id", F.explode(_ok_items(parsed, "response")).alias("item"))
     if entity == "standings":
-        league = F.col("item")["league"]
-        groups = parsed.select(
-            "payload_id",
-            "run_id",
-            F.explode(F.col(ENVELOPE)["response"]).alias("item"),
-        ).select(
+        groups = items.select(
             "payload_id",
             "run_id",
             F.col("item")["league"].alias("league"),
             F.explode(F.col("item")["league"]["standings"]).alias("group_rows"),
         )
         rows = groups.select("payload_id", "run_id", "league", F.explode("group_rows").alias("row"))
-        league = F.col("league")
-        cols = [_flat_value(league, c).alias(c.flat) for c in STANDING_LEAGUE_COLUMNS]
+        cols = [_flat_value(F.col("league"), c).alias(c.flat) for c in STANDING_LEAGUE_COLUMNS]
         cols += [_flat_value(F.col("row"), c).alias(c.flat) for c in STANDING_ROW_COLUMNS]
         return rows.select("payload_id", "run_id", *cols)
-    items = parsed.select("payload_id", "run_id", F.explode(F.col(ENVELOPE)["response"]).alias("item"))
     return items.select(
         "payload_id", "run_id", *[_flat_value(F.col("item"), c).alias(c.flat) for c in ENTITY_COLUMNS[entity]]
     )
@@ -69,7 +76,7 @@ def flatten_items(parsed: DataFrame, entity: str) -> DataFrame:
 
 def flatten(payloads: DataFrame, entity: str) -> DataFrame:
     """One flat row per listed item of every ok payload of ``entity``, repeats kept."""
-    return flatten_items(ok_payloads(payloads, entity), entity)
+    return flatten_items(entity_payloads(payloads, entity), entity)
 
 
 def flatten_fixtures(payloads: DataFrame) -> DataFrame:

@@ -36,11 +36,20 @@ def quarantine(statuses: DataFrame, folder: str) -> None:
 
 
 def payload_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Classify every payload; rejected ones are written to a quarantine folder, ok ones flow on."""
-    payloads = read_payloads(spark, tables_dir)
-    statuses = pl.with_status(payloads)
-    quarantine(statuses.drop(pl.ENVELOPE), run_folder(spark, "quarantine"))
-    return pl.payload_status(payloads)
+    """Classify every payload; rejected ones are written to a quarantine folder, ok ones flow on.
+
+    Bodies are parsed once: the status of every payload is written with the body kept for rejected payloads
+    only, and the quarantine copy and the returned rows are read from that table.
+    """
+    out = run_folder(spark, "payload_status")
+    statuses = pl.with_status(read_payloads(spark, tables_dir)).select(
+        "payload_id", "run_id", "entity", "league_id", "season", "file_path", "modified_at", "status", "results",
+        F.when(F.col("status").isin(*pl.REJECTED), F.col("body")).alias("body"),
+    )
+    statuses.write.mode("overwrite").parquet(f"{out}/status")
+    written = spark.read.parquet(f"{out}/status")
+    quarantine(written, f"{out}/quarantine")
+    return written.select("payload_id", "run_id", "entity", "league_id", "status", "results")
 
 
 def run_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,9 +161,9 @@ def ingest(spark: SparkSession, payloads: DataFrame, out: str, now: datetime | N
         snapshots: dict[str, DataFrame] = {}
         flat_rows: dict[str, int] = {}
         for entity in ENTITIES:
-            ok = pl.entity_items(parsed, entity).where(F.col("status") == pl.OK_STATUS)
+            items = pl.entity_items(parsed, entity)
             path = flat_snapshot_path(out, entity)
-            flat_rows[entity] = write_counted(fl.flatten_items(ok, entity).drop("payload_id", "run_id"), path)
+            flat_rows[entity] = write_counted(fl.flatten_items(items, entity).drop("payload_id", "run_id"), path)
             snapshots[entity] = spark.read.parquet(path)
     finally:
         parsed.unpersist()

@@ -117,11 +117,10 @@ def payload_status(payloads: DataFrame) -> DataFrame:
     )
 
 
-def ok_payloads(payloads: DataFrame, entity: str) -> DataFrame:
-    """Payloads of one entity whose body parses, has no errors and lists results, parsed with the full
-    entity schema (``envelope.response`` holds the items)."""
-    parsed = with_status(payloads.where(F.col("entity") == entity), ENVELOPE_SCHEMAS[entity])
-    return parsed.where(F.col("status") == OK_STATUS)
+def entity_payloads(payloads: DataFrame, entity: str) -> DataFrame:
+    """Payloads of one entity parsed with the full entity schema (``envelope.response`` holds the items), with
+    ``status`` and ``results``. Only ``ok`` rows carry items worth flattening; ``flatten_items`` skips the rest."""
+    return with_status(payloads.where(F.col("entity") == entity), ENVELOPE_SCHEMAS[entity])
 
 
 def run_manifest(payloads: DataFrame) -> DataFrame:

@@ -59,7 +59,7 @@ def load_fixture_stream(spark: SparkSession, stream: DataFrame, seed_paths: list
             write_batch_partition(
                 parsed.where(F.col("status").isin(*pl.REJECTED)).drop(pl.ENVELOPE), f"{out}/quarantine", batch_id
             )
-            typed = fl.type_flat(fl.flatten_items(parsed.where(F.col("status") == pl.OK_STATUS), "fixtures"), "fixtures", now)
+            typed = fl.type_flat(fl.flatten_items(parsed, "fixtures"), "fixtures", now)
             targets = [spark.read.schema(schema).parquet(*seed_paths)] if seed_paths else []
             if path_exists(spark, table):
                 earlier = spark.read.schema(silver_schema("fixtures").add("batch_id", T.LongType())).parquet(table)
