@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import flatten as fl
 from touchline.operators.silver import LoadedTable, known_keys, path_exists
-from touchline.schemas import ENVELOPE_SCHEMAS, silver_schema
+from touchline.schemas import silver_schema
 from touchline.sources import payloads as pl
 from touchline.sources.files import run_folder, utc_now
 from touchline.sources.tables import read_payloads, table_path
@@ -27,17 +28,6 @@ def latest_batch(payloads: DataFrame, entity: str, now: datetime | None) -> Data
     return fl.type_flat(fl.flatten(latest, entity), entity, now)
 
 
-def stage_batches(spark: SparkSession, payloads: DataFrame, folder: str, now: datetime) -> dict[str, DataFrame]:
-    """Type every entity's latest batch and write it to a staging folder before any table is touched, so a
-    failure while parsing leaves the loaded tables unchanged, and the appends read a short lineage."""
-    staged = {}
-    for entity in ENTITIES:
-        path = f"{folder}/{entity}"
-        latest_batch(payloads, entity, now).write.mode("overwrite").parquet(path)
-        staged[entity] = spark.read.schema(silver_schema(entity)).parquet(path)
-    return staged
-
-
 def seeded_tables(spark: SparkSession, tables_dir: str, folder: str) -> dict[str, LoadedTable]:
     return {
         e: LoadedTable(spark, e, f"{folder}/{e}", (table_path(tables_dir, e),)) for e in ENTITIES
@@ -66,14 +56,27 @@ def load_silver_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_load(spark: SparkSession, payloads: DataFrame, tables: dict[str, LoadedTable], out: str) -> DataFrame:
-    """Load the latest run of each entity into its table; one row per table with the counts."""
+    """Load the latest run of each entity into its table; one row per table with the counts.
+
+    The latest payloads of all entities are parsed once (kept for the job): rejected ones are quarantined and
+    every entity's typed batch is staged from that one parse before any table is appended to.
+    """
     now = utc_now()
-    statuses = pl.with_status(pl.latest_run_payloads(payloads)).drop(pl.ENVELOPE)
-    statuses.where(F.col("status").isin(*pl.REJECTED)).write.mode("append").partitionBy("status", "entity").parquet(
-        f"{out}/quarantine"
-    )
-    runs = {r["entity"]: r["run_id"] for r in pl.latest_runs(payloads.select("entity", "run_id")).collect()}
-    staged = stage_batches(spark, payloads, f"{out}/staged", now)
+    parsed = pl.parse_all_entities(pl.latest_run_payloads(payloads)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        obs = Observation("silver_load_runs")
+        counted = parsed.observe(obs, *[F.max(F.when(F.col("entity") == e, F.col("run_id"))).alias(e) for e in ENTITIES])
+        rejected = pl.drop_envelopes(counted).where(F.col("status").isin(*pl.REJECTED))
+        rejected.write.mode("append").partitionBy("status", "entity").parquet(f"{out}/quarantine")
+        runs = obs.get
+        staged = {}
+        for entity in ENTITIES:
+            path = f"{out}/staged/{entity}"
+            typed = fl.type_flat(fl.flatten_items(pl.entity_items(parsed, entity), entity), entity, now)
+            typed.write.mode("overwrite").parquet(path)
+            staged[entity] = spark.read.schema(silver_schema(entity)).parquet(path)
+    finally:
+        parsed.unpersist()
     rows = []
     for entity in ENTITIES:
         before, inserted = tables[entity].load(staged[entity])
@@ -109,24 +112,35 @@ def replay_fixtures(spark: SparkSession, payloads: DataFrame, table: LoadedTable
     if path_exists(spark, progress_path):
         applied = {r["run_id"] for r in spark.read.parquet(progress_path).select("run_id").distinct().collect()}
     now = utc_now()
-    typed = fl.type_flat(fl.flatten(payloads, "fixtures"), "fixtures", now, keep=("run_id",))
-    new = typed.join(known_keys(table.read(), ["fixture_id"]), ["fixture_id"], "left_anti")
-    first_run = new.where(F.col("fixture_id").isNotNull()).groupBy("fixture_id").agg(F.min("run_id").alias("run_id"))
-    appended = new.where(F.col("fixture_id").isNull()).unionByName(new.join(first_run, ["fixture_id", "run_id"], "left_semi"))
-    pending = appended.where(~F.col("run_id").isin(*applied)) if applied else appended
+    fixtures_payloads = payloads.where(F.col("entity") == "fixtures")
+    # Run ids come from the payload metadata: listing them needs no parsing, and a run without ok payloads is
+    # simply applied with nothing to add.
     pending_runs = sorted(
-        r["run_id"] for r in typed.select("run_id").distinct().collect() if r["run_id"] not in applied
+        r["run_id"] for r in fixtures_payloads.select("run_id").distinct().collect() if r["run_id"] not in applied
     )
+    typed = fl.type_flat(fl.flatten(fixtures_payloads, "fixtures"), "fixtures", now, keep=("run_id",))
+    schema = typed.select(*[f.name for f in silver_schema("fixtures").fields], "run_id").schema
     if pending_runs:
-        cols = ["run_id"] + [f.name for f in silver_schema("fixtures").fields]
-        (
-            pending.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_id").parquet(rows_path)
-        )
+        typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            new = typed.join(known_keys(table.read(), ["fixture_id"]), ["fixture_id"], "left_anti")
+            first_run = new.where(F.col("fixture_id").isNotNull()).groupBy("fixture_id").agg(
+                F.min("run_id").alias("run_id")
+            )
+            appended = new.where(F.col("fixture_id").isNull()).unionByName(
+                new.join(first_run, ["fixture_id", "run_id"], "left_semi")
+            )
+            pending = appended.where(~F.col("run_id").isin(*applied)) if applied else appended
+            cols = ["run_id"] + [f.name for f in silver_schema("fixtures").fields]
+            (
+                pending.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy("run_id").parquet(rows_path)
+            )
+        finally:
+            typed.unpersist()
         spark.createDataFrame([(r, now) for r in pending_runs], "run_id string, applied_at timestamp").write.mode(
             "append"
         ).parquet(progress_path)
-    schema = typed.select(*[f.name for f in silver_schema("fixtures").fields], "run_id").schema
     if not path_exists(spark, rows_path):
         return spark.createDataFrame([], schema).select(*REPLAY_COLUMNS)
     return spark.read.schema(schema).parquet(rows_path).select(*REPLAY_COLUMNS)

@@ -109,9 +109,9 @@ def land_raw(payloads: DataFrame, root: str) -> None:
         "entity", "run_id", "league_id", "season",
         F.to_json(F.struct(F.col("body").alias("body"))).alias("value"),
     )
+    # No repartition by competition first: that would send all pages of one competition and run to one task.
     (
-        lines.repartition("entity", "run_id", "league_id", "season")
-        .write.mode("overwrite")
+        lines.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("entity", "run_id", "league_id", "season")
         .text(root)

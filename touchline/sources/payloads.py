@@ -124,17 +124,21 @@ def entity_payloads(payloads: DataFrame, entity: str) -> DataFrame:
 
 
 def run_manifest(payloads: DataFrame) -> DataFrame:
-    """Envelope metadata of every payload that parses: results, paging, request parameters and errors."""
+    """Envelope metadata of every payload that parses: results, paging, request parameters and errors.
+
+    Unparsable payloads are dropped by generating zero rows for them (``inline`` of a null array) rather than
+    by a filter, which Catalyst would push below any repartition and evaluate with a second parse.
+    """
     env = F.col(ENVELOPE)
     parsed = parse_envelope(
         payloads.select("payload_id", "entity", "run_id", "league_id", "season", "modified_at", "body")
     )
-    return parsed.where(~_is_corrupt()).select(
-        "payload_id",
-        "entity",
-        "run_id",
-        "league_id",
-        "season",
+    row = F.struct(
+        F.col("payload_id").alias("payload_id"),
+        F.col("entity").alias("entity"),
+        F.col("run_id").alias("run_id"),
+        F.col("league_id").alias("league_id"),
+        F.col("season").alias("season"),
         F.col("modified_at").alias("extracted_at"),
         lenient_long(env["results"]).alias("results"),
         lenient_long(env["paging"]["current"]).alias("paging_current"),
@@ -143,6 +147,7 @@ def run_manifest(payloads: DataFrame) -> DataFrame:
         env["parameters"]["season"].alias("param_season"),
         env["errors"].alias("errors"),
     )
+    return parsed.select(F.inline(F.when(~_is_corrupt(), F.array(row))))
 
 
 def latest_runs(payloads: DataFrame) -> DataFrame:
