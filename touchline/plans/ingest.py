@@ -163,8 +163,9 @@ def ingest(spark: SparkSession, payloads: DataFrame, out: str, now: datetime | N
         for entity in ENTITIES:
             items = pl.entity_items(parsed, entity)
             path = flat_snapshot_path(out, entity)
-            flat_rows[entity] = write_counted(fl.flatten_items(items, entity).drop("payload_id", "run_id"), path)
-            snapshots[entity] = spark.read.parquet(path)
+            flat = fl.flatten_items(items, entity).drop("payload_id", "run_id")
+            flat_rows[entity] = write_counted(flat, path)
+            snapshots[entity] = spark.read.schema(flat.schema).parquet(path)
     finally:
         parsed.unpersist()
     for entity, snapshot in snapshots.items():

@@ -17,7 +17,7 @@ from touchline.operators.profile import quality_summary
 from touchline.operators.flatten import type_flat
 from touchline.plans.ingest import flat_snapshot_path, ingest
 from touchline.plans.silver import seeded_tables
-from touchline.schemas import silver_schema
+from touchline.schemas import flat_schema, silver_schema
 from touchline.sources.files import read_csv, run_folder, utc_now, write_counted, write_csv
 from touchline.sources.tables import read_fixtures, read_loaded, read_payloads, read_teams
 
@@ -66,7 +66,7 @@ def raw_to_gold(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     tables = seeded_tables(spark, tables_dir, f"{out}/silver")
     loaded = {}
     for entity, table in tables.items():
-        flat = spark.read.parquet(flat_snapshot_path(f"{out}/ingest", entity))
+        flat = spark.read.schema(flat_schema(entity)).parquet(flat_snapshot_path(f"{out}/ingest", entity))
         before, inserted = table.load(type_flat(flat, entity, now))
         loaded[entity] = before + inserted
     current = {e: t.read() for e, t in tables.items()}

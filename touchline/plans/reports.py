@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from touchline.operators import checks, explore, gold, profile
 from touchline.operators.schedule import rest_days as add_rest_days
 from touchline.operators.schedule import team_matches as split_team_matches
+from touchline.sources.files import read_csv, run_folder, write_csv
 from touchline.sources.tables import read_fixtures, read_loaded, read_standings, read_teams, spread
 
 
@@ -133,7 +134,11 @@ def _spread_loaded(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]
 
 
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile.profile_tables(_spread_loaded(spark, tables_dir))
+    """Exact profile of the three loaded tables, published as a CSV report; returns the report as written."""
+    report = profile.profile_tables(_spread_loaded(spark, tables_dir))
+    folder = run_folder(spark, "column_profile")
+    write_csv(report, folder)
+    return read_csv(spark, folder, report.schema)
 
 
 def approx_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

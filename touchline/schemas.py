@@ -163,6 +163,11 @@ def flat_columns(entity: str) -> list[tuple[str, str]]:
     return [(c.flat, c.flat_kind) for c in ENTITY_COLUMNS[entity]]
 
 
+def flat_schema(entity: str) -> T.StructType:
+    """Schema of the flat snapshot of ``entity``."""
+    return T.StructType([T.StructField(n, _SPARK_TYPES[k], True) for n, k in flat_columns(entity)])
+
+
 def _leaf_tree(columns: list[Column]) -> T.StructType:
     """Nested struct with a string leaf at every path; the JSON reader keeps numbers as their text."""
     tree: dict = {}
