@@ -16,8 +16,16 @@ from touchline.operators.silver import LoadedTable
 from touchline.plans import ingest, jobs, reports, silver
 from touchline.schemas import silver_schema
 from touchline.sources import payloads as pl
-from touchline.sources.files import land_raw, read_csv, read_raw, write_csv
-from touchline.sources.tables import read_fixtures, read_payloads, read_teams, table_path
+from touchline.sources.files import (
+    land_raw,
+    read_csv,
+    read_csv_inferred,
+    read_raw,
+    register_external_tables,
+    scan_raw_files,
+    write_csv,
+)
+from touchline.sources.tables import read_fixtures, read_loaded, read_payloads, read_teams, table_path
 from touchline.streaming import fixture_streams, payload_streams
 from touchline.streaming.common import fixtures_stream, payload_stream
 
@@ -185,3 +193,39 @@ def test_land_raw_page_is_null_for_unparsable_body(spark, tmp_path):
     pages = {r.league_id: (r.page, r.body) for r in read_raw(spark, str(tmp_path / "raw")).collect()}
     assert pages[1] == (None, body)
     assert pages[2][0] == 2
+
+
+def test_scan_raw_files_reads_landed_documents(spark, tmp_path):
+    # Lay a few payloads out as landed files, one indented document each, plus a sidecar that must be skipped.
+    payloads = read_payloads(spark, ODD).where(F.col("run_id") == "20301014T060000Z").collect()
+    for p in payloads:
+        name = os.path.basename(p.file_path)
+        folder = tmp_path / "raw" / p.entity / f"run_id={p.run_id}"
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(p.body, encoding="utf-8")
+        (folder / "_metadata.json").write_text('{"entity": "x"}', encoding="utf-8")
+    got = scan_raw_files(spark, str(tmp_path / "raw"))
+    rows = {(r.entity, r.league_id): r for r in got.collect()}
+    assert len(rows) == len(payloads)
+    for p in payloads:
+        r = rows[(p.entity, p.league_id)]
+        assert (r.run_id, r.season, r.body, r.file_path) == (p.run_id, p.season, p.body, p.file_path)
+    only_teams = scan_raw_files(spark, str(tmp_path / "raw"), "teams")
+    assert {r.entity for r in only_teams.collect()} == {"teams"}
+    statuses = {r.status for r in pl.payload_status(got).collect()}
+    assert statuses <= {"ok", "empty", "error", "corrupt"}
+
+
+def test_external_tables_from_published_reports(spark, tmp_path):
+    out = str(tmp_path / "ingest")
+    ingest.ingest(spark, read_payloads(spark, ODD), out)
+    eda = str(tmp_path / "eda")
+    for name, df in jobs.eda_reports(read_fixtures(spark, ODD), read_teams(spark, ODD), read_loaded(spark, ODD, "standings")).items():
+        write_csv(df, f"{eda}/{name}")
+    views = register_external_tables(spark, f"{out}/flat", eda)
+    assert len(views) == 5
+    assert spark.sql("SELECT COUNT(*) AS n FROM ext_overview").collect()[0].n == 11
+    flat = spark.read.parquet(f"{out}/flat/fixtures_flat.parquet")
+    assert spark.table("ext_fixtures_flat").count() == flat.count()
+    inferred = read_csv_inferred(spark, f"{eda}/quality_summary")
+    assert dict(inferred.dtypes)["rows"] in ("int", "bigint")

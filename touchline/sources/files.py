@@ -132,3 +132,67 @@ def read_raw(spark: SparkSession, root: str) -> DataFrame:
     parsed = parse_envelope(raw)
     page = F.when(~envelope_is_corrupt(), lenient_long(F.col(ENVELOPE)["paging"]["current"]))
     return parsed.select("entity", "run_id", "league_id", "season", page.alias("page"), "body")
+
+
+# File name of a landed document: <entity>_league=<id>_season=<year>[_page=<n>].json inside run_id=<run> folders.
+_FILE_PATTERN = r"run_id=([^/]+)/([a-z]+)_league=([0-9]+)_season=([0-9]+)(?:_page=([0-9]+))?\.json$"
+
+
+def scan_raw_files(spark: SparkSession, root: str, entity: str | None = None) -> DataFrame:
+    """Landed JSON documents read from files, one row per file, shaped like the payloads table.
+
+    Each file is read whole (documents are indented over many lines), recursively under ``root``; run, entity,
+    league and season come from the file path. ``payload_id`` is a stable hash of the path. Sidecar files such as
+    ``_metadata.json`` do not match the name pattern and are skipped.
+    """
+    glob = f"{entity}_*.json" if entity else "*.json"
+    # ``text()`` sets its own ``wholetext`` argument, so it must be passed there rather than as an option.
+    raw = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=glob).select(
+        F.col("value").alias("body"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+    )
+
+    def part(i: int):
+        return F.regexp_extract("path", _FILE_PATTERN, i)
+
+    files = raw.where(F.col("path").rlike(_FILE_PATTERN))
+    return files.select(
+        F.xxhash64("path").alias("payload_id"),
+        part(1).alias("run_id"),
+        part(2).alias("entity"),
+        part(3).cast("bigint").alias("league_id"),
+        part(4).cast("bigint").alias("season"),
+        F.regexp_extract("path", r"(raw/.*)$", 1).alias("file_path"),
+        "modified_at",
+        "body",
+    )
+
+
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Read a CSV folder written by ``write_csv`` with column types inferred from the data (one extra pass)."""
+    return spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "true").csv(path)
+
+
+# Exchange tables published by the ingest and exploratory jobs, with their schemas.
+def register_external_tables(spark: SparkSession, flat_root: str, eda_root: str) -> list[str]:
+    """Register the flat CSV snapshots and the exploratory overview and quality summary as temporary views
+    (``ext_fixtures_flat``, ``ext_teams_flat``, ``ext_standings_flat``, ``ext_overview``, ``ext_quality_summary``)
+    so they can be queried with SQL. Returns the view names."""
+    from touchline.schemas import flat_schema
+
+    views = {
+        "ext_fixtures_flat": (f"{flat_root}/fixtures_flat.csv", flat_schema("fixtures")),
+        "ext_teams_flat": (f"{flat_root}/teams_flat.csv", flat_schema("teams")),
+        "ext_standings_flat": (f"{flat_root}/standings_flat.csv", flat_schema("standings")),
+        "ext_overview": (f"{eda_root}/overview", T.StructType([
+            T.StructField("metric", T.StringType()), T.StructField("value", T.StringType())])),
+        "ext_quality_summary": (f"{eda_root}/quality_summary", T.StructType([
+            T.StructField("table_name", T.StringType()), T.StructField("rows", T.LongType()),
+            T.StructField("columns", T.LongType()), T.StructField("total_cells", T.LongType()),
+            T.StructField("null_cells", T.LongType()), T.StructField("null_pct", T.DoubleType()),
+            T.StructField("duplicate_pk", T.LongType())])),
+    }
+    for name, (path, schema) in views.items():
+        read_csv(spark, path, schema).createOrReplaceTempView(name)
+    return list(views)
