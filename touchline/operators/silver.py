@@ -2,14 +2,16 @@
 
 A batch row goes in unless its key equals a key already in the table, compared part by part with plain
 equality, so a null key (or key part) never matches and is inserted on every load, and repeats within a batch are
-all inserted. Existing rows are never updated. The key test is a left anti join against the table's *distinct*
-non-null keys: copies of a key in the table are collapsed map-side before the shuffle.
+all inserted. Existing rows are never updated. The key test is a left anti join against the table's distinct
+non-null keys, restricted first to the keys the batch carries, so copies in the table are collapsed map-side
+and a small batch never makes a large table shuffle all of its keys.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +24,15 @@ def known_keys(target: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def insert_only(batch: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
-    """Batch rows whose key is not in ``target``; null keys and in-batch repeats always pass."""
-    return batch.join(known_keys(target, keys), keys, "left_anti").select(*batch.columns)
+    """Batch rows whose key is not in ``target``; null keys and in-batch repeats always pass.
+
+    The target's keys are first cut down to those the batch carries (a left semi join against the batch's
+    distinct keys, which adaptive execution broadcasts once it has measured them small), so a daily load does
+    not shuffle every key of a large table.
+    """
+    batch_keys = batch.select(*keys).dropna().distinct()
+    relevant = target.select(*keys).dropna().join(batch_keys, keys, "left_semi").distinct()
+    return batch.join(relevant, keys, "left_anti").select(*batch.columns)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -72,9 +81,14 @@ class LoadedTable:
         return int(obs.get["rows"])
 
     def load(self, batch: DataFrame) -> tuple[int, int]:
-        """Insert-only load of ``batch``: returns (rows before, rows inserted)."""
+        """Insert-only load of ``batch``: returns (rows before, rows inserted). The batch is kept for the load,
+        since the key test reads it twice."""
         self.ensure()
         current = self.read()
         before = current.count()
-        inserted = self.append(insert_only(batch, current, self.keys))
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            inserted = self.append(insert_only(batch, current, self.keys))
+        finally:
+            batch.unpersist()
         return before, inserted

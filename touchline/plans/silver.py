@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import flatten as fl
-from touchline.operators.silver import LoadedTable, known_keys, path_exists
+from touchline.operators.silver import LoadedTable, insert_only, path_exists
 from touchline.schemas import silver_schema
 from touchline.sources import payloads as pl
 from touchline.sources.files import run_folder, utc_now
@@ -123,7 +123,7 @@ def replay_fixtures(spark: SparkSession, payloads: DataFrame, table: LoadedTable
     if pending_runs:
         typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            new = typed.join(known_keys(table.read(), ["fixture_id"]), ["fixture_id"], "left_anti")
+            new = insert_only(typed, table.read(), ["fixture_id"])
             first_run = new.where(F.col("fixture_id").isNotNull()).groupBy("fixture_id").agg(
                 F.min("run_id").alias("run_id")
             )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.operators import flatten as fl
-from touchline.operators.silver import known_keys, path_exists
+from touchline.operators.silver import insert_only, path_exists
 from touchline.schemas import ENVELOPE_SCHEMAS, silver_schema
 from touchline.sources import payloads as pl
 from touchline.sources.files import run_folder, utc_now
@@ -67,7 +67,7 @@ def load_fixture_stream(spark: SparkSession, stream: DataFrame, seed_paths: list
                 targets.append(earlier)
             new = typed
             for t in targets:
-                new = new.join(known_keys(t, ["fixture_id"]), ["fixture_id"], "left_anti").select(*typed.columns)
+                new = insert_only(new, t, ["fixture_id"])
             write_batch_partition(new, table, batch_id)
         finally:
             parsed.unpersist()
