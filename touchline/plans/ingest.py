@@ -11,7 +11,16 @@ from pyspark.sql import functions as F
 from touchline.operators import flatten as fl
 from touchline.operators.profile import profile_tables
 from touchline.sources import payloads as pl
-from touchline.sources.files import land_raw, read_csv, read_raw, run_folder, utc_now, write_counted, write_csv
+from touchline.sources.files import (
+    NEW_PATH,
+    land_raw,
+    read_csv,
+    read_raw,
+    run_folder,
+    utc_now,
+    write_counted,
+    write_csv,
+)
 from touchline.sources.tables import read_payloads
 
 # Competition selected by ``select_competition`` when none is given: the friendlies league of the current season.
@@ -46,7 +55,7 @@ def payload_status(spark: SparkSession, tables_dir: str) -> DataFrame:
         "payload_id", "run_id", "entity", "league_id", "season", "file_path", "modified_at", "status", "results",
         F.when(F.col("status").isin(*pl.REJECTED), F.col("body")).alias("body"),
     )
-    statuses.write.mode("overwrite").parquet(f"{out}/status")
+    statuses.write.mode(NEW_PATH).parquet(f"{out}/status")
     written = spark.read.parquet(f"{out}/status")
     quarantine(written, f"{out}/quarantine")
     return written.select("payload_id", "run_id", "entity", "league_id", "status", "results")

@@ -18,7 +18,7 @@ from touchline.operators.flatten import type_flat
 from touchline.plans.ingest import flat_snapshot_path, ingest
 from touchline.plans.silver import seeded_tables
 from touchline.schemas import flat_schema, silver_schema
-from touchline.sources.files import read_csv, run_folder, utc_now, write_counted, write_csv
+from touchline.sources.files import NEW_PATH, read_csv, run_folder, utc_now, write_counted, write_csv
 from touchline.sources.tables import read_fixtures, read_loaded, read_payloads, read_teams
 
 
@@ -154,5 +154,5 @@ def upsert_fixture_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     rerun with the same inputs gives the same table)."""
     current = feed.upsert_fixture_results(read_payloads(spark, tables_dir), read_fixtures(spark, tables_dir))
     path = f"{run_folder(spark, 'current_fixtures')}/fixtures_current"
-    current.write.mode("overwrite").parquet(path)
+    current.write.mode(NEW_PATH).parquet(path)
     return spark.read.parquet(path)

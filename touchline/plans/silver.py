@@ -16,7 +16,7 @@ from touchline.operators import flatten as fl
 from touchline.operators.silver import LoadedTable, insert_only, path_exists
 from touchline.schemas import silver_schema
 from touchline.sources import payloads as pl
-from touchline.sources.files import run_folder, utc_now
+from touchline.sources.files import NEW_PATH, run_folder, utc_now
 from touchline.sources.tables import read_payloads, table_path
 
 ENTITIES = ("fixtures", "teams", "standings")
@@ -73,7 +73,7 @@ def silver_load(spark: SparkSession, payloads: DataFrame, tables: dict[str, Load
         for entity in ENTITIES:
             path = f"{out}/staged/{entity}"
             typed = fl.type_flat(fl.flatten_items(pl.entity_items(parsed, entity), entity), entity, now)
-            typed.write.mode("overwrite").parquet(path)
+            typed.write.mode(NEW_PATH).parquet(path)
             staged[entity] = spark.read.schema(silver_schema(entity)).parquet(path)
     finally:
         parsed.unpersist()

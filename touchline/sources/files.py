@@ -70,11 +70,14 @@ CSV_READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Replace the CSV folder at ``path`` with ``df``, with a header. ``single_file`` writes one part file, for
-    small reports meant for people."""
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+# Sinks refuse to write over an existing path unless told to replace it: jobs write into fresh run folders and
+# never delete data they did not write in the same run.
+NEW_PATH = "errorifexists"
+
+
+def write_csv(df: DataFrame, path: str, mode: str = NEW_PATH) -> None:
+    """Write ``df`` as a CSV folder with a header at ``path`` (``mode="overwrite"`` replaces it)."""
+    df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -82,11 +85,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
-def write_parquet(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+def write_parquet(df: DataFrame, path: str, mode: str = NEW_PATH) -> None:
+    df.write.mode(mode).parquet(path)
 
 
-def write_counted(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> int:
+def write_counted(df: DataFrame, path: str, fmt: str = "parquet", mode: str = NEW_PATH) -> int:
     """Write ``df`` to ``path`` and return the rows written, measured during the write itself
     (``DataFrame.observe``), never by evaluating the plan a second time."""
     obs = Observation(f"rows_{uuid.uuid4().hex[:12]}")
