@@ -153,10 +153,11 @@ def eda_group_summary(standings: DataFrame) -> DataFrame:
     )
 
 
-def preview(df: DataFrame, keys: list[str], n: int = 10) -> DataFrame:
-    """The first ``n`` rows ordered by ``keys`` ascending with nulls last, then every other column with nulls
-    first, so the choice is deterministic. Plans as a top-k, never a full sort."""
-    rest = [c for c in df.columns if c not in keys]
+def preview(df: DataFrame, keys: list[str], n: int = 10, then: tuple[str, ...] = ()) -> DataFrame:
+    """The first ``n`` rows ordered by ``keys`` ascending with nulls last, then by the ``then`` columns and every
+    other column in table order, ascending with nulls first, so the choice is deterministic. Plans as a top-k
+    (each task keeps ``n`` rows), never a full sort."""
+    rest = list(then) + [c for c in df.columns if c not in keys and c not in then]
     order = [F.asc_nulls_last(k) for k in keys] + [F.asc_nulls_first(c) for c in rest]
     return df.orderBy(*order).limit(n)
 

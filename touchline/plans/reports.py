@@ -114,14 +114,8 @@ def top_venues(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    fixtures = read_fixtures(spark, tables_dir)
-    ordered = ["fixture_id", "ingestion_timestamp"] + [
-        c for c in fixtures.columns if c not in ("fixture_id", "ingestion_timestamp")
-    ]
-    top = fixtures.select(*ordered).orderBy(
-        F.asc_nulls_last("fixture_id"), *[F.asc_nulls_first(c) for c in ordered[1:]]
-    ).limit(10)
-    return top.select(*fixtures.columns)
+    """The first ten fixtures rows in key order, then by load time and the remaining columns."""
+    return explore.preview(read_fixtures(spark, tables_dir), ["fixture_id"], 10, then=("ingestion_timestamp",))
 
 
 def quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
