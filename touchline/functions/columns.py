@@ -23,8 +23,12 @@ def lenient_long(text: Column) -> Column:
     """Text of a JSON number (or numeric text) to bigint; null unless it is a whole number within 64 bits."""
     digits = F.regexp_extract(text, _PLAIN_INTEGER, 1)
     plain = F.when(digits != "", F.regexp_replace(digits, r"^\+", "").try_cast("bigint"))
-    sci = text.try_cast("decimal(38,6)")
-    scientific = F.when(text.rlike(_SCIENTIFIC) & (sci == F.floor(sci)), sci.try_cast("bigint"))
+    # 18 decimals keep any fraction a 64-bit whole number could hide; the double test catches fractions too
+    # small even for that scale (such as 5e-37, which rounds to 0).
+    sci = text.try_cast("decimal(38,18)")
+    approx = text.try_cast("double")
+    whole = (sci == F.floor(sci)) & (approx == F.floor(approx))
+    scientific = F.when(text.rlike(_SCIENTIFIC) & whole, sci.try_cast("bigint"))
     return F.coalesce(plain, scientific)
 
 
