@@ -153,15 +153,16 @@ def run_manifest(payloads: DataFrame) -> DataFrame:
 
 
 def latest_runs(payloads: DataFrame) -> DataFrame:
-    """The greatest ``run_id`` of each entity (one row per entity)."""
-    return payloads.groupBy("entity").agg(F.max("run_id").alias("run_id"))
+    """The greatest ``run_id`` of each of the known entities: at most one row per entity, so at most three."""
+    known = payloads.where(F.col("entity").isin(*ENTITIES))
+    return known.groupBy("entity").agg(F.max("run_id").alias("run_id"))
 
 
 def latest_run_payloads(payloads: DataFrame) -> DataFrame:
     """Every payload of each entity's latest run, whatever its file time or status.
 
-    The run per entity is found with an aggregate (one row per entity, so its size is bounded by the entity
-    count) and broadcast back; no window puts a whole entity into one task.
+    The run per entity is found with an aggregate over the known entities (at most three rows, a bound that holds
+    whatever the data) and broadcast back; no window puts a whole entity into one task.
     """
     latest = latest_runs(payloads.select("entity", "run_id"))
     return payloads.join(F.broadcast(latest), ["entity", "run_id"], "left_semi")
