@@ -28,9 +28,6 @@ from pyspark.sql import types as T
 from touchline.functions import whole_days_between
 from touchline.functions.columns import MICROS_PER_DAY
 
-TEAM_MATCH_COLUMNS = [
-    "season", "fixture_id", "match_date", "round", "venue_name", "venue_city", "team_id", "team_name", "side",
-]
 SEASON_TEAM = ("season", "team_id")
 SHORT_REST_DAYS = 4
 
