@@ -70,7 +70,7 @@ def run_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_run_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    payloads = read_payloads(spark, tables_dir)
+    payloads = read_payloads(spark, tables_dir, spread_rows=False)
     require_rows(payloads.select("payload_id"), "no landed payloads")
     return pl.latest_run_payloads(payloads).select("payload_id", "entity", "run_id", "league_id", "season", "file_path")
 
@@ -78,7 +78,7 @@ def latest_run_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def select_competition(
     spark: SparkSession, tables_dir: str, league: int = DEFAULT_LEAGUE, season: int = DEFAULT_SEASON
 ) -> DataFrame:
-    return pl.select_competition(read_payloads(spark, tables_dir), league, season)
+    return pl.select_competition(read_payloads(spark, tables_dir, spread_rows=False), league, season)
 
 
 def run_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:

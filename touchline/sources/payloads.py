@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 
 from touchline.functions import is_blank_errors, lenient_long
 from touchline.schemas import CORRUPT, ENVELOPE_SCHEMAS, HEADER_SCHEMA
-from touchline.sources.tables import spread
 
 ENVELOPE = "envelope"
 ENTITIES = ("fixtures", "teams", "standings")
@@ -27,10 +26,9 @@ REJECTED = (CORRUPT_STATUS, ERROR_STATUS)
 
 
 def parse_envelope(payloads: DataFrame, schema: T.StructType = HEADER_SCHEMA) -> DataFrame:
-    """Add the parsed body as struct column ``envelope``; the body text itself is kept. Parsing is the costly
-    step, so an input with fewer partitions than the cluster has cores is spread out first."""
+    """Add the parsed body as struct column ``envelope``; the body text itself is kept."""
     parsed = F.from_json(F.col("body"), schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    return spread(payloads).withColumn(ENVELOPE, parsed)
+    return payloads.withColumn(ENVELOPE, parsed)
 
 
 def _is_corrupt(env: Column | None = None) -> Column:
@@ -77,7 +75,7 @@ def parse_all_entities(payloads: DataFrame) -> DataFrame:
     column per entity (``envelope_fixtures`` and so on; null on rows of the other entities). Payloads of an
     unknown entity are classified from their envelope header alone."""
     known = list(ENVELOPE_SCHEMAS)
-    out = spread(payloads)
+    out = payloads
     envs = []
     for entity in known:
         name = entity_envelope(entity)
