@@ -17,7 +17,8 @@ from touchline.operators import checks, explore, gold
 from touchline.operators.schedule import rest_days, team_matches
 from touchline.operators.silver import insert_only
 from touchline.plans import reports
-from touchline.sources.tables import read_fixtures, read_standings, read_teams
+from touchline.sources.payloads import latest_run_payloads
+from touchline.sources.tables import read_fixtures, read_payloads, read_standings, read_teams, spread
 
 
 def python_lenient_long(text):
@@ -111,3 +112,14 @@ def test_plans_stay_in_the_jvm_and_avoid_nested_loops(spark, name):
     plan = getattr(reports, name)(spark, tables_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "NestedLoopJoin", "CartesianProduct"):
         assert node not in plan, node
+
+
+def test_spread_never_runs_a_job(spark):
+    tracker = spark.sparkContext.statusTracker()
+    folder = tables_dir("sf0.01")
+    before = len(tracker.getJobIdsForGroup())
+    payloads = read_payloads(spark, folder)
+    latest = spread(latest_run_payloads(payloads))
+    fixtures = spread(read_fixtures(spark, folder))
+    assert len(tracker.getJobIdsForGroup()) == before
+    assert latest.rdd.getNumPartitions() >= 1 and fixtures.columns[0] == "fixture_id"
