@@ -229,3 +229,41 @@ def test_external_tables_from_published_reports(spark, tmp_path):
     assert spark.table("ext_fixtures_flat").count() == flat.count()
     inferred = read_csv_inferred(spark, f"{eda}/quality_summary")
     assert dict(inferred.dtypes)["rows"] in ("int", "bigint")
+
+
+def test_ingest_keeps_schema_of_empty_snapshot(spark, tmp_path):
+    # Made-up run where the only standings payload reports an error, so its flat snapshot is empty.
+    rows = [
+        (1, "20301015T060000Z", "standings", 1, 2030, "s", None, '{"errors": {"token": "bad"}, "results": 0, "response": []}'),
+        (2, "20301015T060000Z", "teams", 1, 2030, "t", None, '{"errors": [], "results": 1, "response": [{"team": {"id": 5, "name": "Ash"}, "venue": null}]}'),
+        (3, "20301015T060000Z", "fixtures", 1, 2030, "f", None, '{"errors": [], "results": 0, "response": []}'),
+    ]
+    payloads = spark.createDataFrame(
+        rows, "payload_id bigint, run_id string, entity string, league_id bigint, season bigint, file_path string, "
+        "modified_at timestamp, body string",
+    )
+    summary = {r.entity: r for r in ingest.ingest(spark, payloads, str(tmp_path / "out")).collect()}
+    assert (summary["standings"].payloads_rejected, summary["standings"].flat_rows) == (1, 0)
+    assert (summary["teams"].payloads_ok, summary["teams"].flat_rows) == (1, 1)
+    assert (summary["fixtures"].payloads_empty, summary["fixtures"].flat_rows) == (0 + 1, 0)
+    snapshot = spark.read.parquet(ingest.flat_snapshot_path(str(tmp_path / "out"), "standings"))
+    assert len(snapshot.columns) == 20 and snapshot.count() == 0
+
+
+def test_stream_batch_retry_does_not_append_twice(spark, tmp_path):
+    d = tables_dir("sf0.1")
+    _split_parquet(table_path(d, "payloads"), tmp_path / "in", 2, "payloads")
+    out = str(tmp_path / "load")
+    seed = [table_path(d, "fixtures")]
+    payload_streams.load_fixture_stream(spark, payload_stream(spark, str(tmp_path / "in"), max_files_per_trigger=1), seed, out)
+    table = silver_schema("fixtures").add("batch_id", "long")
+    first = spark.read.schema(table).parquet(f"{out}/table").count()
+    # Forget that the last batch was committed, as if the process died after writing it; the restart replays it.
+    commits = sorted(os.listdir(f"{out}/_checkpoint/commits"), key=lambda n: int(n) if n.isdigit() else -1)
+    last = [n for n in commits if n.isdigit()][-1]
+    os.remove(f"{out}/_checkpoint/commits/{last}")
+    crc = f"{out}/_checkpoint/commits/.{last}.crc"
+    if os.path.exists(crc):
+        os.remove(crc)
+    payload_streams.load_fixture_stream(spark, payload_stream(spark, str(tmp_path / "in"), max_files_per_trigger=1), seed, out)
+    assert spark.read.schema(table).parquet(f"{out}/table").count() == first
