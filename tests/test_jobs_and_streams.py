@@ -47,7 +47,7 @@ def test_csv_keeps_awkward_text(spark, tmp_path):
     back = {r.id: (r.name, r.code) for r in read_csv(spark, str(tmp_path / "t"), df.schema).collect()}
     assert back[1] == ('Club, "The" Ñandú', "NA")
     assert back[2] == ("  padded  ", None)
-    assert back[3][0] == "two\nlines"
+    assert back[3] == ("two\nlines", "")
 
 
 def test_land_raw_round_trip_and_retry(spark, tmp_path):
@@ -267,3 +267,12 @@ def test_stream_batch_retry_does_not_append_twice(spark, tmp_path):
         os.remove(crc)
     payload_streams.load_fixture_stream(spark, payload_stream(spark, str(tmp_path / "in"), max_files_per_trigger=1), seed, out)
     assert spark.read.schema(table).parquet(f"{out}/table").count() == first
+
+
+def test_published_reports_read_back_unchanged(spark, tmp_path):
+    f, t, s = read_fixtures(spark, ODD), read_teams(spark, ODD), read_loaded(spark, ODD, "standings")
+    for name, report in jobs.eda_reports(f, t, s).items():
+        path = str(tmp_path / name)
+        write_csv(report, path)
+        back = read_csv(spark, path, report.schema)
+        assert as_bag(spark_rows(back)) == as_bag(spark_rows(report)), name

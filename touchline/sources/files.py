@@ -55,6 +55,10 @@ CSV_WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "encoding": "UTF-8",
 }
+# A quoted empty field ("") is read as this marker and turned back into empty text, so that it is not
+# confused with an unquoted empty field, which is null.
+_EMPTY_MARK = "\u0000"
+
 CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -63,7 +67,7 @@ CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": "",
+    "emptyValue": _EMPTY_MARK,
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "mode": "FAILFAST",
     "encoding": "UTF-8",
@@ -80,9 +84,18 @@ def write_csv(df: DataFrame, path: str, mode: str = NEW_PATH) -> None:
     df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
+def _restore_empty_text(df: DataFrame) -> DataFrame:
+    return df.select(*[
+        F.when(F.col(f"`{f.name}`") == _EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{f.name}`")).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`")
+        for f in df.schema.fields
+    ])
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV folder written by ``write_csv`` back with an explicit schema."""
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    """Read a CSV folder written by ``write_csv`` back with an explicit schema: null stays null and empty text
+    stays empty text."""
+    return _restore_empty_text(spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path))
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = NEW_PATH) -> None:
@@ -174,7 +187,7 @@ def scan_raw_files(spark: SparkSession, root: str, entity: str | None = None) ->
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV folder written by ``write_csv`` with column types inferred from the data (one extra pass)."""
-    return spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "true").csv(path)
+    return _restore_empty_text(spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "true").csv(path))
 
 
 # Exchange tables published by the ingest and exploratory jobs, with their schemas.
