@@ -18,7 +18,7 @@ from touchline.operators.flatten import type_flat
 from touchline.plans.ingest import flat_snapshot_path, ingest
 from touchline.plans.silver import seeded_tables
 from touchline.schemas import flat_schema, silver_schema
-from touchline.sources.files import NEW_PATH, read_csv, run_folder, utc_now, write_counted, write_csv
+from touchline.sources.files import NEW_PATH, read_csv, run_folder, utc_now, write_all_counted, write_csv
 from touchline.sources.tables import read_fixtures, read_loaded, read_payloads, read_teams
 
 
@@ -43,10 +43,9 @@ def gold_tables(
 def refresh_gold(spark: SparkSession, fixtures: DataFrame, teams: DataFrame, standings: DataFrame, root: str) -> DataFrame:
     """Replace each Gold table under ``root`` in full; returns (table_name, rows)."""
     now = utc_now()
-    counts = [
-        (name, write_counted(df, f"{root}/{name}")) for name, df in gold_tables(fixtures, teams, standings, now).items()
-    ]
-    return _counts_frame(spark, counts, "table_name", "rows")
+    tables = gold_tables(fixtures, teams, standings, now)
+    written = write_all_counted({name: (df, f"{root}/{name}") for name, df in tables.items()})
+    return _counts_frame(spark, [(name, written[name]) for name in tables], "table_name", "rows")
 
 
 def gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,11 +99,9 @@ def eda_reports_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish each exploratory report as a CSV folder (header, null as an empty field, quoted text)."""
     t = {e: read_loaded(spark, tables_dir, e) for e in ("fixtures", "teams", "standings")}
     out = run_folder(spark, "eda")
-    counts = [
-        (name, write_counted(df, f"{out}/{name}", "csv"))
-        for name, df in eda_reports(t["fixtures"], t["teams"], t["standings"]).items()
-    ]
-    return _counts_frame(spark, counts, "report_name", "rows")
+    reports = eda_reports(t["fixtures"], t["teams"], t["standings"])
+    written = write_all_counted({name: (df, f"{out}/{name}") for name, df in reports.items()}, "csv")
+    return _counts_frame(spark, [(name, written[name]) for name in reports], "report_name", "rows")
 
 
 def validation_checks(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -130,12 +127,12 @@ def validation_checks(spark: SparkSession, tables_dir: str) -> dict[str, DataFra
 def validation_suite_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the twelve checks; each check's rows go to its own folder under a folder named for the run time."""
     out = run_folder(spark, "validation")
-    stamp = utc_now()
-    counts = [
-        (name, write_counted(df.withColumn("checked_run_at", F.lit(stamp).cast("timestamp")), f"{out}/{name}"))
-        for name, df in validation_checks(spark, tables_dir).items()
-    ]
-    return _counts_frame(spark, counts, "check_name", "result_rows")
+    stamp = F.lit(utc_now()).cast("timestamp")
+    checks_run = validation_checks(spark, tables_dir)
+    written = write_all_counted(
+        {name: (df.withColumn("checked_run_at", stamp), f"{out}/{name}") for name, df in checks_run.items()}
+    )
+    return _counts_frame(spark, [(name, written[name]) for name in checks_run], "check_name", "result_rows")
 
 
 def teams_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:

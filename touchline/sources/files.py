@@ -7,6 +7,7 @@ each run in a fresh sub-folder, so nothing depends on a machine-local temporary
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -102,6 +103,19 @@ def write_parquet(df: DataFrame, path: str, mode: str = NEW_PATH) -> None:
     df.write.mode(mode).parquet(path)
 
 
+def write_all_counted(
+    outputs: dict[str, tuple[DataFrame, str]], fmt: str = "parquet", mode: str = NEW_PATH, parallel: int = 4
+) -> dict[str, int]:
+    """Write several independent tables, ``{name: (df, path)}``, and return the rows written per name.
+
+    Each write is its own Spark job; they are submitted from a few driver threads at once, so small jobs share
+    the cluster instead of queueing behind each other.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(outputs)))) as pool:
+        futures = {name: pool.submit(write_counted, df, path, fmt, mode) for name, (df, path) in outputs.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def write_counted(df: DataFrame, path: str, fmt: str = "parquet", mode: str = NEW_PATH) -> int:
     """Write ``df`` to ``path`` and return the rows written, measured during the write itself
     (``DataFrame.observe``), never by evaluating the plan a second time."""
