@@ -18,7 +18,7 @@ from touchline.sources.files import (
     read_raw,
     run_folder,
     utc_now,
-    write_counted,
+    write_all_counted,
     write_csv,
 )
 from touchline.sources.tables import read_payloads
@@ -167,19 +167,16 @@ def ingest(spark: SparkSession, payloads: DataFrame, out: str, now: datetime | N
         ], *[F.max(F.when(F.col("entity") == e, F.col("run_id"))).alias(f"{e}:run") for e in ENTITIES])
         quarantine(pl.drop_envelopes(counted), f"{out}/quarantine")
         metrics = obs.get
-        snapshots: dict[str, DataFrame] = {}
-        flat_rows: dict[str, int] = {}
-        for entity in ENTITIES:
-            items = pl.entity_items(parsed, entity)
-            path = flat_snapshot_path(out, entity)
-            flat = fl.flatten_items(items, entity).drop("payload_id", "run_id")
-            flat_rows[entity] = write_counted(flat, path)
-            snapshots[entity] = spark.read.schema(flat.schema).parquet(path)
+        flats = {
+            e: fl.flatten_items(pl.entity_items(parsed, e), e).drop("payload_id", "run_id") for e in ENTITIES
+        }
+        flat_rows = write_all_counted({e: (df, flat_snapshot_path(out, e)) for e, df in flats.items()})
+        snapshots = {e: spark.read.schema(df.schema).parquet(flat_snapshot_path(out, e)) for e, df in flats.items()}
     finally:
         parsed.unpersist()
-    for entity, snapshot in snapshots.items():
-        write_csv(snapshot, flat_snapshot_path(out, entity)[: -len(".parquet")] + ".csv")
-    write_csv(flat_profiles(snapshots), f"{out}/flat/column_profile.csv")
+    csv_copies = {e: (df, flat_snapshot_path(out, e)[: -len(".parquet")] + ".csv") for e, df in snapshots.items()}
+    csv_copies["column_profile"] = (flat_profiles(snapshots), f"{out}/flat/column_profile.csv")
+    write_all_counted(csv_copies, "csv")
     summary = [
         (e, metrics[f"{e}:run"], *[metrics[f"{e}:{label}"] for label in STATUS_GROUPS], flat_rows[e])
         for e in ENTITIES

@@ -7,6 +7,7 @@ evaluating the same plan a second time.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,11 +64,15 @@ def raw_to_gold(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     payloads = read_payloads(spark, tables_dir)
     ingest(spark, payloads, f"{out}/ingest", now)
     tables = seeded_tables(spark, tables_dir, f"{out}/silver")
-    loaded = {}
-    for entity, table in tables.items():
+
+    def load(entity: str) -> int:
         flat = spark.read.schema(flat_schema(entity)).parquet(flat_snapshot_path(f"{out}/ingest", entity))
-        before, inserted = table.load(type_flat(flat, entity, now))
-        loaded[entity] = before + inserted
+        before, inserted = tables[entity].load(type_flat(flat, entity, now))
+        return before + inserted
+
+    # The three tables are independent, so their loads run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        loaded = dict(zip(tables, pool.map(load, tables)))
     current = {e: t.read() for e, t in tables.items()}
     refreshed = refresh_gold(spark, current["fixtures"], current["teams"], current["standings"], f"{out}/gold")
     overview_rows = {r["table_name"]: r["rows"] for r in refreshed.collect()}["gold_tournament_overview"]

@@ -6,6 +6,7 @@ fresh folder under the shared folder, so every run starts from the same state an
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark import StorageLevel
@@ -77,10 +78,10 @@ def silver_load(spark: SparkSession, payloads: DataFrame, tables: dict[str, Load
             staged[entity] = spark.read.schema(silver_schema(entity)).parquet(path)
     finally:
         parsed.unpersist()
-    rows = []
-    for entity in ENTITIES:
-        before, inserted = tables[entity].load(staged[entity])
-        rows.append((entity, runs.get(entity), before, inserted, before + inserted))
+    # The three tables are independent, so their loads run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(ENTITIES)) as pool:
+        results = dict(zip(ENTITIES, pool.map(lambda e: tables[e].load(staged[e]), ENTITIES)))
+    rows = [(e, runs.get(e), results[e][0], results[e][1], sum(results[e])) for e in ENTITIES]
     return spark.createDataFrame(
         rows, "table_name string, run_id string, rows_before bigint, rows_inserted bigint, rows_after bigint"
     )
