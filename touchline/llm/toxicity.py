@@ -23,8 +23,8 @@ from touchline.llm.common import read_table
 THRESHOLD = 0.3
 #: Labelled documents that the grammar is fitted on, chosen by hash. All are used if there are fewer.
 TRAINING_DOCS = 20_000
-#: A term must occur in this many places in toxic documents, and these must be this share of all its places.
-MIN_TOXIC, MIN_SHARE = 5, 0.9
+#: A term must occur in this many places of this many toxic documents, and these must be this share of all its places.
+MIN_TOXIC, MIN_DOCS, MIN_SHARE = 5, 4, 0.9
 PREFIXES = (4, 5, 6)
 
 WORDS = re.compile(r"[^\W\d_]+|[.!?;\n]")
@@ -99,13 +99,17 @@ def fit(labelled: DataFrame, *, text: str = "text", label: str = "toxic") -> Gra
     few labelled documents there are no terms, and every score is near the share of toxic ones."""
     rows = labelled.select(F.col(text).alias("text"), (F.col(label) > 0).cast("int").alias("toxic")).dropna()
     # Copies of a toxic document would tie all its words to toxicity. So a term's occurrences count once for each
-    # word before it: copies share these, while an insult stands in many places.
+    # word before it: copies share these, while an insult stands in many places. In clean documents all count.
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))
     pairs = F.transform(F.array(words), lambda w: F.zip_with(w, F.concat(F.array(F.lit("")), w), lambda word, before: F.struct(word.alias("word"), before.alias("before"))))[0]
-    places = rows.select("toxic", F.inline(pairs)).where(F.length("word") >= min(PREFIXES)).distinct()
+    words_at = rows.select("toxic", F.xxhash64("text").alias("doc"), F.inline(pairs)).where(F.length("word") >= min(PREFIXES))
+    places = words_at.groupBy("toxic", "word", "before").agg(F.min("doc").alias("doc"), F.count("*").alias("times"))
     starts = F.array(F.concat("word", F.lit("$")), *(F.substring("word", 1, n) for n in PREFIXES))
-    places = places.select("toxic", "before", F.explode(F.array_distinct(starts)).alias("term")).distinct()
-    counts = places.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
+    places = places.select("toxic", "doc", "times", "before", F.explode(F.array_distinct(starts)).alias("term"))
+    places = places.groupBy("toxic", "term", "before").agg(F.min("doc").alias("doc"), F.sum("times").alias("times"))
+    docs = F.count_distinct(F.when(F.col("toxic") == 1, F.col("doc")))
+    n = F.sum(F.when(F.col("toxic") == 1, 1).otherwise(F.col("times")))
+    counts = places.groupBy("term").agg(F.sum("toxic").alias("toxic"), n.alias("n"), docs.alias("docs")).where(F.col("docs") >= MIN_DOCS)
     # A term is tied to toxic documents of the fitted sample, so there are few, whatever the corpus's size.
     found = counts.where((F.col("toxic") >= MIN_TOXIC) & (F.col("toxic") >= MIN_SHARE * F.col("n"))).select("term")
     terms = frozenset(r["term"] for r in found.toLocalIterator())
