@@ -135,7 +135,8 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, key: str, text: str, size: int
 
 def _across_groups(members: pd.DataFrame, least: float) -> pd.DataFrame:
     """Pairs of a bucket block whose members belong to different groups and whose bits look similar enough."""
-    bits, group, ids, part = np.stack(members["bits"].to_list()), members["component"].to_numpy(), members["id"].to_numpy(), members["part"].to_numpy()
+    bits = np.stack(members["bits"].to_list()).view(np.uint64)  # of negative numbers, numpy counts the wrong bits
+    group, ids, part = members["component"].to_numpy(), members["id"].to_numpy(), members["part"].to_numpy()
     low, high, found = bits[:, :PLANE], bits[:, PLANE:], []
     apart = part.min() != part.max()  # two blocks: compare across them only, each block has its own turn
     for i in range(len(ids)):
