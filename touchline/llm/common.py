@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.sources.files import run_folder
 
@@ -21,6 +22,16 @@ def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Rows of a few numbers each that a join may send to every executor (some 20 MB).
+BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A stored table of narrow rows, marked for broadcasting if it has few rows. Joins against wide rows then leave
+    those where they are; beyond the limit both sides are shuffled."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def work_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for the intermediate tables of one run, under the cluster's shared folder."""
     return run_folder(spark, f"llm/{job}")

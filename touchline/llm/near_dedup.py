@@ -13,6 +13,7 @@ compared within a bucket, so no link between groups is missed.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from touchline.llm.common import read_table, stored, work_folder
+from touchline.llm.common import broadcast_if_small, read_table, stored, work_folder
 from touchline.llm.components import components
 
 SHINGLE_WORDS = 5
@@ -31,16 +32,16 @@ SIMILARITY = 80
 #: Two sets of similarity 0.8 share at least one of 40 bands of 7 minima with a chance of 99.99 %.
 BANDS, BAND_ROWS = 40, 7
 MINIMA = BANDS * BAND_ROWS
-#: Words of 64 bits that hold one bit of each minimum.
-PLANE = -(-MINIMA // 64)
-#: The estimate's standard error is below 0.03, so a true link is missed with a chance of about one in 100,000.
-ESTIMATE_MARGIN = 0.13
+#: Minima of the longer signatures that documents get whose buckets hold several groups.
+LONG_MINIMA = 2048
+#: An estimate counts as near the limit within this many of its standard errors.
+ERRORS = 4
 
 #: Members of a bucket that are compared with each other in one go. Larger buckets are cut into such blocks.
 BLOCK = 2_000
 
 _RANDOM = np.random.default_rng(20_240_601)
-_FACTORS = _RANDOM.integers(1, 2**63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_FACTORS = _RANDOM.integers(1, 2**63, LONG_MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BAND_FACTORS = _RANDOM.integers(1, 2**63, (BANDS, BAND_ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -72,24 +73,30 @@ def shingle_set(text: str | None, size: int, known: WordHashes) -> np.ndarray:
     return np.unique(mixed)
 
 
-def minima(shingles: np.ndarray) -> np.ndarray:
-    lowest = np.full(MINIMA, 2**32 - 1, np.uint64)
-    for at in range(0, len(shingles), 1024):
-        part = (shingles[at : at + 1024, None] * _FACTORS) >> np.uint64(32)
+def minima(shingles: np.ndarray, count: int = MINIMA) -> np.ndarray:
+    lowest = np.full(count, 2**32 - 1, np.uint64)
+    for at in range(0, len(shingles), 512):
+        part = (shingles[at : at + 512, None] * _FACTORS[:count]) >> np.uint64(32)
         np.minimum(lowest, part.min(axis=0), out=lowest)
     return lowest
 
 
 def packed_bits(lowest: np.ndarray) -> np.ndarray:
     """The lowest bit of each minimum, then the second lowest, packed into 64-bit words."""
-    planes = np.zeros((2, PLANE * 64), np.uint8)
-    planes[0, :MINIMA], planes[1, :MINIMA] = lowest & np.uint64(1), lowest >> np.uint64(1) & np.uint64(1)
+    planes = np.zeros((2, -(-len(lowest) // 64) * 64), np.uint8)
+    planes[0, : len(lowest)], planes[1, : len(lowest)] = lowest & np.uint64(1), lowest >> np.uint64(1) & np.uint64(1)
     return np.packbits(planes, axis=1).reshape(-1).view(np.int64)
 
 
-def estimate(differing: Column | np.ndarray) -> Column | np.ndarray:
+def estimate(differing: Column | np.ndarray, count: int) -> Column | np.ndarray:
     """Similarity from the number of minima whose two bits differ: a quarter of unequal minima agree by chance."""
-    return 1 - differing / (MINIMA * 0.75)
+    return 1 - differing / (count * 0.75)
+
+
+def least_estimate(similarity: int, count: int) -> float:
+    """The lowest estimate that a pair at the limit may get."""
+    equal = 0.25 + 0.75 * similarity / 100
+    return similarity / 100 - ERRORS * math.sqrt(equal * (1 - equal) / count) / 0.75
 
 
 def signatures(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
@@ -121,31 +128,67 @@ def shingle_sets(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
     return docs.select(F.col(key).alias("id"), sets(F.col(text)).alias("shingles"))
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, key: str, text: str, size: int, similarity: int, folder: str, name: str) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full shingle sets are similar enough."""
-    pairs = stored(pairs, folder, f"{name}_pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+def _long_signatures(sets: DataFrame) -> DataFrame:
+    @F.pandas_udf("array<long>")
+    def bits(shingles: pd.Series) -> pd.Series:
+        return pd.Series([packed_bits(minima(s.view(np.uint64), LONG_MINIMA)) for s in shingles], dtype=object)
+
+    return sets.select("id", bits("shingles").alias("bits"))
+
+
+def _sets_of(ids: DataFrame, docs: DataFrame, key: str, text: str, size: int, folder: str, name: str) -> DataFrame:
+    """The full shingle sets of the documents with the given ids."""
+    wanted = broadcast_if_small(stored(ids.toDF("id").distinct(), folder, f"{name}_ids"))
     chosen = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(wanted, "id", "left_semi")
-    sets = stored(shingle_sets(chosen, "id", "text", size), folder, f"{name}_sets")
+    return stored(shingle_sets(chosen, "id", "text", size), folder, f"{name}_sets")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose full shingle sets are similar enough."""
     both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-    common = F.size(F.array_intersect("left", "right"))
-    sizes = F.size("left") + F.size("right")
-    return stored(both.select("a", "b", sizes.alias("sizes"), common.alias("common")).where(100 * F.col("common") >= similarity * (F.col("sizes") - F.col("common"))).select("a", "b"), folder, name)
+    both = both.select("a", "b", (F.size("left") + F.size("right")).alias("sizes"), F.size(F.array_intersect("left", "right")).alias("common"))
+    return both.where(100 * F.col("common") >= similarity * (F.col("sizes") - F.col("common"))).select("a", "b")
 
 
-def _across_groups(members: pd.DataFrame, least: float) -> pd.DataFrame:
-    """Pairs of a bucket block whose members belong to different groups and whose bits look similar enough."""
+def _across_groups(members: pd.DataFrame, least: float, best_only: bool) -> pd.DataFrame:
+    """Pairs of a bucket block whose members belong to different groups and whose bits look similar enough: all of
+    them, or the best for any two groups."""
     bits = np.stack(members["bits"].to_list()).view(np.uint64)  # of negative numbers, numpy counts the wrong bits
     group, ids, part = members["component"].to_numpy(), members["id"].to_numpy(), members["part"].to_numpy()
-    low, high, found = bits[:, :PLANE], bits[:, PLANE:], []
+    low, high, found = *np.split(bits, 2, axis=1), []
     apart = part.min() != part.max()  # two blocks: compare across them only, each block has its own turn
     for i in range(len(ids)):
         differing = np.bitwise_count((low[i] ^ low[i + 1 :]) | (high[i] ^ high[i + 1 :])).sum(axis=1)
-        near = (estimate(differing) >= least) & (group[i + 1 :] != group[i])
+        guess = estimate(differing, LONG_MINIMA)
+        near = (guess >= least) & (group[i + 1 :] != group[i])
         if apart:
             near &= part[i + 1 :] != part[i]
-        found += [(ids[i], ids[i + 1 + j]) for j in np.nonzero(near)[0]]
-    return pd.DataFrame([(min(p), max(p)) for p in found], columns=["a", "b"], dtype="int64")
+        others = np.nonzero(near)[0]
+        found.append((np.full(len(others), i), i + 1 + others, guess[others]))
+    left, right, guess = (np.concatenate(x) for x in zip(*found, strict=True))
+    if best_only and len(left):
+        order = np.lexsort((-guess, np.maximum(group[left], group[right]), np.minimum(group[left], group[right])))
+        left, right = left[order], right[order]
+        pairs = np.stack([np.minimum(group[left], group[right]), np.maximum(group[left], group[right])])
+        first = np.append(True, (pairs[:, 1:] != pairs[:, :-1]).any(axis=0))
+        left, right = left[first], right[first]
+    return pd.DataFrame({"a": np.minimum(ids[left], ids[right]), "b": np.maximum(ids[left], ids[right])})
+
+
+def _apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members, with their groups, of the buckets that hold more than one group."""
+    grouped = members.select("id", "band", "n").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mixed = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
+    return grouped.join(mixed, "band")
+
+
+def _pairs_apart(apart: DataFrame, bits: DataFrame, least: float, best_only: bool) -> DataFrame:
+    """Similar-looking pairs that share a bucket but not a group."""
+    parts = apart.join(bits, "id").withColumn("parts", F.ceil(F.col("n") / BLOCK).cast("int"))
+    parts = parts.withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    block = [F.col("band"), F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second")]
+    blocks = parts.select("id", "component", "bits", "part", *block).groupBy("band", "first", "second")
+    return blocks.applyInPandas(lambda m: _across_groups(m, least, best_only), "a long, b long").distinct()
 
 
 def near_duplicates(
@@ -160,37 +203,41 @@ def near_duplicates(
     folder = work_folder(docs.sparkSession, "near_dedup")
     signed = stored(signatures(docs, key, text, shingle_words), folder, "signatures")
     some = signed.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
-    classes = stored(some.groupBy("set_key").agg(F.min("id").alias("first")), folder, "classes")
-    firsts = some.join(classes, (some["set_key"] == classes["set_key"]) & (some["id"] == classes["first"]), "left_semi")
+    # One row stands for all documents with the same set.
+    firsts = some.groupBy("set_key").agg(F.min(F.struct("id", "bits", "bands")).alias("first")).select("set_key", "first.*")
+    firsts = stored(firsts, folder, "distinct_sets")
+    classes = firsts.select("set_key", F.col("id").alias("first"))
 
     # Buckets with more than one member, and one of these, drawn by hash so that the bands draw different ones.
     dealt = firsts.select("id", F.explode("bands").alias("band"))
     drawn = F.struct(F.xxhash64("id", "band").alias("draw"), F.col("id").alias("id"))
     buckets = dealt.groupBy("band").agg(F.count("*").alias("n"), F.min(drawn)["id"].alias("chosen")).where("n > 1")
-    members = stored(dealt.join(buckets, "band"), folder, "members")
+    members = stored(dealt.join(broadcast_if_small(stored(buckets, folder, "buckets")), "band"), folder, "members")
 
     bits = firsts.select("id", "bits")
-    least = similarity / 100 - ESTIMATE_MARGIN
     pairs = members.where(F.col("id") != F.col("chosen")).select(F.col("id").alias("a"), F.col("chosen").alias("b")).distinct()
     pairs = pairs.join(bits.toDF("a", "left"), "a").join(bits.toDF("b", "right"), "b")
-    words = [F.bit_count(F.col("left")[i].bitwiseXOR(F.col("right")[i]).bitwiseOR(F.col("left")[i + PLANE].bitwiseXOR(F.col("right")[i + PLANE]))) for i in range(PLANE)]
-    pairs = pairs.select("a", "b", estimate(sum(words[1:], words[0])).alias("estimate")).where(F.col("estimate") >= least)
+    plane = -(-MINIMA // 64)
+    words = [F.bit_count(F.col("left")[i].bitwiseXOR(F.col("right")[i]).bitwiseOR(F.col("left")[i + plane].bitwiseXOR(F.col("right")[i + plane]))) for i in range(plane)]
+    pairs = pairs.select("a", "b", estimate(sum(words[1:], words[0]), MINIMA).alias("estimate")).where(F.col("estimate") >= least_estimate(similarity, MINIMA))
     best = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("estimate"), "b"))
-    pairs = pairs.withColumn("place", best).where("place <= 2").select("a", "b")
-    links = _confirmed(pairs, docs, key, text, shingle_words, similarity, folder, "first_links")
-
-    # What the buckets still hold apart.
-    groups = components(links, f"{folder}/groups")
-    grouped = members.select("id", "band", "n").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-    parts = F.ceil(F.col("n") / BLOCK).cast("int")
-    apart = grouped.join(mixed, "band").join(bits, "id").withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
-    apart = apart.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    block = [F.col("band"), F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second")]
-    rest = apart.select("id", "component", "bits", "part", *block).groupBy("band", "first", "second").applyInPandas(lambda m: _across_groups(m, least), "a long, b long")
-    more = _confirmed(rest.distinct(), docs, key, text, shingle_words, similarity, folder, "more_links")
-
-    reached = components(links.union(more), f"{folder}/components")
+    pairs = stored(pairs.withColumn("place", best).where("place <= 2").select("a", "b"), folder, "first_pairs")
+    sets = _sets_of(pairs.select("a").union(pairs.select("b")), docs, key, text, shingle_words, folder, "first")
+    links = stored(_confirmed(pairs, sets, similarity), folder, "first_links")
+
+    # What the buckets still hold apart gets longer signatures. First the most similar members of any two groups in
+    # the larger buckets are compared, which joins most of what belongs together, then all pairs that are left.
+    apart = stored(_apart(members, components(links, f"{folder}/first_groups")), folder, "apart")
+    sets = _sets_of(apart.select("id"), docs, key, text, shingle_words, folder, "apart")
+    bits = stored(_long_signatures(sets), folder, "long_signatures")
+    least = least_estimate(similarity, LONG_MINIMA)
+    pairs = stored(_pairs_apart(apart.where("n > 8"), bits, least, True), folder, "best_pairs")
+    links = links.union(stored(_confirmed(pairs, sets, similarity), folder, "best_links"))
+    apart = _apart(members, components(links, f"{folder}/second_groups"))
+    pairs = stored(_pairs_apart(apart, bits, least, False), folder, "last_pairs")
+    links = links.union(stored(_confirmed(pairs, sets, similarity), folder, "last_links"))
+
+    reached = components(links, f"{folder}/components")
     named = signed.select("id", "n_shingles", "set_key").join(classes, "set_key", "left").join(reached.toDF("first", "component"), "first", "left")
     return named.select("id", "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component", "first", "id")).alias("component"))
 
