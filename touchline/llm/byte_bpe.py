@@ -20,7 +20,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.common import read_table, tokenizer_file
+from touchline.llm.common import KEPT_WORDS, in_slices, read_table, tokenizer_file
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
@@ -30,9 +30,6 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: The characters that stand for the bytes 0 to 255: letters that no normalisation rule touches.
 FIRST_BYTE_CHAR = 0x100
 
-#: Pre-tokens whose ids a task keeps. Beyond that it starts afresh, which costs time but changes no result.
-KEPT_PRE_TOKENS = 400_000
-
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, content.splitlines()) if piece}
@@ -77,7 +74,7 @@ def piece_model(ranks: dict[bytes, int]) -> bytes:
 
 
 class PreTokenIds(dict):
-    """The ids of each pre-token seen so far, as packed 32-bit integers."""
+    """The ids of pre-tokens seen lately, as packed 32-bit integers."""
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
@@ -88,7 +85,7 @@ class PreTokenIds(dict):
         raw = pre_token.encode()
         whole = self.ranks.get(raw)  # a pre-token that is in the vocabulary is one token, whatever merges say
         ids = self.model.encode(byte_chars(raw)) if whole is None else [whole]
-        if len(self) >= KEPT_PRE_TOKENS:
+        if len(self) >= KEPT_WORDS:
             self.clear()
         if len(pre_token) > 64:
             return np.array(ids, np.int32).tobytes()
@@ -104,7 +101,7 @@ def encode(docs: DataFrame, vocabulary: bytes, *, text: str = "text", into: str
     @F.pandas_udf("array<int>")
     def ids_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known, split = PreTokenIds(read_ranks(shared.value)), regex.compile(SPLIT).findall
-        for texts in batches:
+        for texts in in_slices(batches):
             ids = [np.frombuffer(b"".join(map(known.__getitem__, split(text))), np.int32) if text else [] for text in texts]
             yield pd.Series(ids, dtype=object)
 
@@ -122,7 +119,7 @@ def decode(docs: DataFrame, vocabulary: bytes, *, ids: str = "token_ids", into:
         model = sentencepiece.SentencePieceProcessor(model_proto=piece_model(ranks))
         from_chars = {char: byte for byte, char in _TO_CHARS.items()}
         raw = [model.id_to_piece(i).translate(from_chars).encode("latin-1") for i in range(len(ranks))]
-        for lists in batches:
+        for lists in in_slices(batches):
             yield pd.Series([None if x is None else b"".join(map(raw.__getitem__, x.tolist())) for x in lists], dtype=object)
 
     return docs.withColumn(into, bytes_of(F.col(ids)))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,3 +43,15 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     """A vocabulary file's content. ``folder`` defaults to the environment variable TOKENIZER_DIR."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
+
+
+#: Rows that a task's Python code handles at a time, and words or pre-tokens whose results it keeps at most.
+SLICE_ROWS = 256
+KEPT_WORDS = 150_000
+
+
+def in_slices(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """Batches of a column in smaller slices, so that the results of a whole batch never fill a task's memory."""
+    for batch in batches:
+        for at in range(0, len(batch), SLICE_ROWS):
+            yield batch.iloc[at : at + SLICE_ROWS]

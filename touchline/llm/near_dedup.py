@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from touchline.llm.common import broadcast_if_small, read_table, stored, work_folder
+from touchline.llm.common import KEPT_WORDS, broadcast_if_small, in_slices, read_table, stored, work_folder
 from touchline.llm.components import components
 
 SHINGLE_WORDS = 5
@@ -48,7 +48,7 @@ _BAND_FACTORS = _RANDOM.integers(1, 2**63, (BANDS, BAND_ROWS), dtype=np.uint64)
 class WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
         value = xxhash.xxh3_64_intdigest(word)
-        if len(self) < 1_000_000:
+        if len(self) < KEPT_WORDS:
             self[word] = value
         return value
 
@@ -105,7 +105,7 @@ def signatures(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
     @F.pandas_udf("struct<n_shingles:long, set_key:string, bits:array<long>, bands:array<long>>")
     def signed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
-        for texts in batches:
+        for texts in in_slices(batches):
             rows = []
             for value in texts:
                 shingles = shingle_set(value, size, known)
@@ -122,7 +122,7 @@ def shingle_sets(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
     @F.pandas_udf("array<long>")
     def sets(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known = WordHashes()
-        for texts in batches:
+        for texts in in_slices(batches):
             yield pd.Series([shingle_set(value, size, known).view(np.int64) for value in texts], dtype=object)
 
     return docs.select(F.col(key).alias("id"), sets(F.col(text)).alias("shingles"))

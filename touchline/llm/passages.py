@@ -19,7 +19,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.common import read_table, stored, work_folder
+from touchline.llm.common import in_slices, read_table, stored, work_folder
 from touchline.llm.components import components
 from touchline.llm.near_dedup import WordHashes, _mixed
 
@@ -57,7 +57,7 @@ def _pieces(docs: DataFrame) -> DataFrame:
     @F.pandas_udf("array<struct<start:int, end:int, key:long, minima:array<int>>>")
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known = WordHashes()
-        for texts in batches:
+        for texts in in_slices(batches):
             yield pd.Series([_pieces_of(text, known) for text in texts], dtype=object)
 
     return docs.select("id", F.inline(pieces(F.col("text"))))

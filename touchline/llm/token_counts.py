@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from touchline.llm.byte_bpe import KEPT_PRE_TOKENS, SPLIT
-from touchline.llm.common import read_table, tokenizer_file
+from touchline.llm.byte_bpe import SPLIT
+from touchline.llm.common import KEPT_WORDS, in_slices, read_table, tokenizer_file
 
 VOCABULARY = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
@@ -54,7 +54,7 @@ class Transducer(dict):
 
     def __missing__(self, pre_token: str) -> int:
         count = len(self.tokenizer.encode(pre_token, add_special_tokens=False).ids)
-        if len(self) >= KEPT_PRE_TOKENS:
+        if len(self) >= KEPT_WORDS:
             self.clear()
         if len(pre_token) <= 64:
             self[pre_token] = count
@@ -101,7 +101,7 @@ def count_tokens(
     @F.pandas_udf("long")
     def counts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         transducer = Transducer(shared.value)
-        for texts in batches:
+        for texts in in_slices(batches):
             yield pd.Series([transducer.total(text, chunk_chars) if text else 0 for text in texts], dtype="int64")
 
     return docs.withColumn(into, counts.asNondeterministic()(F.col(text)))

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.common import read_table
+from touchline.llm.common import KEPT_WORDS, in_slices, read_table
 
 THRESHOLD = 0.3
 #: Labelled documents that the grammar is fitted on, chosen by hash. All are used if there are fewer.
@@ -53,7 +53,7 @@ class Alphabet(dict):
 
     def __missing__(self, word: str) -> int:
         insult = f"{word}$" in self.terms or any(len(word) >= n and word[:n] in self.terms for n in PREFIXES)
-        if len(self) < 1_000_000:
+        if len(self) < KEPT_WORDS:
             self[word] = INSULT if insult else OTHER
         return INSULT if insult else OTHER
 
@@ -88,7 +88,7 @@ def _patterns_of(docs: DataFrame, terms: frozenset[str], text: str) -> DataFrame
     @F.pandas_udf("array<string>")
     def patterns(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         alphabet = Alphabet(set(terms))
-        for texts in batches:
+        for texts in in_slices(batches):
             yield pd.Series([alphabet.patterns(t) if t else [] for t in texts], dtype=object)
 
     return docs.withColumn("__patterns", patterns.asNondeterministic()(F.col(text)))
@@ -130,7 +130,7 @@ def score(docs: DataFrame, grammar: Grammar, *, text: str = "text", into: str =
     @F.pandas_udf("struct<score:double, patterns:array<string>>")
     def scores(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         alphabet = Alphabet(set(grammar.terms))
-        for texts in batches:
+        for texts in in_slices(batches):
             patterns = [alphabet.patterns(t) if t else [] for t in texts]
             yield pd.DataFrame({"score": [grammar.score(p) for p in patterns], "patterns": patterns})
 
