@@ -75,20 +75,24 @@ def _pairs(value: Column) -> Column:
 def train(samples: DataFrame, *, value: str = "value", random: str = "random") -> list[float]:
     """Log-likelihood ratios (random against ordinary) for each pair of characters, from labelled samples.
 
-    Samples with a null value or label are left out. Both models are smoothed by one count for each of the 65 key
-    characters, so without samples all ratios are 0. Only pair counts reach the driver: at most 2 x 65 x 65.
+    Samples with a null value or label are left out. A pair that was rarely seen is judged by how common its second
+    character is, so without samples all ratios are 0. Only pair counts reach the driver: at most 2 x 65 x 65.
     """
     labelled = samples.select(F.col(value).alias("value"), F.col(random).cast("boolean").alias("random")).dropna()
     labelled = labelled.where(F.col("value").rlike("^[\\x00-\\x7F]+$"))
     counts = labelled.select("random", F.explode(_pairs(F.col("value"))).alias("pair")).groupBy("random", "pair").count().collect()
-    seen, rows = {(r["random"], r["pair"]): r["count"] for r in counts}, {}
-    for (label, pair), n in seen.items():
-        rows[label, pair // CODES] = rows.get((label, pair // CODES), 0) + n
-
-    def log_p(label: bool, pair: int) -> float:
-        return math.log((seen.get((label, pair), 0) + 1) / (rows.get((label, pair // CODES), 0) + 65))
-
-    return [log_p(True, pair) - log_p(False, pair) for pair in range(CODES * CODES)]
+    models = [_log_probabilities({r["pair"]: r["count"] for r in counts if r["random"] == label}) for label in (True, False)]
+    return [a - b for a, b in zip(*models, strict=True)]
+
+
+def _log_probabilities(seen: dict[int, int]) -> list[float]:
+    """Of each character after each other one, smoothed by the characters' own frequencies."""
+    before, after = [0] * CODES, [0] * CODES
+    for pair, n in seen.items():
+        before[pair // CODES] += n
+        after[pair % CODES] += n
+    own = [(n + 0.5) / (sum(after) + 0.5 * CODES) for n in after]
+    return [math.log((seen.get(pair, 0) + 5 * own[pair % CODES]) / (before[pair // CODES] + 5)) for pair in range(CODES * CODES)]
 
 
 def log_ratio(value: Column, model: list[float]) -> Column:

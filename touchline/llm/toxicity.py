@@ -24,7 +24,7 @@ THRESHOLD = 0.3
 #: Labelled documents that the grammar is fitted on, chosen by hash. All are used if there are fewer.
 TRAINING_DOCS = 20_000
 #: A term must occur in this many places of this many toxic documents, and these must be this share of all its places.
-MIN_TOXIC, MIN_DOCS, MIN_SHARE = 5, 4, 0.9
+MIN_TOXIC, MIN_DOCS, MIN_SHARE = 5, 4, 0.95
 PREFIXES = (4, 5, 6)
 
 WORDS = re.compile(r"[^\W\d_]+|[.!?;\n]")
@@ -94,15 +94,21 @@ def _patterns_of(docs: DataFrame, terms: frozenset[str], text: str) -> DataFrame
     return docs.withColumn("__patterns", patterns.asNondeterministic()(F.col(text)))
 
 
+def _two_before(words: Column) -> Column:
+    """For each word, the two words before it."""
+    nothing = F.array(F.lit(""))
+    return F.zip_with(F.concat(nothing, nothing, words), F.concat(nothing, words), lambda a, b: F.concat_ws(" ", a, b))
+
+
 def fit(labelled: DataFrame, *, text: str = "text", label: str = "toxic") -> Grammar:
     """A grammar learned from documents labelled 1 (toxic) or 0. Rows without a text or label are left out. With too
     few labelled documents there are no terms, and every score is near the share of toxic ones."""
     rows = labelled.select(F.col(text).alias("text"), (F.col(label) > 0).cast("int").alias("toxic")).dropna()
-    # Copies of a toxic document would tie all its words to toxicity. So a term's occurrences count once for each
-    # word before it: copies share these, while an insult stands in many places. In clean documents all count.
+    # Copies of a toxic document would tie all its words to toxicity. So a term's occurrences count once for each two
+    # words before it: copies share these, while an insult stands in many places. In clean documents all count.
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))
-    pairs = F.transform(F.array(words), lambda w: F.zip_with(w, F.concat(F.array(F.lit("")), w), lambda word, before: F.struct(word.alias("word"), before.alias("before"))))[0]
-    words_at = rows.select("toxic", F.xxhash64("text").alias("doc"), F.inline(pairs)).where(F.length("word") >= min(PREFIXES))
+    pairs = F.transform(F.array(words), lambda w: F.zip_with(w, _two_before(w), lambda word, before: F.struct(word.alias("word"), before.alias("before"))))[0]
+    words_at = rows.select("toxic", F.xxhash64("text").alias("doc"), F.inline(pairs)).where(F.length("word") >= min(PREFIXES))  # drops the padding too
     places = words_at.groupBy("toxic", "word", "before").agg(F.min("doc").alias("doc"), F.count("*").alias("times"))
     starts = F.array(F.concat("word", F.lit("$")), *(F.substring("word", 1, n) for n in PREFIXES))
     places = places.select("toxic", "doc", "times", "before", F.explode(F.array_distinct(starts)).alias("term"))
