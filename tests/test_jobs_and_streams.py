@@ -17,6 +17,7 @@ from touchline.plans import ingest, jobs, reports, silver
 from touchline.schemas import silver_schema
 from touchline.sources import payloads as pl
 from touchline.sources.files import (
+    read_current,
     land_raw,
     read_csv,
     read_csv_inferred,
@@ -115,6 +116,32 @@ def test_replay_restart_gives_same_rows(spark, tmp_path):
     assert ids.where(F.col("n") > 1).count() == 0
 
 
+def test_replay_fills_the_table_once(spark, tmp_path):
+    payloads = read_payloads(spark, ODD)
+    runs = sorted(r.run_id for r in payloads.where("entity = 'fixtures'").select("run_id").distinct().collect())
+    table = LoadedTable(spark, "fixtures", str(tmp_path / "table"))
+    late = payloads.where(F.col("run_id") != runs[0])
+    first = silver.replay_fixtures(spark, late, table, str(tmp_path / "replay")).count()
+    assert first == table.read().count() > 0
+    total = silver.replay_fixtures(spark, payloads, table, str(tmp_path / "replay")).count()  # an older run lands late
+    assert total == table.read().count() >= first
+    assert silver.replay_fixtures(spark, payloads, table, str(tmp_path / "replay")).count() == total
+    times = table.read().where("fixture_id is not null").groupBy("fixture_id").agg(F.count_distinct("ingestion_timestamp").alias("n"))
+    assert times.where("n > 1").isEmpty()
+
+
+def test_daily_job_runs_twice_on_one_warehouse(spark, tmp_path):
+    out = str(tmp_path / "warehouse")
+    first = jobs.raw_to_gold(spark, ODD, out).first()
+    before = LoadedTable(spark, "fixtures", f"{out}/silver/fixtures").read()
+    added_first, null_keys = before.count(), before.where("fixture_id is null").count()
+    second = jobs.raw_to_gold(spark, ODD, out).first()
+    assert added_first > 0 and second.fixtures_loaded - first.fixtures_loaded == null_keys
+    overview = read_current(spark, f"{out}/gold", "gold_tournament_overview")
+    assert overview.count() == second.gold_overview_ok and overview.select("generated_at").distinct().count() == 1
+    assert read_current(spark, out, "flat_fixtures").count() > 0
+
+
 def _split_parquet(src: str, folder, parts: int, name: str) -> None:
     table = pq.read_table(src)
     step = -(-table.num_rows // parts)

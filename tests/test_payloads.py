@@ -77,9 +77,30 @@ STATUS_CASES = [
     ("", "corrupt", None),
     ("   ", "corrupt", None),
     ("not json", "corrupt", None),
+    # Made-up odd bodies: members of unexpected kinds, and text that is nearly one object.
+    (envelope([fixture_item(1)]).replace('"parameters": {', '"parameters": [], "x": {'), "ok", 1),
+    (envelope([fixture_item(1)]) + "{}", "corrupt", None),
+    (envelope([fixture_item(1)]) + " and more", "corrupt", None),
+    ("{'errors': [], 'results': 1}", "corrupt", None),
+    (envelope([fixture_item(1)], errors="null"), "error", 1),
+    (envelope([fixture_item(1)], errors="[]"), "error", 1),
+    (envelope([fixture_item(1)], errors="\t"), "ok", 1),
+    (envelope([fixture_item(1)], results=-1), "ok", -1),
+    (envelope([fixture_item(1)], results=1.5), "ok", None),
 ]
 
 
+def test_one_odd_member_leaves_the_other_matches(spark):
+    odd = fixture_item(1)
+    odd["fixture"]["venue"] = []
+    df = payload_frame(spark, [envelope([odd, fixture_item(2)]), envelope([fixture_item(3)], results=-1)])
+    assert {r.fixture_id: r.venue_name is None for r in fl.flatten_fixtures(df).collect()} == {1: True, 2: False}
+
+
+def test_every_entity_has_a_latest_run(spark):
+    assert pl.latest_run_payloads(payload_frame(spark, ["{}"], entity="injuries")).count() == 1
+
+
 def test_payload_status_cases(spark):
     df = payload_frame(spark, [b for b, _, _ in STATUS_CASES])
     got = {r.payload_id: (r.status, r.results) for r in pl.payload_status(df).collect()}
@@ -96,6 +117,7 @@ def test_manifest_keeps_parsable_payloads(spark):
     assert rows[1].errors == "[]" and rows[1].paging_current == 1 and rows[1].param_league == "1"
     assert rows[2].errors == '{"rateLimit":"Too many requests"}'
     assert rows[7].errors is None
+    assert {r.errors for r in rows.values()} >= {'"null"', '"[]"'}
 
 
 def test_lenient_integer_and_boolean_leaves(spark):

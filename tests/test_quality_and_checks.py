@@ -176,3 +176,8 @@ def test_approximate_profile_within_five_percent(spark):
             assert approx[k] == n, k
         else:
             assert abs(approx[k] - n) <= 0.05 * n, (k, n, approx[k])
+
+
+def test_empty_text_counts_as_a_value(spark):
+    df = spark.createDataFrame([("",), ("",), (None,)], "v string")
+    assert profile.approx_column_profile(df, "t").first()["approx_distinct"] == 1

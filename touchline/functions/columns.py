@@ -74,12 +74,10 @@ def half_up_pct(part: Column, whole: Column) -> Column:
 
 
 def is_blank_errors(errors_text: Column) -> Column:
-    """True when the ``errors`` member means "no error": absent, null, blank text, ``[]`` or ``{}``.
-
-    The JSON reader hands arrays and objects over as compact JSON text, so ``[ ]`` arrives as ``[]``.
-    """
-    t = F.trim(errors_text)
-    return errors_text.isNull() | t.isin("", "[]", "{}", "null")
+    """True when the ``errors`` member, as compact JSON text, means "no error": absent, null, blank text, an empty
+    list or an empty object."""
+    blank = errors_text.rlike(r'^(null|\[\]|\{\}|"(\s|\\[tnrfb]|\\u00[01][0-9a-fA-F])*")$')
+    return errors_text.isNull() | blank
 
 
 def first_nonnull_key(*cols: Column) -> Column:

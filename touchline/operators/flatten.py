@@ -43,7 +43,7 @@ def _flat_value(base: Column, spec: Spec) -> Column:
 
 
 def _ok_items(parsed: DataFrame, *path: str) -> Column:
-    """The list at ``envelope.<path>`` for ok payloads, null otherwise.
+    """The list at ``envelope.<path>`` for ok payloads that announce items (``results`` above 0), null otherwise.
 
     Exploding this, rather than filtering on the status first, keeps the status test inside the generator: a
     filter on a parsed body would be pushed below any repartition into the scan and parse every body twice.
@@ -51,7 +51,8 @@ def _ok_items(parsed: DataFrame, *path: str) -> Column:
     items = F.col(ENVELOPE)
     for part in path:
         items = items[part]
-    return F.when(F.col("status") == OK_STATUS, items)
+    listed = F.col(ENVELOPE)["results"].try_cast("double") > 0
+    return F.when((F.col("status") == OK_STATUS) & listed, items)
 
 
 def flatten_items(parsed: DataFrame, entity: str) -> DataFrame:

@@ -19,7 +19,7 @@ from touchline.operators.flatten import type_flat
 from touchline.plans.ingest import flat_snapshot_path, ingest
 from touchline.plans.silver import seeded_tables
 from touchline.schemas import flat_schema, silver_schema
-from touchline.sources.files import NEW_PATH, read_csv, run_folder, utc_now, write_all_counted, write_csv
+from touchline.sources.files import NEW_PATH, publish, read_csv, record_current, run_folder, utc_now, version_name, write_all_counted, write_csv
 from touchline.sources.tables import read_fixtures, read_loaded, read_payloads, read_teams
 
 
@@ -42,10 +42,10 @@ def gold_tables(
 
 
 def refresh_gold(spark: SparkSession, fixtures: DataFrame, teams: DataFrame, standings: DataFrame, root: str) -> DataFrame:
-    """Replace each Gold table under ``root`` in full; returns (table_name, rows)."""
+    """Replace the Gold tables under ``root`` in full; returns (table_name, rows). ``read_current`` reads them."""
     now = utc_now()
     tables = gold_tables(fixtures, teams, standings, now)
-    written = write_all_counted({name: (df, f"{root}/{name}") for name, df in tables.items()})
+    written = publish(spark, tables, root)
     return _counts_frame(spark, [(name, written[name]) for name in tables], "table_name", "rows")
 
 
@@ -59,17 +59,22 @@ def raw_to_gold(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
 
     The ingest step parses each entity's latest payloads once and writes the flat snapshots; the Silver
     batches are typed from those snapshots, so every append starts only after all parsing has succeeded.
+
+    ``out`` is a lasting warehouse folder: each run appends to its loaded tables and replaces the flat snapshots
+    (``flat_fixtures`` and so on, under ``out``) and the Gold tables (under ``out``/gold).
     """
     now = utc_now()
     payloads = read_payloads(spark, tables_dir)
-    ingest(spark, payloads, f"{out}/ingest", now)
+    landed = f"{out}/ingest/{version_name()}"
+    ingest(spark, payloads, landed, now)
     tables = seeded_tables(spark, tables_dir, f"{out}/silver")
 
     def load(entity: str) -> int:
-        flat = spark.read.schema(flat_schema(entity)).parquet(flat_snapshot_path(f"{out}/ingest", entity))
+        flat = spark.read.schema(flat_schema(entity)).parquet(flat_snapshot_path(landed, entity))
         before, inserted = tables[entity].load(type_flat(flat, entity, now))
         return before + inserted
 
+    record_current(spark, out, {f"flat_{entity}": flat_snapshot_path(landed, entity) for entity in tables})
     # The three tables are independent, so their loads run as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
         loaded = dict(zip(tables, pool.map(load, tables)))

@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from touchline.operators import flatten as fl
 from touchline.operators.silver import LoadedTable, insert_only, path_exists
@@ -99,52 +100,55 @@ REPLAY_COLUMNS = [
 
 
 def replay_fixtures(spark: SparkSession, payloads: DataFrame, table: LoadedTable, replay_path: str) -> DataFrame:
-    """Replay every landed fixtures run in ascending run order, insert-only, into ``replay_path``.
+    """Append every landed fixtures run that wasn't applied yet to ``table``, in ascending run order, insert-only.
+    Returns all rows appended by replays so far.
 
     Run ``r`` appends its rows whose id is null, or absent from the table and from every earlier run. That is
     computed for all runs in one declarative pass: the first run listing each new id is a ``min`` aggregate, so no
-    run waits for the previous one. Rows land in a ``run_id=`` partition written with dynamic overwrite, and the
-    applied runs are recorded; a restart skips recorded runs, and a run re-applied after a stop just replaces
-    its own partition.
+    run waits for the previous one. The batch is written under ``replay_path`` first, then appended to the table,
+    then its runs are recorded. A restart finishes a batch that stopped half-way before it starts the next one.
     """
-    progress_path = f"{replay_path}/_applied_runs"
-    rows_path = f"{replay_path}/rows"
-    applied = set()
-    if path_exists(spark, progress_path):
-        applied = {r["run_id"] for r in spark.read.parquet(progress_path).select("run_id").distinct().collect()}
+    batches, applied = f"{replay_path}/batches", f"{replay_path}/applied_runs"
+    columns = [f.name for f in silver_schema("fixtures").fields]
+    schema = T.StructType([*silver_schema("fixtures").fields, T.StructField("run_id", T.StringType()), T.StructField("batch", T.LongType())])
+    runs_schema = "run_id string, batch long"
+    table.ensure()
+
+    def finish(batch: DataFrame, runs: DataFrame) -> None:
+        # All rows of a batch carry its load time, which tells whether the table has them already.
+        stamps = batch.select("ingestion_timestamp").distinct()
+        if table.read().join(F.broadcast(stamps), "ingestion_timestamp", "left_semi").isEmpty():
+            table.append(batch.select(*columns))
+        runs.write.mode("append").parquet(applied)
+
+    done = spark.read.schema(runs_schema).parquet(applied) if path_exists(spark, applied) else spark.createDataFrame([], runs_schema)
+    if path_exists(spark, f"{batches}/runs"):
+        begun = spark.read.schema(runs_schema).parquet(f"{batches}/runs").join(done, ["run_id", "batch"], "left_anti")
+        if not begun.isEmpty():
+            rows = spark.read.schema(schema).parquet(f"{batches}/rows").join(begun.select("batch").distinct(), "batch", "left_semi")
+            finish(rows, begun)
+            done = spark.read.schema(runs_schema).parquet(applied)
+
     now = utc_now()
-    fixtures_payloads = payloads.where(F.col("entity") == "fixtures")
-    # Run ids come from the payload metadata: listing them needs no parsing, and a run without ok payloads is
-    # simply applied with nothing to add.
-    pending_runs = sorted(
-        r["run_id"] for r in fixtures_payloads.select("run_id").distinct().collect() if r["run_id"] not in applied
-    )
-    typed = fl.type_flat(fl.flatten(fixtures_payloads, "fixtures"), "fixtures", now, keep=("run_id",))
-    schema = typed.select(*[f.name for f in silver_schema("fixtures").fields], "run_id").schema
-    if pending_runs:
-        typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
+    number = int(now.timestamp() * 1_000_000)
+    waiting = payloads.where(F.col("entity") == "fixtures").join(done.select("run_id").distinct(), "run_id", "left_anti")
+    runs = waiting.select("run_id").distinct().withColumn("batch", F.lit(number))
+    if not runs.isEmpty():
+        typed = fl.type_flat(fl.flatten(waiting, "fixtures"), "fixtures", now, keep=("run_id",)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             new = insert_only(typed, table.read(), ["fixture_id"])
-            first_run = new.where(F.col("fixture_id").isNotNull()).groupBy("fixture_id").agg(
-                F.min("run_id").alias("run_id")
-            )
-            appended = new.where(F.col("fixture_id").isNull()).unionByName(
-                new.join(first_run, ["fixture_id", "run_id"], "left_semi")
-            )
-            pending = appended.where(~F.col("run_id").isin(*applied)) if applied else appended
-            cols = ["run_id"] + [f.name for f in silver_schema("fixtures").fields]
-            (
-                pending.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy("run_id").parquet(rows_path)
-            )
+            first_run = new.where(F.col("fixture_id").isNotNull()).groupBy("fixture_id").agg(F.min("run_id").alias("run_id"))
+            added = new.where(F.col("fixture_id").isNull()).unionByName(new.join(first_run, ["fixture_id", "run_id"], "left_semi"))
+            added.select(*columns, "run_id", F.lit(number).alias("batch")).write.mode("append").parquet(f"{batches}/rows")
         finally:
             typed.unpersist()
-        spark.createDataFrame([(r, now) for r in pending_runs], "run_id string, applied_at timestamp").write.mode(
-            "append"
-        ).parquet(progress_path)
-    if not path_exists(spark, rows_path):
+        runs.write.mode("append").parquet(f"{batches}/runs")
+        rows = spark.read.schema(schema).parquet(f"{batches}/rows").where(F.col("batch") == number)
+        finish(rows, spark.read.schema(runs_schema).parquet(f"{batches}/runs").where(F.col("batch") == number))
+    if not path_exists(spark, applied):
         return spark.createDataFrame([], schema).select(*REPLAY_COLUMNS)
-    return spark.read.schema(schema).parquet(rows_path).select(*REPLAY_COLUMNS)
+    known = spark.read.schema(runs_schema).parquet(applied).select("batch").distinct()
+    return spark.read.schema(schema).parquet(f"{batches}/rows").join(known, "batch", "left_semi").select(*REPLAY_COLUMNS)
 
 
 def silver_replay_fixtures(spark: SparkSession, tables_dir: str) -> DataFrame:

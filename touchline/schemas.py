@@ -188,7 +188,8 @@ def _leaf_tree(columns: list[Column]) -> T.StructType:
 def _envelope(item: T.DataType) -> T.StructType:
     return T.StructType(
         [
-            T.StructField("errors", T.StringType(), True),
+            # A variant keeps the member's kind: the text "[]" is not an empty list.
+            T.StructField("errors", T.VariantType(), True),
             T.StructField("results", T.StringType(), True),
             T.StructField(
                 "paging",
@@ -201,12 +202,10 @@ def _envelope(item: T.DataType) -> T.StructType:
                 True,
             ),
             T.StructField("response", T.ArrayType(item, True), True),
-            T.StructField(CORRUPT, T.StringType(), True),
         ]
     )
 
 
-CORRUPT = "_corrupt_record"
 
 _standings_row = _leaf_tree(STANDING_ROW_COLUMNS)
 _standings_league = _leaf_tree(STANDING_LEAGUE_COLUMNS)

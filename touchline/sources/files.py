@@ -33,10 +33,14 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def version_name() -> str:
+    """A folder name that no other run takes."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
-    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%SZ")
-    return f"{shared_root(spark)}/{APP_FOLDER}/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
+    return f"{shared_root(spark)}/{APP_FOLDER}/{job}/{version_name()}"
 
 
 def utc_now() -> datetime:
@@ -128,6 +132,31 @@ def write_counted(df: DataFrame, path: str, fmt: str = "parquet", mode: str = NE
     return int(obs.get["rows"])
 
 
+def record_current(spark: SparkSession, root: str, paths: dict[str, str]) -> None:
+    """Make ``{table: folder}`` the current versions under ``root``. One small file is added, so readers see all of
+    them or none, and older versions stay readable."""
+    now = utc_now()
+    rows = spark.createDataFrame([(name, path, now) for name, path in paths.items()], "name string, path string, since timestamp")
+    rows.coalesce(1).write.mode("append").parquet(f"{root}/_current")
+
+
+def read_current(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The current version of a table that was published under ``root``."""
+    path = spark.read.parquet(f"{root}/_current").where(F.col("name") == name).agg(F.max_by("path", "since")).first()[0]
+    if path is None:
+        raise ValueError(f"no table {name} has been published under {root}")
+    return spark.read.parquet(path)
+
+
+def publish(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> dict[str, int]:
+    """Replace tables under ``root``: each is written as a new version, and then all become current at once. Returns
+    the rows written per table."""
+    paths = {name: f"{root}/{name}/{version_name()}" for name in tables}
+    written = write_all_counted({name: (df, paths[name]) for name, df in tables.items()})
+    record_current(spark, root, paths)
+    return written
+
+
 def land_raw(payloads: DataFrame, root: str) -> None:
     """Write each payload body as one envelope under ``entity=/run_id=/league_id=/season=`` partitions.
 

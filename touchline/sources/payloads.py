@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.functions import is_blank_errors, lenient_long
-from touchline.schemas import CORRUPT, ENVELOPE_SCHEMAS, HEADER_SCHEMA
+from touchline.schemas import ENVELOPE_SCHEMAS, HEADER_SCHEMA
 
 ENVELOPE = "envelope"
-ENTITIES = ("fixtures", "teams", "standings")
 
 CORRUPT_STATUS = "corrupt"
 ERROR_STATUS = "error"
@@ -25,37 +24,46 @@ OK_STATUS = "ok"
 REJECTED = (CORRUPT_STATUS, ERROR_STATUS)
 
 
-def parse_envelope(payloads: DataFrame, schema: T.StructType = HEADER_SCHEMA) -> DataFrame:
-    """Add the parsed body as struct column ``envelope``; the body text itself is kept."""
-    parsed = F.from_json(F.col("body"), schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    return payloads.withColumn(ENVELOPE, parsed)
+def parsed_body(schema: T.StructType) -> Column:
+    """The body as one JSON object, or null if it is anything else.
 
+    The text is read as the content of a list, because Spark checks a list to its end: text behind the object, or a
+    second one, then counts as a fault. A member of an unexpected kind becomes null and leaves the rest as it is.
+    """
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    objects = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), T.ArrayType(schema), options)
+    # The one-element array binds the parsed list to a name, so that the body is parsed once.
+    return F.transform(F.array(objects), lambda found: F.when(F.size(found) == 1, found[0]))[0]
 
-def _is_corrupt(env: Column | None = None) -> Column:
-    env = F.col(ENVELOPE) if env is None else env
-    return env.isNull() | env[CORRUPT].isNotNull() | (F.trim(F.col("body")) == "")
+
+def parse_envelope(payloads: DataFrame, schema: T.StructType = HEADER_SCHEMA) -> DataFrame:
+    """Add the parsed body as struct column ``envelope``; the body text itself is kept."""
+    return payloads.withColumn(ENVELOPE, parsed_body(schema))
 
 
-def envelope_is_corrupt() -> Column:
+def envelope_is_corrupt(env: Column | None = None) -> Column:
     """True when the body parsed into ``envelope`` is not one JSON object."""
-    return _is_corrupt()
+    return (F.col(ENVELOPE) if env is None else env).isNull()
 
 
 def envelope_results(env: Column | None = None) -> Column:
     """The envelope's ``results`` as an integer; null when corrupt, absent or not a whole number."""
-    env = F.col(ENVELOPE) if env is None else env
-    return F.when(~_is_corrupt(env), lenient_long(env["results"]))
+    return lenient_long((F.col(ENVELOPE) if env is None else env)["results"])
+
+
+def envelope_errors(env: Column) -> Column:
+    """The ``errors`` member as compact JSON text; null when absent or null."""
+    return F.nullif(F.to_json(env["errors"]), F.lit("null"))
 
 
 def envelope_status(env: Column | None = None) -> Column:
     """``corrupt``, ``error``, ``empty`` or ``ok`` for a parsed envelope (see ``parse_envelope``)."""
     env = F.col(ENVELOPE) if env is None else env
-    results = lenient_long(env["results"])
     return (
-        F.when(_is_corrupt(env), F.lit(CORRUPT_STATUS))
-        .when(~is_blank_errors(env["errors"]), F.lit(ERROR_STATUS))
-        .when(F.coalesce(results > 0, F.lit(False)), F.lit(OK_STATUS))
-        .otherwise(F.lit(EMPTY_STATUS))
+        F.when(envelope_is_corrupt(env), F.lit(CORRUPT_STATUS))
+        .when(~is_blank_errors(envelope_errors(env)), F.lit(ERROR_STATUS))
+        .when(env["results"].isNull() | F.coalesce(env["results"].try_cast("double") == 0, F.lit(False)), F.lit(EMPTY_STATUS))
+        .otherwise(F.lit(OK_STATUS))
     )
 
 
@@ -79,12 +87,10 @@ def parse_all_entities(payloads: DataFrame) -> DataFrame:
     envs = []
     for entity in known:
         name = entity_envelope(entity)
-        parsed = F.from_json(
-            F.col("body"), ENVELOPE_SCHEMAS[entity], {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-        )
+        parsed = parsed_body(ENVELOPE_SCHEMAS[entity])
         out = out.withColumn(name, F.when(F.col("entity") == entity, parsed))
         envs.append((entity, F.col(name)))
-    header = F.from_json(F.col("body"), HEADER_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    header = parsed_body(HEADER_SCHEMA)
     out = out.withColumn("_header", F.when(~F.col("entity").isin(*known) | F.col("entity").isNull(), header))
     envs.append((None, F.col("_header")))
 
@@ -145,25 +151,22 @@ def run_manifest(payloads: DataFrame) -> DataFrame:
         lenient_long(env["paging"]["total"]).alias("paging_total"),
         env["parameters"]["league"].alias("param_league"),
         env["parameters"]["season"].alias("param_season"),
-        env["errors"].alias("errors"),
+        envelope_errors(env).alias("errors"),
     )
-    return parsed.select(F.inline(F.when(~_is_corrupt(), F.array(row))))
+    return parsed.select(F.inline(F.when(~envelope_is_corrupt(), F.array(row))))
 
 
 def latest_runs(payloads: DataFrame) -> DataFrame:
-    """The greatest ``run_id`` of each of the known entities: at most one row per entity, so at most three."""
-    known = payloads.where(F.col("entity").isin(*ENTITIES))
-    return known.groupBy("entity").agg(F.max("run_id").alias("run_id"))
+    """The greatest ``run_id`` of each entity."""
+    return payloads.groupBy("entity").agg(F.max("run_id").alias("run_id"))
 
 
 def latest_run_payloads(payloads: DataFrame) -> DataFrame:
     """Every payload of each entity's latest run, whatever its file time or status.
 
-    The run per entity is found with an aggregate over the known entities (at most three rows, a bound that holds
-    whatever the data) and broadcast back; no window puts a whole entity into one task.
+    The run per entity comes from an aggregate that is joined back, so no window puts a whole entity into one task.
     """
-    latest = latest_runs(payloads.select("entity", "run_id"))
-    return payloads.join(F.broadcast(latest), ["entity", "run_id"], "left_semi")
+    return payloads.join(latest_runs(payloads.select("entity", "run_id")), ["entity", "run_id"], "left_semi")
 
 
 def select_competition(payloads: DataFrame, league: int, season: int) -> DataFrame:

@@ -51,7 +51,8 @@ def overview_facts(fixtures: DataFrame) -> DataFrame:
             _fact("away", F.col("away_team_id")),
             _fact("team", F.col("home_team_id")),
             _fact("team", F.col("away_team_id")),
-            _fact("date", F.col("match_date"), F.col("match_date")),
+            # An instant's local text may stand for two instants; its microseconds don't.
+            _fact("date", F.unix_micros("match_date"), F.col("match_date")),
         )),
     ).where(F.col("v").isNotNull())
 
