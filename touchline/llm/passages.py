@@ -12,6 +12,7 @@ links between its groups only, never all its pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -83,10 +84,9 @@ def _pieces_of(text: str | None, known: WordHashes) -> list[dict]:
     if ends[-1] == len(words):  # the last span runs to the end
         spans = spans[:-1]
     minima = [np.minimum.reduceat(shingles * factor >> np.uint64(32), spans)[::2] for factor in _FACTORS]
-    places = _mixed(np.arange(1, len(words) + 1, dtype=np.uint64))
-    keys = []
-    for start, end in zip(starts, ends, strict=True):
-        keys.append(int(_mixed((hashes[start:end] * (places[: end - start] | np.uint64(1))).sum(dtype=np.uint64, keepdims=True)).view(np.int64)[0]))
+    # Paragraphs with the same shingles and the same length have the same key.
+    sums = np.add.reduceat(_mixed(shingles), spans)[::2]
+    keys = _mixed(sums + (ends - starts).astype(np.uint64)).view(np.int64).tolist()
     rows = zip(starts.tolist(), ends.tolist(), keys, np.stack(minima, axis=1).astype(np.uint32).view(np.int32).tolist(), strict=True)
     return [{"start": a, "end": b, "key": key, "minima": low} for a, b, key, low in rows]
 
@@ -96,22 +96,41 @@ def similar(left: frozenset, right: frozenset, similarity: int) -> bool:
     return 100 * common >= similarity * (len(left) + len(right) - common)
 
 
-def _links_in_bucket(members: pd.DataFrame, similarity: int) -> pd.DataFrame:
-    """Links that join a bucket's similar members into groups: each member that isn't joined yet to a group is
-    compared with all others outside its own."""
-    keys = members["key"].to_numpy()
-    sets = [frozenset(tuple(w[i : i + SHINGLE_WORDS]) for i in range(len(w) - SHINGLE_WORDS + 1)) for w in members["words"]]
-    group, found = list(range(len(keys))), []
-    inside: dict[int, list[int]] = {i: [i] for i in group}
+def _links_in_bucket(keys: list[int], sets: list[frozenset], similarity: int) -> Iterator[tuple[int, int]]:
+    """Links that join a bucket's similar members into groups: members are compared unless they share a group."""
+    group = list(range(len(keys)))
+    inside = {i: [i] for i in group}
     for i in range(len(keys)):
         for j in range(i + 1, len(keys)):
             if group[i] != group[j] and similar(sets[i], sets[j], similarity):
-                found.append((min(keys[i], keys[j]), max(keys[i], keys[j])))
+                yield keys[i], keys[j]
                 joined = inside.pop(group[j])
                 inside[group[i]] += joined
                 for k in joined:
                     group[k] = group[i]
-    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+
+def _links(blocks: DataFrame, similarity: int) -> DataFrame:
+    """Links within each bucket block. Most buckets hold two or three members, so a task goes through its sorted rows
+    block by block instead of starting a call for each."""
+    bucket = ["band", "minimum", "low", "high"]
+
+    def shingles(words: np.ndarray) -> frozenset:
+        return frozenset(tuple(words[i : i + SHINGLE_WORDS]) for i in range(len(words) - SHINGLE_WORDS + 1))
+
+    def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for batch in batches for row in zip(*(batch[c] for c in (*bucket, "key", "words")), strict=True))
+        found: list[tuple[int, int]] = []
+        for _, members in groupby(rows, key=lambda row: row[:4]):
+            keys, words = zip(*(row[4:] for row in members), strict=True)
+            if len(keys) > 1:
+                found += _links_in_bucket(keys, [shingles(w) for w in words], similarity)
+            if len(found) > 10_000:
+                yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+                found = []
+        yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return blocks.repartition(*bucket).sortWithinPartitions(*bucket).mapInPandas(links, "a long, b long")
 
 
 def _words_of(pieces: DataFrame, docs: DataFrame) -> DataFrame:
@@ -154,7 +173,7 @@ def repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text
     parts = F.ceil(F.col("n") * 2 / BLOCK).cast("int")
     blocks = members.withColumn("part", F.pmod(F.xxhash64("key"), parts).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
     blocks = blocks.select("key", "band", "minimum", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
-    links = blocks.join(words, "key").groupBy("band", "minimum", "low", "high").applyInPandas(lambda m: _links_in_bucket(m, similarity), "a long, b long")
+    links = _links(blocks.join(words, "key"), similarity)
     groups = components(links, folder)
 
     grouped = classes.select("key", F.col("at.id").alias("first"), "last", "at").join(groups.toDF("key", "component"), "key", "left")
