@@ -24,8 +24,9 @@ SLICE_ROWS = 5_000
 
 def _ranked(rows: DataFrame, group: list[str], slice_of: Column, order: list[Column], rank: str) -> DataFrame:
     """``rows`` with the 0-based position of each row within its group. ``slice_of`` must rise with ``order``."""
-    rows = rows.withColumn("__slice", slice_of)
     keys = [*group, "__slice"]
+    # Dealt out by slice: a join before may have left all rows of a group in one place.
+    rows = rows.withColumn("__slice", slice_of).repartition(*keys)
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("__n"))
     before = Window.partitionBy(*group).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select(*keys, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__start"))
