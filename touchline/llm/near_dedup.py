@@ -39,6 +39,8 @@ ERRORS = 4
 
 #: Members of a bucket that are compared with each other in one go. Larger buckets are cut into such blocks.
 BLOCK = 2_000
+#: Shingles that the members of such a block have together, about: long documents get smaller blocks.
+BLOCK_SHINGLES = 2_000_000
 
 _RANDOM = np.random.default_rng(20_240_601)
 _FACTORS = _RANDOM.integers(1, 2**63, LONG_MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -133,7 +135,7 @@ def _long_signatures(sets: DataFrame) -> DataFrame:
     def bits(shingles: pd.Series) -> pd.Series:
         return pd.Series([packed_bits(minima(s.view(np.uint64), LONG_MINIMA)) for s in shingles], dtype=object)
 
-    return sets.select("id", bits("shingles").alias("bits"))
+    return sets.select("id", "shingles", bits("shingles").alias("bits"))
 
 
 def _sets_of(ids: DataFrame, docs: DataFrame, key: str, text: str, size: int, folder: str, name: str) -> DataFrame:
@@ -150,45 +152,49 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     return both.where(100 * F.col("common") >= similarity * (F.col("sizes") - F.col("common"))).select("a", "b")
 
 
-def _across_groups(members: pd.DataFrame, least: float, best_only: bool) -> pd.DataFrame:
-    """Pairs of a bucket block whose members belong to different groups and whose bits look similar enough: all of
-    them, or the best for any two groups."""
+def _links_across(members: pd.DataFrame, least: float, similarity: int) -> pd.DataFrame:
+    """Links between the groups of a bucket block. Members whose bits look similar enough are confirmed on their full
+    sets, and a link joins its groups at once, so that a block gives fewer links than it has members."""
     bits = np.stack(members["bits"].to_list()).view(np.uint64)  # of negative numbers, numpy counts the wrong bits
-    group, ids, part = members["component"].to_numpy(), members["id"].to_numpy(), members["part"].to_numpy()
+    group, ids, part = members["component"].to_numpy().copy(), members["id"].to_numpy(), members["part"].to_numpy()
+    sizes = members["shingles"].map(len).to_numpy()
+    _, numbered = np.unique(np.concatenate(members["shingles"].to_list()), return_inverse=True)
+    sets = np.split(numbered, np.cumsum(sizes)[:-1])
+    present = np.zeros(numbered.max() + 1, bool)
     low, high, found = *np.split(bits, 2, axis=1), []
     apart = part.min() != part.max()  # two blocks: compare across them only, each block has its own turn
     for i in range(len(ids)):
         differing = np.bitwise_count((low[i] ^ low[i + 1 :]) | (high[i] ^ high[i + 1 :])).sum(axis=1)
-        guess = estimate(differing, LONG_MINIMA)
-        near = (guess >= least) & (group[i + 1 :] != group[i])
+        near = (estimate(differing, LONG_MINIMA) >= least) & (group[i + 1 :] != group[i])
         if apart:
             near &= part[i + 1 :] != part[i]
-        others = np.nonzero(near)[0]
-        found.append((np.full(len(others), i), i + 1 + others, guess[others]))
-    left, right, guess = (np.concatenate(x) for x in zip(*found, strict=True))
-    if best_only and len(left):
-        order = np.lexsort((-guess, np.maximum(group[left], group[right]), np.minimum(group[left], group[right])))
-        left, right = left[order], right[order]
-        pairs = np.stack([np.minimum(group[left], group[right]), np.maximum(group[left], group[right])])
-        first = np.append(True, (pairs[:, 1:] != pairs[:, :-1]).any(axis=0))
-        left, right = left[first], right[first]
-    return pd.DataFrame({"a": np.minimum(ids[left], ids[right]), "b": np.maximum(ids[left], ids[right])})
+        present[sets[i]] = True
+        for j in i + 1 + np.nonzero(near)[0]:
+            if group[i] != group[j]:
+                common = np.count_nonzero(present[sets[j]])
+                if 100 * common >= similarity * (sizes[i] + sizes[j] - common):
+                    found.append((min(ids[i], ids[j]), max(ids[i], ids[j])))
+                    group[group == group[j]] = group[i]
+        present[sets[i]] = False
+    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
 def _apart(members: DataFrame, groups: DataFrame) -> DataFrame:
     """Members, with their groups, of the buckets that hold more than one group."""
-    grouped = members.select("id", "band", "n").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    grouped = members.select("id", "band", "n", "weight").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
     return grouped.join(mixed, "band")
 
 
-def _pairs_apart(apart: DataFrame, bits: DataFrame, least: float, best_only: bool) -> DataFrame:
-    """Similar-looking pairs that share a bucket but not a group."""
-    parts = apart.join(bits, "id").withColumn("parts", F.ceil(F.col("n") / BLOCK).cast("int"))
-    parts = parts.withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+def _links_apart(apart: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Links that join what shares a bucket but not a group. ``sets`` has the members' full sets and long signatures."""
+    least = least_estimate(similarity, LONG_MINIMA)
+    parts = F.ceil(F.greatest(F.col("n") / BLOCK, F.col("weight") / BLOCK_SHINGLES)).cast("int")
+    dealt = apart.withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     block = [F.col("band"), F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second")]
-    blocks = parts.select("id", "component", "bits", "part", *block).groupBy("band", "first", "second")
-    return blocks.applyInPandas(lambda m: _across_groups(m, least, best_only), "a long, b long").distinct()
+    blocks = dealt.join(sets, "id").select("id", "component", "bits", "shingles", "part", *block).groupBy("band", "first", "second")
+    return blocks.applyInPandas(lambda m: _links_across(m, least, similarity), "a long, b long").distinct()
 
 
 def near_duplicates(
@@ -204,15 +210,16 @@ def near_duplicates(
     signed = stored(signatures(docs, key, text, shingle_words), folder, "signatures")
     some = signed.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
     # One row stands for all documents with the same set.
-    firsts = some.groupBy("set_key").agg(F.min(F.struct("id", "bits", "bands")).alias("first")).select("set_key", "first.*")
+    firsts = some.groupBy("set_key").agg(F.min(F.struct("id", "n_shingles", "bits", "bands")).alias("first")).select("set_key", "first.*")
     firsts = stored(firsts, folder, "distinct_sets")
     classes = firsts.select("set_key", F.col("id").alias("first"))
 
     # Buckets with more than one member, and one of these, drawn by hash so that the bands draw different ones.
-    dealt = firsts.select("id", F.explode("bands").alias("band"))
+    dealt = firsts.select("id", "n_shingles", F.explode("bands").alias("band"))
     drawn = F.struct(F.xxhash64("id", "band").alias("draw"), F.col("id").alias("id"))
-    buckets = dealt.groupBy("band").agg(F.count("*").alias("n"), F.min(drawn)["id"].alias("chosen")).where("n > 1")
-    members = stored(dealt.join(broadcast_if_small(stored(buckets, folder, "buckets")), "band"), folder, "members")
+    counted = F.count("*").alias("n"), F.sum("n_shingles").alias("weight")
+    buckets = dealt.groupBy("band").agg(*counted, F.min(drawn)["id"].alias("chosen")).where("n > 1")
+    members = stored(dealt.drop("n_shingles").join(broadcast_if_small(stored(buckets, folder, "buckets")), "band"), folder, "members")
 
     bits = firsts.select("id", "bits")
     pairs = members.where(F.col("id") != F.col("chosen")).select(F.col("id").alias("a"), F.col("chosen").alias("b")).distinct()
@@ -225,17 +232,10 @@ def near_duplicates(
     sets = _sets_of(pairs.select("a").union(pairs.select("b")), docs, key, text, shingle_words, folder, "first")
     links = stored(_confirmed(pairs, sets, similarity), folder, "first_links")
 
-    # What the buckets still hold apart gets longer signatures. First the most similar members of any two groups in
-    # the larger buckets are compared, which joins most of what belongs together, then all pairs that are left.
+    # What the buckets still hold apart gets longer signatures and is compared where it lies, with full sets at hand.
     apart = stored(_apart(members, components(links, f"{folder}/first_groups")), folder, "apart")
-    sets = _sets_of(apart.select("id"), docs, key, text, shingle_words, folder, "apart")
-    bits = stored(_long_signatures(sets), folder, "long_signatures")
-    least = least_estimate(similarity, LONG_MINIMA)
-    pairs = stored(_pairs_apart(apart.where("n > 8"), bits, least, True), folder, "best_pairs")
-    links = links.union(stored(_confirmed(pairs, sets, similarity), folder, "best_links"))
-    apart = _apart(members, components(links, f"{folder}/second_groups"))
-    pairs = stored(_pairs_apart(apart, bits, least, False), folder, "last_pairs")
-    links = links.union(stored(_confirmed(pairs, sets, similarity), folder, "last_links"))
+    sets = stored(_long_signatures(_sets_of(apart.select("id"), docs, key, text, shingle_words, folder, "apart")), folder, "long_signatures")
+    links = links.union(stored(_links_apart(apart, sets, similarity), folder, "last_links"))
 
     reached = components(links, f"{folder}/components")
     named = signed.select("id", "n_shingles", "set_key").join(classes, "set_key", "left").join(reached.toDF("first", "component"), "first", "left")
