@@ -13,13 +13,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators import checks, explore, feed, gold
+from touchline.operators import checks, explore, feed, gold, results
 from touchline.operators.profile import quality_summary
-from touchline.operators.flatten import type_flat
-from touchline.plans.ingest import flat_snapshot_path, ingest
+from touchline.operators.flatten import flatten_fixtures, type_flat
+from touchline.plans.ingest import FLAT_TABLE_NAMES, flat_snapshot_path, ingest, latest_flat
 from touchline.plans.silver import seeded_tables
-from touchline.schemas import flat_schema, silver_schema
-from touchline.sources.files import NEW_PATH, publish, read_csv, record_current, run_folder, utc_now, version_name, write_all_counted, write_csv
+from touchline.schemas import KEYS, flat_schema, silver_schema
+from touchline.sources.files import NEW_PATH, publish, read_csv, record_current, register_external_tables, run_folder, utc_now, version_name, write_all_counted, write_csv
 from touchline.sources.tables import read_fixtures, read_loaded, read_payloads, read_teams
 
 
@@ -163,3 +163,50 @@ def upsert_fixture_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{run_folder(spark, 'current_fixtures')}/fixtures_current"
     current.write.mode(NEW_PATH).parquet(path)
     return spark.read.parquet(path)
+
+
+def fixture_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dated versions of every match over all landed runs, written as a history table."""
+    items = type_flat(flatten_fixtures(read_payloads(spark, tables_dir)), "fixtures", keep=("run_id",))
+    path = f"{run_folder(spark, 'fixture_history')}/fixture_history"
+    results.fixture_history(items).write.mode(NEW_PATH).parquet(path)
+    return spark.read.parquet(path)
+
+
+def repair_tables(spark: SparkSession, tables: dict[str, DataFrame], out: str) -> DataFrame:
+    """Write each table with one row per key to ``out``/<name>, and the removed rows with their ``fate`` to
+    ``out``/quarantine/<name>. Returns the row counts per table."""
+    counts = []
+    for name, table in tables.items():
+        # Written once with every row's fate, so that ties between rows are decided once.
+        results.repair(table, KEYS[name]).write.mode(NEW_PATH).parquet(f"{out}/marked/{name}")
+        marked = spark.read.parquet(f"{out}/marked/{name}")
+        marked.where("fate = 'kept'").drop("fate").write.mode(NEW_PATH).parquet(f"{out}/{name}")
+        marked.where("fate <> 'kept'").write.mode(NEW_PATH).parquet(f"{out}/quarantine/{name}")
+        found = {r["fate"]: r["count"] for r in marked.groupBy("fate").count().collect()}
+        fates = [found.get(fate, 0) for fate in ("missing_key", "repeated_key", "kept")]
+        counts.append((name, sum(fates), *fates))
+    return spark.createDataFrame(counts, "table_name string, rows_before bigint, missing_key bigint, repeated_key bigint, rows_after bigint")
+
+
+def repair_loaded_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = {e: read_loaded(spark, tables_dir, e) for e in ("fixtures", "teams", "standings")}
+    return repair_tables(spark, tables, run_folder(spark, "repair"))
+
+
+def external_tables_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the latest flat snapshots, the overview and the quality summary as CSV, bind them to their SQL names,
+    and return what a query of each finds. Empty text counts as null there, as most CSV readers take it."""
+    out = run_folder(spark, "external")
+    t = {e: read_loaded(spark, tables_dir, e) for e in ("fixtures", "teams", "standings")}
+    files = {e: (df, f"{out}/flat/{FLAT_TABLE_NAMES[e]}.csv") for e, df in latest_flat(read_payloads(spark, tables_dir)).items()}
+    files["overview"] = (explore.eda_overview(t["fixtures"], t["teams"], t["standings"]), f"{out}/eda/overview")
+    files["quality_summary"] = (quality_summary(t), f"{out}/eda/quality_summary")
+    write_all_counted(files, "csv")
+    found = []
+    for name in register_external_tables(spark, f"{out}/flat", f"{out}/eda"):
+        table = spark.table(name)
+        empty = sum((F.count_if(F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("")) == "") for c in table.columns), F.lit(0))
+        rows, nulls = table.agg(F.count("*"), empty).first()
+        found.append((name, len(table.columns), rows, nulls))
+    return spark.createDataFrame(found, "table_name string, columns bigint, rows bigint, null_cells bigint")

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators import checks, explore, gold, profile
+from touchline.operators import checks, explore, gold, profile, results
 from touchline.operators.schedule import rest_days as add_rest_days
 from touchline.operators.schedule import team_matches as split_team_matches
 from touchline.sources.files import read_csv, run_folder, write_csv
@@ -77,6 +77,21 @@ def rest_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return add_rest_days(split_team_matches(read_fixtures(spark, tables_dir)))
 
 
+# What finished matches tell
+
+
+def standings_from_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return results.standings_from_results(read_fixtures(spark, tables_dir), read_standings(spark, tables_dir))
+
+
+def team_form_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return results.team_form_streaks(read_fixtures(spark, tables_dir))
+
+
+def venue_rest_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return results.venue_rest_conflicts(read_fixtures(spark, tables_dir))
+
+
 # Exploratory reports
 
 
