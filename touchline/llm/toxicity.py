@@ -109,6 +109,8 @@ def fit(labelled: DataFrame, *, text: str = "text", label: str = "toxic") -> Gra
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))
     pairs = F.transform(F.array(words), lambda w: F.zip_with(w, _two_before(w), lambda word, before: F.struct(word.alias("word"), before.alias("before"))))[0]
     words_at = rows.select("toxic", F.xxhash64("text").alias("doc"), F.inline(pairs)).where(F.length("word") >= min(PREFIXES))  # drops the padding too
+    # Clean documents need no places, only numbers of occurrences, which are added up before the shuffle.
+    words_at = words_at.withColumn("before", F.when(F.col("toxic") == 1, F.col("before")).otherwise(""))
     places = words_at.groupBy("toxic", "word", "before").agg(F.min("doc").alias("doc"), F.count("*").alias("times"))
     starts = F.array(F.concat("word", F.lit("$")), *(F.substring("word", 1, n) for n in PREFIXES))
     places = places.select("toxic", "doc", "times", "before", F.explode(F.array_distinct(starts)).alias("term"))
