@@ -13,6 +13,7 @@ from touchline.operators.profile import profile_tables
 from touchline.sources import payloads as pl
 from touchline.sources.files import (
     NEW_PATH,
+    catalog_documents,
     land_raw,
     read_csv,
     read_raw,
@@ -20,6 +21,7 @@ from touchline.sources.files import (
     utc_now,
     write_all_counted,
     write_csv,
+    write_documents,
 )
 from touchline.sources.tables import read_payloads
 
@@ -192,3 +194,11 @@ def ingest(spark: SparkSession, payloads: DataFrame, out: str, now: datetime | N
 def ingest_latest_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_folder(spark, "ingest")
     return ingest(spark, read_payloads(spark, tables_dir), out, utc_now())
+
+
+def landed_file_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land every payload as its own JSON file in a fresh folder, then list what the files hold. Shows which landed
+    documents are damaged or empty before anything is loaded from them."""
+    root = run_folder(spark, "landed_files")
+    write_documents(read_payloads(spark, tables_dir), root)
+    return catalog_documents(spark, root)

@@ -6,16 +6,21 @@ each run in a fresh sub-folder, so nothing depends on a machine-local temporary
 
 from __future__ import annotations
 
+import posixpath
+import re
 import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
+import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.functions import lenient_long
-from touchline.sources.payloads import ENVELOPE, envelope_is_corrupt, parse_envelope
+from touchline.sources.payloads import ENVELOPE, envelope_is_corrupt, parse_envelope, parsed_body
 
 APP_FOLDER = "touchline"
 
@@ -228,6 +233,66 @@ def scan_raw_files(spark: SparkSession, root: str, entity: str | None = None) ->
     )
 
 
+def write_documents(payloads: DataFrame, root: str) -> int:
+    """Write each body as one file of its own at ``file_path`` below ``root``, content unchanged, and return the
+    number of files. Tasks write through the file system that ``root`` names.
+
+    Of rows sharing a path the latest is written (``modified_at``, then ``payload_id``); a null body gives an empty
+    file, and rows without a path are left out. A path that leads out of ``root`` fails the job. A repeated task
+    writes the same files again, so read them only after this returns.
+    """
+    latest = F.max(F.struct("modified_at", "payload_id", "body"))["body"].alias("body")
+    documents = payloads.where(F.col("file_path").isNotNull()).groupBy("file_path").agg(latest)
+
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        target, top = fs.FileSystem.from_uri(root)
+        for batch in batches:
+            for name, body in zip(batch["file_path"], batch["body"], strict=True):
+                inside = posixpath.normpath(name)
+                if inside.startswith(("/", "..")):
+                    raise ValueError(f"{name} is not below the landing folder")
+                path = f"{top}/{inside}"
+                target.create_dir(posixpath.dirname(path), recursive=True)
+                with target.open_output_stream(path, compression=None) as file:
+                    file.write((body or "").encode())
+            yield pd.DataFrame({"files": [len(batch)]})
+
+    return documents.mapInPandas(write, "files long").agg(F.coalesce(F.sum("files"), F.lit(0))).first()[0]
+
+
+_DOCUMENT_PATH = r"(?:^|/)raw/([^/]+)/run_id=([^/]+)/[^/]+_league=([0-9]+)_season=([0-9]+)(?:_page=([0-9]+))?\.json$"
+_RESPONSE = T.StructType([T.StructField("response", T.ArrayType(T.StringType()))])
+
+
+def catalog_documents(spark: SparkSession, root: str) -> DataFrame:
+    """One row per ``.json`` file at any depth below ``root``: its relative path and what the path names, its size,
+    whether it holds exactly one JSON object, and how many elements the object's ``response`` list has.
+
+    Parts that a path doesn't name are null, and so is ``items`` without a valid object or list. Files of no bytes at
+    all are not listed, as Spark's readers pass over them.
+    """
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json").load(root)
+    top = re.sub(r"^[a-z][a-z0-9+.-]*:(//[^/]*)?", "", root).rstrip("/")
+    found = found.select(
+        F.regexp_replace("path", rf"^([a-z][a-z0-9+.-]*:(//[^/]*)?)?\Q{top}\E/+", "").alias("file_path"),
+        F.col("length").alias("size_bytes"),
+        F.col("content").cast("string").alias("body"),
+    )
+    found = found.select("file_path", "size_bytes", parsed_body(_RESPONSE).alias("document"))
+    entity, run_id, league_id, season, page = (F.nullif(F.regexp_extract("file_path", _DOCUMENT_PATH, i), F.lit("")) for i in range(1, 6))
+    return found.select(
+        "file_path",
+        entity.alias("entity"),
+        run_id.alias("run_id"),
+        league_id.cast("bigint").alias("league_id"),
+        season.cast("bigint").alias("season"),
+        page.cast("bigint").alias("page"),
+        "size_bytes",
+        F.col("document").isNotNull().alias("valid"),
+        F.when(F.col("document")["response"].isNotNull(), F.size(F.col("document")["response"])).cast("bigint").alias("items"),
+    )
+
+
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV folder written by ``write_csv`` with column types inferred from the data (one extra pass)."""
     return _restore_empty_text(spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "true").csv(path))
