@@ -9,6 +9,9 @@ functions.
 from __future__ import annotations
 
 import math
+import string
+from collections import Counter, defaultdict
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +31,18 @@ MARGIN = 12.0
 KINDS = ("assign", "access", "hex", "random")
 CODES = 128
 
+#: Keys are drawn evenly from one of these alphabets: hexadecimal, letters and digits, base64.
+KEY_ALPHABETS = ("0123456789abcdef", string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/")
+#: Words that names, paths and compounds are made of (English, French, German, Spanish).
+COMMON_WORDS = """
+the and that with this from have which their would about there other because people number first water system value
+count total order user index name file data list time type state result request response message config default
+service table column string object function class return import error update create delete que les des une est pour
+dans plus avec sont cette comme tout nous mais fait aussi leur entre temps pays question gouvernement und die der das
+nicht eine sich auch werden nach einer durch haben wurde zwischen gesellschaft entwicklung schon verwaltung los las
+del para como pero sus este cuando muy sobre tiene desde todo nacional desarrollo informacion tambien
+""".split()
+
 
 def _spans(text: Column, pattern: str, kind: int) -> Column:
     """Matches in order, each with its kind's number, its place in code points (end exclusive) and its text."""
@@ -81,11 +96,52 @@ def train(samples: DataFrame, *, value: str = "value", random: str = "random") -
     labelled = samples.select(F.col(value).alias("value"), F.col(random).cast("boolean").alias("random")).dropna()
     labelled = labelled.where(F.col("value").rlike("^[\\x00-\\x7F]+$"))
     counts = labelled.select("random", F.explode(_pairs(F.col("value"))).alias("pair")).groupBy("random", "pair").count().collect()
-    models = [_log_probabilities({r["pair"]: r["count"] for r in counts if r["random"] == label}) for label in (True, False)]
-    return [a - b for a, b in zip(*models, strict=True)]
+    return _ratios(*({r["pair"]: r["count"] for r in counts if r["random"] == label} for label in (True, False)))
+
+
+def _key_pairs() -> dict[int, float]:
+    """How often each pair of characters is expected in keys, with 10,000 pairs for each alphabet."""
+    seen: dict[int, float] = defaultdict(float)
+    for alphabet in KEY_ALPHABETS:
+        for a, b in product(map(ord, alphabet), repeat=2):
+            seen[a * CODES + b] += 10_000 / len(alphabet) ** 2
+    return seen
+
+
+def _name_pairs() -> Counter[int]:
+    """Pairs of characters in common words joined as names and paths are, in long numbers and in ruled lines."""
+    seen: Counter[int] = Counter()
+    for i, a in enumerate(COMMON_WORDS):
+        for step in (1, 7, 11):
+            b = COMMON_WORDS[(i * step + 1) % len(COMMON_WORDS)]
+            for name in (a + b, f"{a}_{b}", f"{a}-{b}", f"{a}/{b}", a + b.title(), a.title() + b, f"{a}_{b}".upper()):
+                seen.update(ord(x) * CODES + ord(y) for x, y in zip(name, name[1:], strict=False))
+    for a, b in product(map(ord, string.digits), repeat=2):
+        seen[a * CODES + b] += 20
+    for digit, mark in product(map(ord, string.digits), map(ord, "-_/")):
+        seen.update({digit * CODES + mark: 10, mark * CODES + digit: 10})
+    seen.update({ord(mark) * CODES + ord(mark): 100 for mark in "-_=/+"})
+    return seen
+
+
+def train_on_runs(runs: DataFrame, *, value: str = "value") -> list[float]:
+    """The same ratios from unlabelled runs of key characters.
+
+    What keys and names look like is known beforehand; the runs add the names of these documents. Runs that look more
+    like keys teach nothing, and equal runs count once, so neither many keys nor many copies of one pass as ordinary.
+    """
+    keys, names = _key_pairs(), _name_pairs()
+    known = _ratios(keys, names)
+    ordinary = runs.select(F.col(value).alias("value")).distinct().where(log_ratio(F.col("value"), known) <= 0)
+    names.update({r["pair"]: r["count"] for r in ordinary.select(F.explode(_pairs(F.col("value"))).alias("pair")).groupBy("pair").count().collect()})
+    return _ratios(keys, names)
+
+
+def _ratios(random: dict[int, float], ordinary: dict[int, float]) -> list[float]:
+    return [a - b for a, b in zip(_log_probabilities(random), _log_probabilities(ordinary), strict=True)]
 
 
-def _log_probabilities(seen: dict[int, int]) -> list[float]:
+def _log_probabilities(seen: dict[int, float]) -> list[float]:
     """Of each character after each other one, smoothed by the characters' own frequencies."""
     before, after = [0] * CODES, [0] * CODES
     for pair, n in seen.items():
@@ -104,16 +160,12 @@ def scan(docs: DataFrame, *, text: str = "text", samples: DataFrame | None = Non
     """``docs`` with ``into``: all spans found, by start and kind (0 assignment, 1 access key, 2 hexadecimal,
     3 random-looking), with their texts. A column of that name is replaced.
 
-    ``samples`` (``value``, ``random``) trains the models. By default the documents label themselves: what the known
-    formats matched is random, all other runs are ordinary. A null or empty text has no secrets.
+    ``samples`` (``value``, ``random``) trains the models. By default they know common key alphabets and words, and
+    learn the documents' own names from their runs. A null or empty text has no secrets.
     """
     folder = work_folder(docs.sparkSession, "secrets")
     found = stored(candidates(docs, text=text, into=into), folder, "candidates")
-    if samples is None:
-        base = F.transform(F.col(into)["base"], lambda s: F.struct(F.when(s["kind"] == 0, _value(s["value"])).otherwise(s["value"]).alias("value"), F.lit(True).alias("random")))
-        runs = F.transform(F.col(into)["runs"], lambda s: F.struct(s["value"].alias("value"), F.lit(False).alias("random")))
-        samples = found.select(F.inline(F.concat(base, runs)))
-    model = train(samples)
+    model = train_on_runs(found.select(F.inline(F.col(into)["runs"]))) if samples is None else train(samples)
     random = F.filter(F.col(into)["runs"], lambda s: log_ratio(s["value"], model) >= MARGIN)
     return found.withColumn(into, F.array_sort(F.concat(F.col(into)["base"], random)))
 
