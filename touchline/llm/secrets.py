@@ -22,7 +22,8 @@ ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 #: What the Markov models judge: runs of at least this many key characters.
-KEY_RUN = r"[A-Za-z0-9+/_=-]{16,}"
+MIN_RUN = 16
+KEY_RUN = rf"[A-Za-z0-9+/_=-]{{{MIN_RUN},}}"
 MIN_VALUE = 8
 
 #: Log-likelihood ratio, in nats, from which a run counts as random.
@@ -70,14 +71,30 @@ def _value(assignment: Column) -> Column:
     return F.regexp_extract(assignment, ASSIGN, 2)
 
 
+def _outside(run: Column, known: Column) -> Column:
+    """What is left of a run without the known spans, which are in order: pieces long enough to be judged."""
+    start = F.struct(run["start"].alias("at"), F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>").alias("out"))
+
+    def piece(at: Column, end: Column) -> Column:
+        value = F.substr(run["value"], at - run["start"] + 1, F.greatest(end - at, F.lit(0)))
+        return F.array(F.struct(at.alias("start"), run["kind"].alias("kind"), end.alias("end"), value.alias("value")))
+
+    def cut(done: Column, span: Column) -> Column:
+        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["out"], piece(done["at"], span["start"])).alias("out"))
+
+    touching = F.filter(known, lambda b: (b["start"] < run["end"]) & (run["start"] < b["end"]))
+    pieces = F.aggregate(touching, start, cut, lambda done: F.concat(done["out"], piece(done["at"], run["end"])))
+    return F.filter(pieces, lambda p: p["end"] - p["start"] >= MIN_RUN)
+
+
 def candidates(docs: DataFrame, *, text: str = "text", into: str = "found") -> DataFrame:
     """``docs`` with ``into``: a struct of ``base`` (spans of known formats) and ``runs`` (runs of key characters
-    that touch none of them). A null text is empty. A column of that name is replaced."""
+    outside of them). A null text is empty. A column of that name is replaced."""
     raw = F.coalesce(F.col(text), F.lit(""))
     assign = F.filter(_spans(raw, ASSIGN, 0), lambda s: F.length(_value(s["value"])) >= MIN_VALUE)
     base = F.concat(assign, _spans(raw, ACCESS, 1), _spans(raw, HEX, 2))
     both = docs.withColumn(into, F.struct(F.array_sort(base).alias("base"), _spans(raw, KEY_RUN, 3).alias("runs")))
-    apart = F.filter(F.col(into)["runs"], lambda r: ~F.exists(F.col(into)["base"], lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
+    apart = F.flatten(F.transform(F.col(into)["runs"], lambda r: _outside(r, F.col(into)["base"])))
     return both.withColumn(into, F.struct(F.col(into)["base"].alias("base"), apart.alias("runs")))
 
 
