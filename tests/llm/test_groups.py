@@ -80,6 +80,27 @@ def test_passages_inside_texts_are_found(spark):
     assert len(kept) == len(set(kept)) == len({r["passage"] for r in found})
 
 
+def test_whole_copied_runs_are_reported(spark):
+    draw = random.Random(11)
+    shared = [["again"] * 120, words(draw, 3) * 40, words(draw, 60), words(draw, 60)]
+    rows, places = [], {}
+    for i in range(24):
+        own = words(draw, 80)
+        at = (0, 40, 80)[i % 3]  # at the start, inside, at the end
+        rows.append((i, " ".join(own[:at] + shared[i % 4] + own[at:])))
+        places[i] = set(range(at, at + len(shared[i % 4])))
+    short = [" ".join(words(draw, n)) for n in range(8, 26)]
+    rows += [(100 + i, text) for i, text in enumerate(short * 2)]
+    places |= {100 + i: set(range(len(text.split()))) for i, text in enumerate(short * 2)}
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    covered = {i: set() for i in places}
+    for r in found:
+        covered[r["id"]] |= set(range(r["start"], r["end"]))
+    assert {i: sorted(places[i] - covered[i]) for i in places if places[i] - covered[i]} == {}
+    assert all(len(covered[i] - places[i]) <= 12 for i in places)
+    assert not any(r["removed"] for r in found if r["id"] < 4 or 100 <= r["id"] < 118)  # the first copies stay
+
+
 def test_shards_hold_the_mixture(spark):
     draw = random.Random(8)
     rows = [(i % 900, draw.choice(["x", "é", "", None]), draw.choice(["big", "big", "big", "a", None])) for i in range(1003)]

@@ -1,12 +1,16 @@
 """Passages that repeat across documents.
 
 Copied passages sit anywhere in a text, so documents are cut by content: a cut falls where a word pair has the
-lowest hash of its surroundings. A passage is cut in the same places wherever it stands. Such paragraphs get a few
+lowest hash of its surroundings, and where a stretch of repeated words begins and ends. A passage is cut in the same
+places wherever it stands. Such paragraphs get a few
 MinHash bands, and those that share a band are compared by the Jaccard similarity of their word shingles. Links form
 components, and of each component one paragraph stays while the others can go.
 
 Equal paragraphs are one candidate, so a passage with many copies costs as much as one with two. A bucket yields
 links between its groups only, never all its pairs.
+
+Copied text rarely begins and ends at a cut, so paragraphs found to repeat are then extended on both sides, as far as
+each run of 8 words also stands beside a repeated paragraph of another document.
 """
 
 from __future__ import annotations
@@ -27,8 +31,10 @@ from touchline.llm.near_dedup import WordHashes, _mixed
 SHINGLE_WORDS = 5
 SIMILARITY = 80
 
-#: A cut has the lowest hash of this many words on either side. Paragraphs have 13 words on average.
+#: A cut has the lowest hash of this many words on either side. Paragraphs have 13 words on average, and 7 at least
+#: between two such cuts.
 REACH = 6
+MIN_PIECE = REACH + 1
 MIN_WORDS = 8
 
 #: Bands of one minimum each: shingle sets of similarity 0.8 share one of them with a chance of 99 %.
@@ -49,7 +55,28 @@ def cuts(words: np.ndarray) -> np.ndarray:
     padded[REACH : REACH + n] = pairs
     lowest = sliding_window_view(padded, REACH).min(axis=1)
     low = (pairs < lowest[:n]) & (pairs <= lowest[REACH + 1 : REACH + 1 + n])
-    return np.unique(np.concatenate(([0], np.nonzero(low)[0], [n])))
+    # Words that repeat with a short period have no lowest pair: such a stretch is a paragraph of its own.
+    ends = []
+    for period in range(1, REACH + 1):
+        same = np.concatenate(([False], words[period:] == words[:-period], [False]))
+        edges = np.nonzero(same[1:] != same[:-1])[0]
+        for start, end in edges.reshape(-1, 2)[edges[1::2] - edges[::2] >= 2 * REACH].tolist():
+            low[start : end + period] = False
+            ends += [start, end + period]
+    return np.unique(np.concatenate(([0], np.nonzero(low)[0], np.array(ends, np.int64), [n])))
+
+
+def _word_hashes(text: str | None, known: WordHashes) -> np.ndarray:
+    words = text.encode().lower().split() if text else []
+    return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+
+
+def _runs(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each run of ``size`` words."""
+    mixed = np.zeros(len(hashes) - size + 1, np.uint64)
+    for i in range(size):
+        mixed = _mixed(mixed * np.uint64(0x9E3779B97F4A7C15) + hashes[i : len(mixed) + i])
+    return mixed
 
 
 def _pieces(docs: DataFrame) -> DataFrame:
@@ -65,23 +92,18 @@ def _pieces(docs: DataFrame) -> DataFrame:
 
 
 def _pieces_of(text: str | None, known: WordHashes) -> list[dict]:
-    words = text.encode().lower().split() if text else []
-    if len(words) < MIN_WORDS:
+    hashes = _word_hashes(text, known)
+    if len(hashes) < MIN_WORDS:
         return []
-    hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
     at = cuts(hashes)
-    if len(at) > 3:  # the text's own ends aren't cut by content: common first and last lines would stand alone
-        at = at[1:-1]
+    if np.diff(at).max() < MIN_PIECE:
+        at = at[[0, -1]]
     starts, ends = at[:-1], at[1:]
-    long = ends - starts >= MIN_WORDS
+    long = ends - starts >= MIN_PIECE
     starts, ends = starts[long], ends[long]
-    if not len(starts):
-        return []
-    shingles = np.zeros(len(words) - SHINGLE_WORDS + 1, np.uint64)
-    for i in range(SHINGLE_WORDS):
-        shingles = _mixed(shingles * np.uint64(0x9E3779B97F4A7C15) + hashes[i : len(words) - SHINGLE_WORDS + 1 + i])
+    shingles = _runs(hashes, SHINGLE_WORDS)
     spans = np.stack([starts, np.minimum(ends - SHINGLE_WORDS + 1, len(shingles) - 1)], axis=1).reshape(-1)
-    if ends[-1] == len(words):  # the last span runs to the end
+    if ends[-1] == len(hashes):  # the last span runs to the end
         spans = spans[:-1]
     minima = [np.minimum.reduceat(shingles * factor >> np.uint64(32), spans)[::2] for factor in _FACTORS]
     # Paragraphs with the same shingles and the same length have the same key.
@@ -148,8 +170,91 @@ def _words_of(pieces: DataFrame, docs: DataFrame) -> DataFrame:
     return docs.join(wanted, "id").select(F.inline(cut_out("text", "wanted"))).dropDuplicates(["key"])
 
 
+def _surroundings(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Runs of 8 words in and around the paragraphs found: ``id``, ``at`` (the first word), ``run`` (a hash) and
+    ``open`` (whether it reaches out of the paragraphs). They go as far as the next paragraph on either side and a
+    few words on: a copied passage that goes further contains that paragraph, which is then found itself."""
+
+    def around(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = WordHashes()
+        for batch in batches:
+            for key, text, spans in zip(batch["id"], batch["text"], batch["spans"], strict=True):
+                hashes = _word_hashes(text, known)
+                n = len(hashes)
+                if n < MIN_WORDS:
+                    continue
+                at = cuts(hashes)
+                inside, near = np.zeros(n + 1, np.int64), np.zeros(n + 1, bool)
+                for span in spans:
+                    start, end = min(span["start"], n), min(span["end"], n)
+                    inside[start:end] = 1
+                    first = at[max(np.searchsorted(at, start - MIN_PIECE, "right") - 1, 0)] - REACH
+                    last = at[min(np.searchsorted(at, end + MIN_PIECE), len(at) - 1)] + REACH
+                    near[max(first, 0) : last] = True
+                runs = _runs(hashes, MIN_WORDS).view(np.int64)
+                total = np.concatenate(([0], np.cumsum(inside[:n])))
+                places = np.nonzero(near[: len(runs)])[0]
+                yield pd.DataFrame({"id": key, "at": places, "run": runs[places], "open": (total[places + MIN_WORDS] - total[places]) < MIN_WORDS})
+
+    spans = found.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return docs.join(spans, "id").select("id", "text", "spans").mapInPandas(around, f"id {docs.schema['id'].dataType.simpleString()}, at int, run long, open boolean")
+
+
+def _extended(docs: DataFrame, found: DataFrame, folder: str) -> DataFrame:
+    """The paragraphs found, each with the words beside it that are copied too.
+
+    Such words go if an earlier document has them. If that differs from what happens to the paragraph, they are a row
+    of their own."""
+    runs = stored(_surroundings(docs, found), folder, "runs")
+    first = F.min(F.struct("id", "at")).alias("first")
+    copied = runs.groupBy("run").agg(first, F.max("id").alias("last"), F.max("open").alias("open")).where(F.col("open") & (F.col("first.id") < F.col("last")))
+    beside = runs.where("open").join(copied.select("run", "first"), "run")
+    beside = beside.groupBy("id").agg(F.collect_list(F.struct("at", "run", (F.struct("id", "at") != F.col("first")).alias("removed"))).alias("beside"))
+    rows = found.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("start", "end", "passage", "removed"))).alias("rows"))
+
+    @F.pandas_udf("array<struct<start:int, end:int, passage:long, removed:boolean>>")
+    def extend(rows: pd.Series, beside: pd.Series) -> pd.Series:
+        return pd.Series([_extend(r, b) if b is not None else list(r) for r, b in zip(rows, beside, strict=True)], dtype=object)
+
+    return rows.join(beside, "id", "left").select("id", F.inline(extend("rows", "beside")))
+
+
+def _extend(rows: list[dict], beside: list[dict]) -> list[dict]:
+    """One document's paragraphs, in order, extended by the copied runs beside them."""
+    rows = [dict(row) for row in rows]
+    n = max(rows[-1]["end"], max(b["at"] for b in beside) + MIN_WORDS)
+    # Of each word: 0 not copied, 1 copied and stays, 2 copied and goes, 3 in a paragraph.
+    state, run_at = np.zeros(n + 1, np.int8), {b["at"]: b["run"] for b in beside}
+    for b in sorted(beside, key=lambda b: b["removed"]):
+        state[b["at"] : b["at"] + MIN_WORDS] = 2 if b["removed"] else 1
+    for row in rows:
+        state[row["start"] : row["end"]] = 3
+    edges = [0, *(np.nonzero(np.diff(state))[0] + 1).tolist(), n + 1]
+    pieces = [(a, b, int(state[a])) for a, b in zip(edges, edges[1:], strict=False)]
+    # Copied words that no paragraph adjoins are left out.
+    joined = [False] * len(pieces)
+    for order in (range(len(pieces)), reversed(range(len(pieces)))):
+        linked = False
+        for i in order:
+            linked = pieces[i][2] == 3 or (linked and pieces[i][2] > 0)
+            joined[i] |= linked
+    before, after = {row["end"]: row for row in rows}, {row["start"]: row for row in rows}
+    own = []
+    for (start, end, kind), kept in zip(pieces, joined, strict=True):
+        if kept and kind < 3:
+            left, right = before.get(start), after.get(end)
+            if left and left["removed"] == (kind == 2):
+                left["end"] = end
+            elif right and right["removed"] == (kind == 2):
+                right["start"] = start
+            else:
+                run = next(run_at[at] for at in range(start, start - MIN_WORDS, -1) if at in run_at)
+                own.append({"start": start, "end": end, "passage": run, "removed": kind == 2})
+    return rows + own
+
+
 def repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text", similarity: int = SIMILARITY) -> DataFrame:
-    """One row for each paragraph that is alike in two or more documents: ``id``, ``start`` and ``end`` (words, end
+    """One row for each passage that is alike in two or more documents: ``id``, ``start`` and ``end`` (words, end
     exclusive), ``passage`` (equal for paragraphs that belong together) and ``removed`` (false for the one to keep,
     which is the first by id and place).
 
@@ -181,7 +286,8 @@ def repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text
     spread = grouped.groupBy("passage").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.min("at").alias("kept")).where("first < last")
     repeated = grouped.select("key", "passage").join(spread.select("passage", "kept"), "passage")
     removed = F.struct("id", "start", "end") != F.col("kept")
-    return pieces.join(repeated, "key").select("id", "start", "end", "passage", removed.alias("removed"))
+    found = stored(pieces.join(repeated, "key").select("id", "start", "end", "passage", removed.alias("removed")), folder, "found")
+    return _extended(docs, found, folder)
 
 
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
