@@ -23,6 +23,8 @@ from touchline.llm.common import KEPT_WORDS, in_slices, read_table
 THRESHOLD = 0.3
 #: Labelled documents that the grammar is fitted on, chosen by hash. All are used if there are fewer.
 TRAINING_DOCS = 20_000
+#: Bits that mark in which places a word of clean documents occurs.
+SLOTS = 64
 #: A term must occur in this many places of this many toxic documents, and these must be this share of all its places.
 MIN_TOXIC, MIN_DOCS, MIN_SHARE = 5, 4, 0.95
 PREFIXES = (4, 5, 6)
@@ -100,28 +102,37 @@ def _two_before(words: Column) -> Column:
     return F.zip_with(F.concat(nothing, nothing, words), F.concat(nothing, words), lambda a, b: F.concat_ws(" ", a, b))
 
 
+def _clean_places(slots: Column, times: Column) -> Column:
+    """About how many different places set these bits, or all occurrences once every bit is set."""
+    free = SLOTS - F.bit_count(slots)
+    return F.when(free > 0, F.least(times, F.round(-SLOTS * F.log(free / SLOTS)))).otherwise(times)
+
+
 def fit(labelled: DataFrame, *, text: str = "text", label: str = "toxic") -> Grammar:
     """A grammar learned from documents labelled 1 (toxic) or 0. Rows without a text or label are left out. With too
     few labelled documents there are no terms, and every score is near the share of toxic ones."""
     rows = labelled.select(F.col(text).alias("text"), (F.col(label) > 0).cast("int").alias("toxic")).dropna()
-    # Copies of a toxic document would tie all its words to toxicity. So a term's occurrences count once for each two
-    # words before it: copies share these, while an insult stands in many places. In clean documents all count.
+    # Copies of a toxic document would tie all its words to toxicity, and copies of a clean one that quotes an insult
+    # would clear it. So a term's occurrences count once for each two words before it: copies share these, while an
+    # insult stands in many places.
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))
     pairs = F.transform(F.array(words), lambda w: F.zip_with(w, _two_before(w), lambda word, before: F.struct(word.alias("word"), before.alias("before"))))[0]
     words_at = rows.select("toxic", F.xxhash64("text").alias("doc"), F.inline(pairs)).where(F.length("word") >= min(PREFIXES))  # drops the padding too
-    # Clean documents need no places, only numbers of occurrences, which are added up before the shuffle.
+    # Places in clean documents are only marked as bits, which are combined before the shuffle.
+    words_at = words_at.withColumn("slot", F.expr(f"shiftleft(1L, cast(pmod(xxhash64(before), {SLOTS}) as int))"))
     words_at = words_at.withColumn("before", F.when(F.col("toxic") == 1, F.col("before")).otherwise(""))
-    places = words_at.groupBy("toxic", "word", "before").agg(F.min("doc").alias("doc"), F.count("*").alias("times"))
+    places = words_at.groupBy("toxic", "word", "before").agg(F.min("doc").alias("doc"), F.count("*").alias("times"), F.bit_or("slot").alias("slots"))
     starts = F.array(F.concat("word", F.lit("$")), *(F.substring("word", 1, n) for n in PREFIXES))
-    places = places.select("toxic", "doc", "times", "before", F.explode(F.array_distinct(starts)).alias("term"))
-    places = places.groupBy("toxic", "term", "before").agg(F.min("doc").alias("doc"), F.sum("times").alias("times"))
+    places = places.select("toxic", "doc", "times", "slots", "before", F.explode(F.array_distinct(starts)).alias("term"))
+    places = places.groupBy("toxic", "term", "before").agg(F.min("doc").alias("doc"), F.sum("times").alias("times"), F.bit_or("slots").alias("slots"))
     docs = F.count_distinct(F.when(F.col("toxic") == 1, F.col("doc")))
-    n = F.sum(F.when(F.col("toxic") == 1, 1).otherwise(F.col("times")))
+    n = F.sum(F.when(F.col("toxic") == 1, 1).otherwise(_clean_places(F.col("slots"), F.col("times"))))
     counts = places.groupBy("term").agg(F.sum("toxic").alias("toxic"), n.alias("n"), docs.alias("docs")).where(F.col("docs") >= MIN_DOCS)
     # A term is tied to toxic documents of the fitted sample, so there are few, whatever the corpus's size.
     found = counts.where((F.col("toxic") >= MIN_TOXIC) & (F.col("toxic") >= MIN_SHARE * F.col("n"))).select("term")
     terms = frozenset(r["term"] for r in found.toLocalIterator())
-    seen = _patterns_of(rows, terms, "text").select("toxic", F.explode_outer(F.array_distinct("__patterns")).alias("pattern"))
+    seen = _patterns_of(rows, terms, "text").select("toxic", F.xxhash64("text").alias("doc"), F.explode_outer(F.array_distinct("__patterns")).alias("pattern"))
+    seen = seen.distinct()  # equal texts weigh as one
     shares: dict[str | None, list[int]] = {}
     for r in seen.groupBy("pattern").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).collect():
         for key in {r["pattern"], r["pattern"] and r["pattern"].split(" ")[0]}:
