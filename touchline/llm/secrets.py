@@ -212,7 +212,8 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = scan(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     found = found.select("doc_id", "secrets")
     base = F.filter("secrets", lambda s: s["kind"] < 3)
-    counts = [F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long") for kind in range(3)]
+    kinds = F.transform("secrets", lambda s: s["kind"])
+    counts = [F.size(F.filter(kinds, F.lit(kind).__eq__)).cast("long") for kind in range(3)]
     return found.select(
         "doc_id", *(count.alias(f"n_{kind}") for count, kind in zip(counts, KINDS, strict=False)),
         F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("secrets")).alias("spans"),
