@@ -161,7 +161,7 @@ def test_stream_overview_and_schedule_match_batch(spark, tmp_path):
 
     sched = str(tmp_path / "sched")
     fixture_streams.run_schedule_stream(spark, fixtures_stream(spark, str(tmp_path / "in"), max_files_per_trigger=1), sched)
-    got = spark.read.parquet(f"{sched}/schedule").withColumn("season", F.col("season").cast("bigint"))
+    got = fixture_streams.current_schedule(spark, sched)
     want = gold.gold_team_schedule(read_fixtures(spark, ODD)).drop("generated_at")
     assert as_bag(spark_rows(got.select(*want.columns))) == as_bag(spark_rows(want))
 

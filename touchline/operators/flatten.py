@@ -23,7 +23,7 @@ from touchline.schemas import (
     STANDING_ROW_COLUMNS,
     Column as Spec,
 )
-from touchline.sources.payloads import ENVELOPE, OK_STATUS, entity_payloads
+from touchline.sources.payloads import ENVELOPE, entity_payloads, lists_items
 
 
 def _leaf(base: Column, spec: Spec) -> Column:
@@ -51,8 +51,7 @@ def _ok_items(parsed: DataFrame, *path: str) -> Column:
     items = F.col(ENVELOPE)
     for part in path:
         items = items[part]
-    listed = F.col(ENVELOPE)["results"].try_cast("double") > 0
-    return F.when((F.col("status") == OK_STATUS) & listed, items)
+    return F.when(lists_items(), items)
 
 
 def flatten_items(parsed: DataFrame, entity: str) -> DataFrame:

@@ -68,7 +68,7 @@ def run_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     manifest = pl.run_manifest(read_payloads(spark, tables_dir))
     folder = run_folder(spark, "manifest")
     manifest.write.mode("append").partitionBy("run_id").parquet(folder)
-    return spark.read.parquet(folder).select(*manifest.columns)
+    return spark.read.schema(manifest.schema).parquet(folder).select(*manifest.columns)
 
 
 def latest_run_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:

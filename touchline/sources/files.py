@@ -185,13 +185,9 @@ def land_raw(payloads: DataFrame, root: str) -> None:
 def read_raw(spark: SparkSession, root: str) -> DataFrame:
     """Landed envelopes read back: partition columns, the page number of each body, and the body unchanged."""
     raw = spark.read.option("basePath", root).text(root)
-    raw = raw.select(
-        "value",
-        F.col("entity").cast("string"),
-        F.col("run_id").cast("string"),
-        F.col("league_id").cast("bigint"),
-        F.col("season").cast("bigint"),
-    )
+    parts = {"entity": "string", "run_id": "string", "league_id": "bigint", "season": "bigint"}
+    # A folder where nothing has landed has no partition columns.
+    raw = raw.select("value", *[(F.col(c) if c in raw.columns else F.lit(None)).cast(kind).alias(c) for c, kind in parts.items()])
     raw = raw.withColumn("body", F.get_json_object("value", "$.body"))
     parsed = parse_envelope(raw)
     page = F.when(~envelope_is_corrupt(), lenient_long(F.col(ENVELOPE)["paging"]["current"]))
@@ -257,6 +253,8 @@ def write_documents(payloads: DataFrame, root: str) -> int:
                     file.write((body or "").encode())
             yield pd.DataFrame({"files": [len(batch)]})
 
+    target, top = fs.FileSystem.from_uri(root)
+    target.create_dir(top, recursive=True)
     return documents.mapInPandas(write, "files long").agg(F.coalesce(F.sum("files"), F.lit(0))).first()[0]
 
 

@@ -24,21 +24,46 @@ OK_STATUS = "ok"
 REJECTED = (CORRUPT_STATUS, ERROR_STATUS)
 
 
-def parsed_body(schema: T.StructType) -> Column:
+def parsed_body(schema: T.StructType, body: Column | None = None) -> Column:
     """The body as one JSON object, or null if it is anything else.
 
     The text is read as the content of a list, because Spark checks a list to its end: text behind the object, or a
     second one, then counts as a fault. A member of an unexpected kind becomes null and leaves the rest as it is.
     """
     options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
-    objects = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), T.ArrayType(schema), options)
+    objects = F.from_json(F.concat(F.lit("["), F.col("body") if body is None else body, F.lit("]")), T.ArrayType(schema), options)
     # The one-element array binds the parsed list to a name, so that the body is parsed once.
     return F.transform(F.array(objects), lambda found: F.when(F.size(found) == 1, found[0]))[0]
 
 
+# A JSON text (with its quotes), or a number; and the mark that numbers wear while they pass as texts.
+_TEXT_OR_NUMBER = r'("(?:[^"\\]|\\.)*+")|(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
+_NUMBER_MARK = "\ue000"
+_ERRORS_SCHEMA = T.StructType([T.StructField("errors", T.StringType())])
+
+
+def _errors_text(errors: Column) -> Column:
+    """The ``errors`` member as compact JSON text, with its members and numbers as the feed wrote them.
+
+    A variant tells texts from lists and objects, but it sorts members, shortens numbers, and is null where a name
+    repeats. So whatever isn't plainly blank or a text is taken from the body again, with its numbers as texts.
+    """
+    known = F.to_json(errors)
+    marked = F.regexp_replace("body", _TEXT_OR_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    marked = F.replace(marked, F.lit(f'"{_NUMBER_MARK}"'), F.lit(""))
+    written = F.regexp_replace(parsed_body(_ERRORS_SCHEMA, marked)["errors"], f'"?{_NUMBER_MARK}(-?[0-9][-+.0-9eE]*)"?', "$1")
+    return F.when(known.startswith('"') | known.isin("null", "[]", "{}"), known).otherwise(written)
+
+
+def parsed_payload(schema: T.StructType) -> Column:
+    """The body as ``parsed_body`` gives it, with ``errors`` as compact JSON text."""
+    whole = F.transform(F.array(parsed_body(schema)), lambda env: F.when(env.isNotNull(), env.withField("errors", _errors_text(env["errors"]))))
+    return whole[0]
+
+
 def parse_envelope(payloads: DataFrame, schema: T.StructType = HEADER_SCHEMA) -> DataFrame:
     """Add the parsed body as struct column ``envelope``; the body text itself is kept."""
-    return payloads.withColumn(ENVELOPE, parsed_body(schema))
+    return payloads.withColumn(ENVELOPE, parsed_payload(schema))
 
 
 def envelope_is_corrupt(env: Column | None = None) -> Column:
@@ -53,7 +78,7 @@ def envelope_results(env: Column | None = None) -> Column:
 
 def envelope_errors(env: Column) -> Column:
     """The ``errors`` member as compact JSON text; null when absent or null."""
-    return F.nullif(F.to_json(env["errors"]), F.lit("null"))
+    return F.nullif(env["errors"], F.lit("null"))
 
 
 def envelope_status(env: Column | None = None) -> Column:
@@ -74,6 +99,11 @@ def with_status(payloads: DataFrame, schema: T.StructType = HEADER_SCHEMA) -> Da
     )
 
 
+def lists_items() -> Column:
+    """True for payloads that can be loaded (see ``with_status``): ok, and announcing at least one item."""
+    return (F.col("status") == OK_STATUS) & (F.col(ENVELOPE)["results"].try_cast("double") > 0)
+
+
 def entity_envelope(entity: str) -> str:
     return f"{ENVELOPE}_{entity}"
 
@@ -87,10 +117,10 @@ def parse_all_entities(payloads: DataFrame) -> DataFrame:
     envs = []
     for entity in known:
         name = entity_envelope(entity)
-        parsed = parsed_body(ENVELOPE_SCHEMAS[entity])
+        parsed = parsed_payload(ENVELOPE_SCHEMAS[entity])
         out = out.withColumn(name, F.when(F.col("entity") == entity, parsed))
         envs.append((entity, F.col(name)))
-    header = parsed_body(HEADER_SCHEMA)
+    header = parsed_payload(HEADER_SCHEMA)
     out = out.withColumn("_header", F.when(~F.col("entity").isin(*known) | F.col("entity").isNull(), header))
     envs.append((None, F.col("_header")))
 

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+from touchline.operators.silver import path_exists
 from touchline.schemas import silver_schema
 from touchline.sources.tables import PAYLOAD_COLUMNS, table_path
 
@@ -38,18 +41,29 @@ def fixtures_stream(
     return _reader(spark, silver_schema("fixtures"), glob, max_files_per_trigger).parquet(folder)
 
 
-def table_stream_args(tables_dir: str, name: str) -> tuple[str, str]:
-    """(folder, file filter) that stream one table of a tables folder holding ``<name>.parquet``."""
+def table_stream_args(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
+    """(folder, file filter) that stream one table of a tables folder: ``<name>.parquet`` is a folder of files or a
+    single file. A missing table is an error."""
     path = table_path(tables_dir, name)
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(hadoop_path).isDirectory():
+        return path, None
     folder, _, file_name = path.rpartition("/")
     return folder, file_name
 
 
+def read_written(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """What a stream wrote to ``path``. A stream that had nothing to write leaves no folder, or one without files."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    columns = spark.createDataFrame([], schema).columns
+    return spark.read.schema(schema).parquet(path).select(*columns)
+
+
 def write_batch_partition(df: DataFrame, path: str, batch_id: int, extra_partitions: tuple[str, ...] = ()) -> None:
     """Write one micro-batch's rows under its own ``batch_id=`` partition with dynamic overwrite, so a batch
     replayed after a failure replaces its earlier attempt instead of adding to it."""
-    from pyspark.sql import functions as F
-
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")

@@ -17,8 +17,9 @@ from touchline.schemas import ENVELOPE_SCHEMAS, silver_schema
 from touchline.sources import payloads as pl
 from touchline.sources.files import run_folder, utc_now
 from touchline.sources.tables import table_path
-from touchline.streaming.common import payload_stream, run_to_completion, table_stream_args, write_batch_partition
+from touchline.streaming.common import payload_stream, read_written, run_to_completion, table_stream_args, write_batch_partition
 
+STATUS_SCHEMA = "payload_id bigint, run_id string, entity string, league_id bigint, status string, results bigint"
 STATUS_COLUMNS = ["payload_id", "run_id", "entity", "league_id", "status", "results"]
 
 
@@ -38,8 +39,8 @@ def classify_stream(stream: DataFrame, out: str) -> None:
 
 def stream_payload_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_folder(spark, "stream_payload_status")
-    classify_stream(payload_stream(spark, *table_stream_args(tables_dir, "payloads")), out)
-    return spark.read.parquet(f"{out}/status").select(*STATUS_COLUMNS)
+    classify_stream(payload_stream(spark, *table_stream_args(spark, tables_dir, "payloads")), out)
+    return read_written(spark, f"{out}/status", STATUS_SCHEMA)
 
 
 def load_fixture_stream(spark: SparkSession, stream: DataFrame, seed_paths: list[str], out: str) -> None:
@@ -78,10 +79,7 @@ def load_fixture_stream(spark: SparkSession, stream: DataFrame, seed_paths: list
 def stream_silver_fixture_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_folder(spark, "stream_fixture_load")
     load_fixture_stream(
-        spark, payload_stream(spark, *table_stream_args(tables_dir, "payloads")), [table_path(tables_dir, "fixtures")], out
+        spark, payload_stream(spark, *table_stream_args(spark, tables_dir, "payloads")), [table_path(tables_dir, "fixtures")], out
     )
-    table = f"{out}/table"
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], "fixture_id bigint")
-    appended = spark.read.schema(silver_schema("fixtures").add("batch_id", T.LongType())).parquet(table)
+    appended = read_written(spark, f"{out}/table", silver_schema("fixtures"))
     return appended.where(F.col("fixture_id").isNotNull()).select("fixture_id").distinct()
