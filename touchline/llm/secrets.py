@@ -26,15 +26,20 @@ MIN_RUN = 16
 KEY_RUN = rf"[A-Za-z0-9+/_=-]{{{MIN_RUN},}}"
 MIN_VALUE = 8
 
-#: Log-likelihood ratio, in nats, from which a run counts as random.
-MARGIN = 12.0
+#: Log-likelihood ratio, in nats, from which a run counts as random: in all, and for each of its characters. The first
+#: asks for enough evidence, the second keeps long names out, in which a few odd pairs add up.
+MARGIN, MARGIN_EACH = 12.0, 1.0
+
+#: Random-looking by design, but a name and not a key.
+UUID = "(?i)[0-9a-f]{8}-(?:[0-9a-f]{4}-){3}[0-9a-f]{12}"
 
 KINDS = ("assign", "access", "hex", "random")
 CODES = 128
 
 #: Keys are drawn evenly from one of these alphabets: hexadecimal, letters and digits, base64.
 KEY_ALPHABETS = ("0123456789abcdef", string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/")
-#: Words that names, paths and compounds are made of (English, French, German, Spanish).
+#: Words that names, paths and compounds are made of (English, French, German, Spanish, Polish,
+#: Hungarian, Finnish, Czech, Turkish, Dutch, and computing).
 COMMON_WORDS = """
 the and that with this from have which their would about there other because people number first water system value
 count total order user index name file data list time type state result request response message config default
@@ -42,6 +47,10 @@ service table column string object function class return import error update cre
 dans plus avec sont cette comme tout nous mais fait aussi leur entre temps pays question gouvernement und die der das
 nicht eine sich auch werden nach einer durch haben wurde zwischen gesellschaft entwicklung schon verwaltung los las
 del para como pero sus este cuando muy sobre tiene desde todo nacional desarrollo informacion tambien
+przez wszystko ktory szczegolnie rzeczywiscie krzywy kwiat zwyczajny skutecznosc jezyk hogyan gyermek szervezet egyseg
+nyelv magyar varos yhteiskunta kaupunki hyvin tyottomyys zpravy prilis ktery buyuk cumhuriyet ogretmen verschillende
+overheid schrijven http xml json html sql api gpu cpu usr home local lib src test docs notebook jupyter proxy upload
+kafka hadoop redis nginx linux windows android phone github docker python java numpy flow session max pro
 """.split()
 
 
@@ -173,6 +182,17 @@ def log_ratio(value: Column, model: list[float]) -> Column:
     return F.aggregate(_pairs(value), F.lit(0.0), lambda total, pair: total + F.get(table, pair))
 
 
+def looks_random(value: Column, model: list[float]) -> Column:
+    """Whether the models take a run for random, leaving aside the UUIDs in it."""
+    rest = F.regexp_replace(value, UUID, "")
+
+    def judged(score: Column) -> Column:
+        return (score >= MARGIN) & (score >= MARGIN_EACH * F.length(rest))
+
+    # The one-element array binds the score to a name, so that it is computed once.
+    return F.transform(F.array(log_ratio(rest, model)), judged)[0]
+
+
 def scan(docs: DataFrame, *, text: str = "text", samples: DataFrame | None = None, into: str = "secrets") -> DataFrame:
     """``docs`` with ``into``: all spans found, by start and kind (0 assignment, 1 access key, 2 hexadecimal,
     3 random-looking), with their texts. A column of that name is replaced.
@@ -183,7 +203,7 @@ def scan(docs: DataFrame, *, text: str = "text", samples: DataFrame | None = Non
     folder = work_folder(docs.sparkSession, "secrets")
     found = stored(candidates(docs, text=text, into=into), folder, "candidates")
     model = train_on_runs(found.select(F.inline(F.col(into)["runs"]))) if samples is None else train(samples)
-    random = F.filter(F.col(into)["runs"], lambda s: log_ratio(s["value"], model) >= MARGIN)
+    random = F.filter(F.col(into)["runs"], lambda s: looks_random(s["value"], model))
     return found.withColumn(into, F.array_sort(F.concat(F.col(into)["base"], random)))
 
 
