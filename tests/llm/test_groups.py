@@ -62,6 +62,15 @@ def test_near_duplicates_match_brute_force(spark):
     assert [r["component"] for r in found if r["id"] is None] == [None]
 
 
+def test_one_row_of_each_group_stays(spark):
+    texts = {name: " ".join(words(random.Random(name), 40)) for name in "abc"}
+    near = texts["c"].rsplit(" ", 1)[0]
+    rows = [(1, "a"), (5, "a"), (5, "b"), (7, "c"), (7, "c"), (None, "a"), (8, "near"), (9, None), (9, None), (None, "")]
+    docs = spark.createDataFrame([(i, {**texts, "near": near, "": ""}.get(t), t) for i, t in rows], "doc_id long, text string, source string").coalesce(1)
+    kept = [(r["doc_id"], r["source"]) for r in near_dedup.keep_one_each(docs).collect()]
+    assert sorted(kept, key=repr) == sorted([(1, "a"), (5, "b"), (7, "c"), (9, None), (9, None), (None, "")], key=repr)
+
+
 def test_passages_inside_texts_are_found(spark):
     draw = random.Random(7)
     shared = [words(draw, 90) for _ in range(5)]

@@ -40,7 +40,7 @@ ERRORS = 4
 #: Members of a bucket that are compared with each other in one go. Larger buckets are cut into such blocks.
 BLOCK = 2_000
 #: Shingles that the members of such a block have together, about: long documents get smaller blocks.
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 1_000_000
 
 _RANDOM = np.random.default_rng(20_240_601)
 _FACTORS = _RANDOM.integers(1, 2**63, LONG_MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -152,15 +152,20 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     return both.where(100 * F.col("common") >= similarity * (F.col("sizes") - F.col("common"))).select("a", "b")
 
 
+def _in_common(a: np.ndarray, b: np.ndarray) -> int:
+    """How many shingles two sets share. Both are sorted, and the smaller one is looked up in the other."""
+    small, large = (a, b) if len(a) < len(b) else (b, a)
+    at = np.minimum(np.searchsorted(large, small), len(large) - 1)
+    return np.count_nonzero(large[at] == small)
+
+
 def _links_across(members: pd.DataFrame, least: float, similarity: int) -> pd.DataFrame:
     """Links between the groups of a bucket block. Members whose bits look similar enough are confirmed on their full
-    sets, and a link joins its groups at once, so that a block gives fewer links than it has members."""
+    sets, and a link joins its groups at once, so that a block gives fewer links than it has members. The sets stay as
+    they came, without copies."""
     bits = np.stack(members["bits"].to_list()).view(np.uint64)  # of negative numbers, numpy counts the wrong bits
     group, ids, part = members["component"].to_numpy().copy(), members["id"].to_numpy(), members["part"].to_numpy()
-    sizes = members["shingles"].map(len).to_numpy()
-    _, numbered = np.unique(np.concatenate(members["shingles"].to_list()), return_inverse=True)
-    sets = np.split(numbered, np.cumsum(sizes)[:-1])
-    present = np.zeros(numbered.max() + 1, bool)
+    sets = [s.view(np.uint64) for s in members["shingles"]]  # sorted as such
     low, high, found = *np.split(bits, 2, axis=1), []
     apart = part.min() != part.max()  # two blocks: compare across them only, each block has its own turn
     for i in range(len(ids)):
@@ -168,14 +173,12 @@ def _links_across(members: pd.DataFrame, least: float, similarity: int) -> pd.Da
         near = (estimate(differing, LONG_MINIMA) >= least) & (group[i + 1 :] != group[i])
         if apart:
             near &= part[i + 1 :] != part[i]
-        present[sets[i]] = True
         for j in i + 1 + np.nonzero(near)[0]:
             if group[i] != group[j]:
-                common = np.count_nonzero(present[sets[j]])
-                if 100 * common >= similarity * (sizes[i] + sizes[j] - common):
+                common = _in_common(sets[i], sets[j])
+                if 100 * common >= similarity * (len(sets[i]) + len(sets[j]) - common):
                     found.append((min(ids[i], ids[j]), max(ids[i], ids[j])))
                     group[group == group[j]] = group[i]
-        present[sets[i]] = False
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
@@ -243,10 +246,15 @@ def near_duplicates(
 
 
 def keep_one_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, the one with the smallest id. Rows without an
-    id stay. Columns stay the same."""
-    gone = near_duplicates(docs).where(F.col("component") < F.col("id")).select(F.col("id").alias("doc_id"))
-    return docs.join(gone, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    """``docs`` with one row of each group of near duplicates, the first one of the table. Columns stay the same.
+
+    Every row is a document of its own: ids play no part, so repeated or missing ones do no harm. Rows without words
+    stay.
+    """
+    number = "__near_dedup_row"
+    rows = stored(docs.withColumn(number, F.monotonically_increasing_id()), work_folder(docs.sparkSession, "near_dedup_rows"), "rows")
+    gone = near_duplicates(rows, key=number).where(F.col("component") < F.col("id")).select(F.col("id").alias(number))
+    return rows.join(gone, number, "left_anti").drop(number)
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
