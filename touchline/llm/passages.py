@@ -9,8 +9,8 @@ components, and of each component one paragraph stays while the others can go.
 Equal paragraphs are one candidate, so a passage with many copies costs as much as one with two. A bucket yields
 links between its groups only, never all its pairs.
 
-Copied text rarely begins and ends at a cut, so paragraphs found to repeat are then extended on both sides, as far as
-each run of 8 words also stands beside a repeated paragraph of another document.
+Copied text rarely begins and ends at a cut. So where a run of repeated paragraphs ends, the words beside it are compared
+with those beside the kept copy, one by one, and the paragraph reaches as far as they agree.
 """
 
 from __future__ import annotations
@@ -21,10 +21,10 @@ from itertools import groupby
 import numpy as np
 import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.common import in_slices, read_table, stored, work_folder
+from touchline.llm.common import broadcast_if_small, in_slices, read_table, stored, work_folder
 from touchline.llm.components import components
 from touchline.llm.near_dedup import WordHashes, _mixed
 
@@ -137,16 +137,13 @@ def _links(blocks: DataFrame, similarity: int) -> DataFrame:
     block by block instead of starting a call for each."""
     bucket = ["band", "minimum", "low", "high"]
 
-    def shingles(words: np.ndarray) -> frozenset:
-        return frozenset(tuple(words[i : i + SHINGLE_WORDS]) for i in range(len(words) - SHINGLE_WORDS + 1))
-
     def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = (row for batch in batches for row in zip(*(batch[c] for c in (*bucket, "key", "words")), strict=True))
+        rows = (row for batch in batches for row in zip(*(batch[c] for c in (*bucket, "key", "shingles")), strict=True))
         found: list[tuple[int, int]] = []
         for _, members in groupby(rows, key=lambda row: row[:4]):
-            keys, words = zip(*(row[4:] for row in members), strict=True)
+            keys, shingles = zip(*(row[4:] for row in members), strict=True)
             if len(keys) > 1:
-                found += _links_in_bucket(keys, [shingles(w) for w in words], similarity)
+                found += _links_in_bucket(keys, [frozenset(s.tolist()) for s in shingles], similarity)
             if len(found) > 10_000:
                 yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
                 found = []
@@ -155,102 +152,95 @@ def _links(blocks: DataFrame, similarity: int) -> DataFrame:
     return blocks.repartition(*bucket).sortWithinPartitions(*bucket).mapInPandas(links, "a long, b long")
 
 
-def _words_of(pieces: DataFrame, docs: DataFrame) -> DataFrame:
-    """``key`` and ``words`` of paragraphs given by ``key``, ``id``, ``start`` and ``end``."""
+def _with_places(docs: DataFrame, places: DataFrame, folder: str, name: str) -> DataFrame:
+    """``text`` of the documents that have ``places`` (an ``id`` and other columns), and these as a list of structs."""
+    listed = stored(places.groupBy("id").agg(F.collect_list(F.struct(*[c for c in places.columns if c != "id"])).alias("places")), folder, name)
+    # Texts that aren't needed stay where they are.
+    return docs.join(broadcast_if_small(listed.select("id")), "id", "left_semi").join(listed, "id")
+
+
+def _shingles_of(texts: DataFrame) -> DataFrame:
+    """``key`` and ``shingles`` (hashes) of paragraphs given by ``key``, ``start`` and ``end`` among each text's places."""
 
-    @F.pandas_udf("array<struct<key:long, words:array<string>>>")
-    def cut_out(texts: pd.Series, wanted: pd.Series) -> pd.Series:
-        out = []
-        for text, spans in zip(texts, wanted, strict=True):
-            words = text.encode().lower().split()
-            out.append([{"key": s["key"], "words": [w.decode() for w in words[s["start"] : s["end"]]]} for s in spans])
-        return pd.Series(out, dtype=object)
+    @F.pandas_udf("array<struct<key:long, shingles:array<long>>>")
+    def cut_out(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        known = WordHashes()
+        for texts, places in batches:
+            out = []
+            for text, spans in zip(texts, places, strict=True):
+                hashes = _word_hashes(text, known)
+                shingles = _runs(hashes, SHINGLE_WORDS).view(np.int64) if len(hashes) >= MIN_WORDS else np.zeros(0, np.int64)
+                out.append([{"key": s["key"], "shingles": shingles[s["start"] : s["end"] - SHINGLE_WORDS + 1]} for s in spans])
+            yield pd.Series(out, dtype=object)
 
-    wanted = pieces.groupBy("id").agg(F.collect_list(F.struct("key", "start", "end")).alias("wanted"))
-    return docs.join(wanted, "id").select(F.inline(cut_out("text", "wanted"))).dropDuplicates(["key"])
+    return texts.select(F.inline(cut_out("text", "places"))).dropDuplicates(["key"])
 
 
-def _surroundings(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Runs of 8 words in and around the paragraphs found: ``id``, ``at`` (the first word), ``run`` (a hash) and
-    ``open`` (whether it reaches out of the paragraphs). They go as far as the next paragraph on either side and a
-    few words on: a copied passage that goes further contains that paragraph, which is then found itself."""
+def _beside(texts: DataFrame) -> DataFrame:
+    """``id``, ``at``, ``after`` and ``words``: hashes of the words after a place, or of those before it in reverse, up to
+    the next paragraph's end and a few words on. Copied text that goes further contains that paragraph, which is then
+    found itself."""
 
-    def around(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("array<struct<at:int, after:boolean, words:array<long>>>")
+    def beside(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         known = WordHashes()
-        for batch in batches:
-            for key, text, spans in zip(batch["id"], batch["text"], batch["spans"], strict=True):
+        for texts, places in batches:
+            out = []
+            for text, wanted in zip(texts, places, strict=True):
                 hashes = _word_hashes(text, known)
-                n = len(hashes)
-                if n < MIN_WORDS:
-                    continue
-                at = cuts(hashes)
-                inside, near = np.zeros(n + 1, np.int64), np.zeros(n + 1, bool)
-                for span in spans:
-                    start, end = min(span["start"], n), min(span["end"], n)
-                    inside[start:end] = 1
-                    first = at[max(np.searchsorted(at, start - MIN_PIECE, "right") - 1, 0)] - REACH
-                    last = at[min(np.searchsorted(at, end + MIN_PIECE), len(at) - 1)] + REACH
-                    near[max(first, 0) : last] = True
-                runs = _runs(hashes, MIN_WORDS).view(np.int64)
-                total = np.concatenate(([0], np.cumsum(inside[:n])))
-                places = np.nonzero(near[: len(runs)])[0]
-                yield pd.DataFrame({"id": key, "at": places, "run": runs[places], "open": (total[places + MIN_WORDS] - total[places]) < MIN_WORDS})
-
-    spans = found.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return docs.join(spans, "id").select("id", "text", "spans").mapInPandas(around, f"id {docs.schema['id'].dataType.simpleString()}, at int, run long, open boolean")
+                edges, words = cuts(hashes), hashes.view(np.int64)
+                found = []
+                for at, after in {(p["at"], p["after"]) for p in wanted}:
+                    if after:
+                        end = edges[min(np.searchsorted(edges, at + MIN_PIECE), len(edges) - 1)] + REACH + 1
+                        near = words[at:end]
+                    else:
+                        start = edges[max(np.searchsorted(edges, at - MIN_PIECE, "right") - 1, 0)] - REACH - 1
+                        near = words[max(start, 0) : at][::-1]
+                    found.append({"at": at, "after": after, "words": near})
+                out.append(found)
+            yield pd.Series(out, dtype=object)
+
+    return texts.select("id", F.inline(beside("text", "places"))).dropDuplicates(["id", "at", "after"])
+
+
+def _agreeing(a: Column, b: Column) -> Column:
+    """How many elements two lists have in common from their start on."""
+    first = F.array_position(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), False)
+    return F.when(first > 0, first - 1).otherwise(F.size(a)).cast("int")
 
 
 def _extended(docs: DataFrame, found: DataFrame, folder: str) -> DataFrame:
-    """The paragraphs found, each with the words beside it that are copied too.
-
-    Such words go if an earlier document has them. If that differs from what happens to the paragraph, they are a row
-    of their own."""
-    runs = stored(_surroundings(docs, found), folder, "runs")
-    first = F.min(F.struct("id", "at")).alias("first")
-    copied = runs.groupBy("run").agg(first, F.max("id").alias("last"), F.max("open").alias("open")).where(F.col("open") & (F.col("first.id") < F.col("last")))
-    beside = runs.where("open").join(copied.select("run", "first"), "run")
-    beside = beside.groupBy("id").agg(F.collect_list(F.struct("at", "run", (F.struct("id", "at") != F.col("first")).alias("removed"))).alias("beside"))
-    rows = found.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("start", "end", "passage", "removed"))).alias("rows"))
-
-    @F.pandas_udf("array<struct<start:int, end:int, passage:long, removed:boolean>>")
-    def extend(rows: pd.Series, beside: pd.Series) -> pd.Series:
-        return pd.Series([_extend(r, b) if b is not None else list(r) for r, b in zip(rows, beside, strict=True)], dtype=object)
-
-    return rows.join(beside, "id", "left").select("id", F.inline(extend("rows", "beside")))
-
-
-def _extend(rows: list[dict], beside: list[dict]) -> list[dict]:
-    """One document's paragraphs, in order, extended by the copied runs beside them."""
-    rows = [dict(row) for row in rows]
-    n = max(rows[-1]["end"], max(b["at"] for b in beside) + MIN_WORDS)
-    # Of each word: 0 not copied, 1 copied and stays, 2 copied and goes, 3 in a paragraph.
-    state, run_at = np.zeros(n + 1, np.int8), {b["at"]: b["run"] for b in beside}
-    for b in sorted(beside, key=lambda b: b["removed"]):
-        state[b["at"] : b["at"] + MIN_WORDS] = 2 if b["removed"] else 1
-    for row in rows:
-        state[row["start"] : row["end"]] = 3
-    edges = [0, *(np.nonzero(np.diff(state))[0] + 1).tolist(), n + 1]
-    pieces = [(a, b, int(state[a])) for a, b in zip(edges, edges[1:], strict=False)]
-    # Copied words that no paragraph adjoins are left out.
-    joined = [False] * len(pieces)
-    for order in (range(len(pieces)), reversed(range(len(pieces)))):
-        linked = False
-        for i in order:
-            linked = pieces[i][2] == 3 or (linked and pieces[i][2] > 0)
-            joined[i] |= linked
-    before, after = {row["end"]: row for row in rows}, {row["start"]: row for row in rows}
-    own = []
-    for (start, end, kind), kept in zip(pieces, joined, strict=True):
-        if kept and kind < 3:
-            left, right = before.get(start), after.get(end)
-            if left and left["removed"] == (kind == 2):
-                left["end"] = end
-            elif right and right["removed"] == (kind == 2):
-                right["start"] = start
-            else:
-                run = next(run_at[at] for at in range(start, start - MIN_WORDS, -1) if at in run_at)
-                own.append({"start": start, "end": end, "passage": run, "removed": kind == 2})
-    return rows + own
+    """The paragraphs found, each with the words beside it that are copied too. ``kept`` is the place of its kept copy,
+    and the kept copy itself reaches as far as the others need."""
+    order = Window.partitionBy("id").orderBy("start")
+
+    def side(after: bool, at: str, room: Column) -> Column:
+        edge = F.struct(F.lit(after).alias("after"), F.col(at).alias("at"), room.alias("room"), F.col("kept")[at].alias("kept_at"))
+        return F.when(room > 0, edge)
+
+    # Sides where no other repeated paragraph adjoins, with the number of words up to the next one.
+    sides = found.withColumn("left", F.coalesce(F.lag("end").over(order), F.lit(0))).withColumn("right", F.lead("start").over(order))
+    room_after = F.coalesce(F.col("right"), F.lit(2**31 - 1)) - F.col("end")
+    edges = F.array_compact(F.array(side(False, "start", F.col("start") - F.col("left")), side(True, "end", room_after)))
+    sides = stored(sides.select("id", "start", "removed", F.col("kept")["id"].alias("kept_id"), F.inline(edges)), folder, "sides")
+
+    copies = sides.where("removed")
+    places = copies.select("id", "at", "after").union(copies.select("kept_id", "kept_at", "after")).distinct()
+    beside = stored(_beside(_with_places(docs, places, folder, "places")), folder, "beside")
+    others = beside.select(F.col("id").alias("kept_id"), F.col("at").alias("kept_at"), "after", F.col("words").alias("kept_words"))
+    same = copies.join(beside, ["id", "at", "after"]).join(others, ["kept_id", "kept_at", "after"])
+    same = stored(same.select("id", "start", "after", "room", "kept_id", "kept_at", _agreeing(F.col("words"), F.col("kept_words")).alias("n")), folder, "same")
+
+    most = same.groupBy(F.col("kept_id").alias("id"), F.col("kept_at").alias("at"), "after").agg(F.max("n").alias("n"))
+    kept = sides.where("NOT removed").join(most, ["id", "at", "after"]).select("id", "start", "after", "room", "n")
+    reach = same.select("id", "start", "after", "room", "n").union(kept).withColumn("n", F.least("n", "room"))
+    reach = reach.groupBy("id", "start").agg(F.max(F.when(~F.col("after"), F.col("n"))).alias("before"), F.max(F.when(F.col("after"), F.col("n"))).alias("behind"))
+    grown = found.join(reach, ["id", "start"], "left")
+    grown = grown.withColumn("start", F.col("start") - F.coalesce("before", F.lit(0))).withColumn("end", F.col("end") + F.coalesce("behind", F.lit(0)))
+    # Two paragraphs may reach into the same gap: the words belong to the first one.
+    begin = F.greatest("start", F.coalesce(F.lag("end").over(order), F.lit(0)))
+    return grown.select("id", begin.alias("start"), "end", "passage", "removed")
 
 
 def repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text", similarity: int = SIMILARITY) -> DataFrame:
@@ -272,13 +262,13 @@ def repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text
     buckets = dealt.groupBy("band", "minimum").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(dealt.join(buckets, ["band", "minimum"]), folder, "members")
     chosen = classes.join(members.select("key").distinct(), "key", "left_semi").select("key", "at.*")
-    words = stored(_words_of(chosen, docs), folder, "words")
+    shingles = stored(_shingles_of(_with_places(docs, chosen, folder, "chosen")), folder, "shingles")
 
     # Each block of a large bucket also meets every other block.
     parts = F.ceil(F.col("n") * 2 / BLOCK).cast("int")
     blocks = members.withColumn("part", F.pmod(F.xxhash64("key"), parts).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
     blocks = blocks.select("key", "band", "minimum", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
-    links = _links(blocks.join(words, "key"), similarity)
+    links = _links(blocks.join(shingles, "key"), similarity)
     groups = components(links, folder)
 
     grouped = classes.select("key", F.col("at.id").alias("first"), "last", "at").join(groups.toDF("key", "component"), "key", "left")
@@ -286,7 +276,7 @@ def repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text
     spread = grouped.groupBy("passage").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.min("at").alias("kept")).where("first < last")
     repeated = grouped.select("key", "passage").join(spread.select("passage", "kept"), "passage")
     removed = F.struct("id", "start", "end") != F.col("kept")
-    found = stored(pieces.join(repeated, "key").select("id", "start", "end", "passage", removed.alias("removed")), folder, "found")
+    found = stored(pieces.join(repeated, "key").select("id", "start", "end", "passage", removed.alias("removed"), "kept"), folder, "found")
     return _extended(docs, found, folder)
 
 
