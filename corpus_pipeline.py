@@ -37,7 +37,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Each document's token ids, checked by decoding them: a text that doesn't come back stops the run."""
     vocabulary = tokenizer_file(byte_bpe.VOCABULARY)
-    both = byte_bpe.decode(byte_bpe.encode(docs, vocabulary), vocabulary)
+    # Written in between, so that a task needs one Python worker with one model at a time.
+    encoded = stored(byte_bpe.encode(docs, vocabulary), work_folder(spark, "corpus_tokens"), "encoded")
+    both = byte_bpe.decode(encoded, vocabulary)
     same = F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     ids = F.when(same, F.col("token_ids")).otherwise(F.raise_error(F.lit("token ids don't decode to their text")))
     return both.select("doc_id", "lang", "source", ids.alias("token_ids"))
