@@ -7,6 +7,9 @@ the current stage. All stages but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,26 +17,49 @@ from touchline.llm import byte_bpe, decontaminate, near_dedup, secrets, toxicity
 from touchline.llm.common import read_table, stored, tokenizer_file, work_folder
 
 
+#: Rows that Spark hands to Python at a time. Its own default suits rows of a few numbers; ten thousand whole texts take
+#: tens of megabytes several times over in each task.
+BATCH_ROWS = 1_000
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """A stage that sets the session to small batches. The setting stays, as the stage's result is computed later."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+        return stage(spark, docs, tables_dir)
+
+    return run_stage
+
+
+@in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the clause grammar, fitted on the labels, doesn't score as toxic."""
     return toxicity.keep_civil(docs, read_table(spark, tables_dir, "labels"))
 
 
+@in_small_batches
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
     return near_dedup.keep_one_each(docs)
 
 
+@in_small_batches
 def drop_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that don't consist of benchmark items to 5 % or more, without the passages that do occur."""
     return decontaminate.decontaminate(docs, read_table(spark, tables_dir, "benchmark"))
 
 
+@in_small_batches
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with credentials replaced by a mark."""
     return secrets.redact(docs)
 
 
+@in_small_batches
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Each document's token ids, checked by decoding them: a text that doesn't come back stops the run."""
     vocabulary = tokenizer_file(byte_bpe.VOCABULARY)
