@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators import checks, explore, feed, gold, results
+from touchline.operators import checks, explore, feed, gold, ratings, results
 from touchline.operators.profile import quality_summary
 from touchline.operators.flatten import flatten_fixtures, type_flat
 from touchline.plans.ingest import FLAT_TABLE_NAMES, flat_snapshot_path, ingest, latest_flat
@@ -173,6 +174,33 @@ def fixture_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def rate_teams(spark: SparkSession, fixtures: DataFrame, out: str) -> DataFrame:
+    """Strength of each team and season with a finished match, within 1 % of the exact solution.
+
+    Each step is a table in ``out``, so that no step depends on the plans before it. Only a few sums over all teams come
+    back to the driver. Matches without a season, or without two different teams, don't count.
+    """
+
+    def keep(table: DataFrame, name: str) -> DataFrame:
+        table.write.mode(NEW_PATH).parquet(f"{out}/{name}")
+        return spark.read.schema(table.schema).parquet(f"{out}/{name}")
+
+    pairs = keep(ratings.pairings(fixtures), "pairings")
+    teams, mixture, weights = keep(ratings.teams_met(pairs), "teams"), ratings.Mixture(), []
+    for step in count():
+        seen = Observation()
+        teams = keep(ratings.try_level(pairs, teams, ratings.mixed_level(weights), seen), f"step_{step}")
+        if (seen.get["error"] or 0.0) <= ratings.TOLERANCE:
+            break
+        weights = mixture.weights(seen.get["products"])
+    return ratings.strengths(teams)
+
+
+def team_strength_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All teams of a season on one scale, across groups and leagues."""
+    return rate_teams(spark, read_fixtures(spark, tables_dir), run_folder(spark, "ratings"))
+
+
 def repair_tables(spark: SparkSession, tables: dict[str, DataFrame], out: str) -> DataFrame:
     """Write each table with one row per key to ``out``/<name>, and the removed rows with their ``fate`` to
     ``out``/quarantine/<name>. Returns the row counts per table."""
