@@ -145,3 +145,28 @@ def test_neighbours_are_exact(spark):
             scores = sorted((-round(float(usable[query] @ v), 9), i) for i, v in usable.items() if i != query)[:5]
             assert [(got[k][0], round(got[k][1], 9)) for k in range(1, 6)] == [(i, -s) for s, i in scores]
     assert neighbours.nearest(df.limit(0), df.limit(0)).count() == 0
+
+
+def test_passages_that_share_a_phrase_are_not_all_compared(monkeypatch):
+    compared = []
+    monkeypatch.setattr(passages, "similar", lambda a, b, similarity, real=passages.similar: compared.append(1) or real(a, b, similarity))
+    # 500 paragraphs with one shingle in common, and one that nearly repeats another.
+    sets = [frozenset({1, *range(100 * i, 100 * i + 10)}) for i in range(1, 501)]
+    sets.append(sets[250] - {25109} | {7})
+    assert list(passages._links_in_bucket(list(range(501)), sets, 80)) == [(250, 500)]
+    assert len(compared) < 10
+
+
+def test_passage_links_join_the_groups_that_comparing_all_pairs_gives():
+    random = np.random.default_rng(3)
+    base = [set(random.integers(0, 60, 12).tolist()) for _ in range(12)]
+    sets = [frozenset(base[i % 12] ^ set(random.integers(0, 60, i % 4).tolist())) for i in range(90)]
+
+    def groups(links):
+        group = list(range(len(sets)))
+        for a, b in links:
+            group = [group[a] if g == group[b] else g for g in group]
+        return {frozenset(i for i in range(len(sets)) if group[i] == g) for g in group}
+
+    pairs = [(a, b) for a in range(90) for b in range(a) if passages.similar(sets[a], sets[b], 80)]
+    assert groups(passages._links_in_bucket(list(range(90)), sets, 80)) == groups(pairs)

@@ -15,18 +15,20 @@ with those beside the kept copy, one by one, and the paragraph reaches as far as
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pandas as pd
-from numpy.lib.stride_tricks import sliding_window_view
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.common import broadcast_if_small, in_slices, read_table, stored, work_folder
+from touchline.llm.common import SLICE_ROWS, broadcast_if_small, read_table, stored, work_folder
 from touchline.llm.components import components
-from touchline.llm.near_dedup import WordHashes, _mixed
+from touchline.llm.near_dedup import _mixed
 
 SHINGLE_WORDS = 5
 SIMILARITY = 80
@@ -45,72 +47,109 @@ _FACTORS = np.random.default_rng(20_240_602).integers(1, 2**63, BANDS, dtype=np.
 BLOCK = 2_000
 
 
-def cuts(words: np.ndarray) -> np.ndarray:
-    """Positions of the cuts, the text's start and end included, in a text given as word hashes."""
-    n = len(words)
-    if n <= REACH:
-        return np.array([0, n])
-    pairs = _mixed(words * np.uint64(0x9E3779B97F4A7C15) + np.append(words[1:], np.uint64(0)))
-    padded = np.full(n + 2 * REACH, np.uint64(2**64 - 1))
-    padded[REACH : REACH + n] = pairs
-    lowest = sliding_window_view(padded, REACH).min(axis=1)
-    low = (pairs < lowest[:n]) & (pairs <= lowest[REACH + 1 : REACH + 1 + n])
-    # Words that repeat with a short period have no lowest pair: such a stretch is a paragraph of its own.
-    ends = []
-    for period in range(1, REACH + 1):
-        same = np.concatenate(([False], words[period:] == words[:-period], [False]))
-        edges = np.nonzero(same[1:] != same[:-1])[0]
-        for start, end in edges.reshape(-1, 2)[edges[1::2] - edges[::2] >= 2 * REACH].tolist():
-            low[start : end + period] = False
-            ends += [start, end + period]
-    return np.unique(np.concatenate(([0], np.nonzero(low)[0], np.array(ends, np.int64), [n])))
-
-
-def _word_hashes(text: str | None, known: WordHashes) -> np.ndarray:
-    words = text.encode().lower().split() if text else []
-    return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-
-
-def _runs(hashes: np.ndarray, size: int) -> np.ndarray:
-    """A hash of each run of ``size`` words."""
-    mixed = np.zeros(len(hashes) - size + 1, np.uint64)
-    for i in range(size):
-        mixed = _mixed(mixed * np.uint64(0x9E3779B97F4A7C15) + hashes[i : len(mixed) + i])
-    return mixed
+def _lowest_of_six(values: np.ndarray) -> np.ndarray:
+    """The lowest of each ``REACH`` (six) neighbouring values."""
+    two = np.minimum(values[:-1], values[1:])
+    return np.minimum(np.minimum(two[:-4], two[2:-2]), two[4:])
+
+
+class Texts:
+    """Many texts as one array of word hashes, so that each step is a single call for all of them. Before, between and
+    after the texts are ``REACH`` zeros. ``starts`` and ``ends`` are the texts' places in ``words``."""
+
+    def __init__(self, texts: list[bytes | None]) -> None:
+        split = [text.lower().split() if text else [] for text in texts]
+        self.sizes = np.fromiter(map(len, split), np.int64, len(split))
+        self.ends = np.cumsum(self.sizes + REACH)
+        self.starts = self.ends - self.sizes
+        total = int(self.sizes.sum())
+        self.inside = np.zeros(total + REACH * (len(split) + 1), bool)
+        self.inside[np.arange(total) + np.repeat(REACH * np.arange(1, len(split) + 1), self.sizes)] = True
+        self.words = np.zeros(len(self.inside), np.uint64)
+        self.words[self.inside] = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(split)), np.uint64, total)
+
+    def shingles(self) -> np.ndarray:
+        """A hash of the ``SHINGLE_WORDS`` words from each place on."""
+        mixed = np.zeros(len(self.words) - SHINGLE_WORDS + 1, np.uint64)
+        for i in range(SHINGLE_WORDS):
+            mixed = _mixed(mixed * np.uint64(0x9E3779B97F4A7C15) + self.words[i : len(mixed) + i])
+        return mixed
+
+    def cuts(self) -> np.ndarray:
+        """Places of all cuts, each text's start and end included."""
+        words, n = self.words, len(self.words)
+        pairs = _mixed(words * np.uint64(0x9E3779B97F4A7C15) + np.append(words[1:], np.uint64(0)))
+        pairs[~self.inside] = np.uint64(2**64 - 1)
+        low = np.zeros(n, bool)
+        if n > 2 * REACH:
+            lowest, middle = _lowest_of_six(pairs), pairs[REACH:-REACH]
+            low[REACH:-REACH] = (middle < lowest[: len(middle)]) & (middle <= lowest[REACH + 1 :])
+        # Words that repeat with a short period have no lowest pair: such a stretch is a paragraph of its own.
+        ends = []
+        for period in range(1, REACH + 1):
+            same = np.concatenate(([False], (words[period:] == words[:-period]) & self.inside[:-period], [False]))
+            edges = np.nonzero(same[1:] != same[:-1])[0]
+            for start, end in edges.reshape(-1, 2)[edges[1::2] - edges[::2] >= 2 * REACH].tolist():
+                low[start : end + period] = False
+                ends += [start, end + period]
+        low[np.array(ends, np.int64)] = True
+        low[self.starts] = low[self.ends] = True
+        return np.nonzero(low)[0]
+
+
+def _stretches(starts: np.ndarray, sizes: np.ndarray, steps: np.ndarray | int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Offsets of lists of these ``sizes``, and the places that they hold: from each start on, by ``steps`` of 1 or -1."""
+    offsets = np.concatenate(([0], np.cumsum(sizes)))
+    within = np.arange(offsets[-1]) - np.repeat(offsets[:-1], sizes)
+    return offsets, np.repeat(starts, sizes) + within * np.repeat(np.broadcast_to(steps, sizes.shape), sizes)
+
+
+def _lists(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
+    """Batches in smaller slices, each with its texts."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, SLICE_ROWS):
+            rows = batch.slice(at, SLICE_ROWS)
+            yield rows, rows["text"].cast(pa.binary()).to_pylist()
 
 
 def _pieces(docs: DataFrame) -> DataFrame:
     """Paragraphs of ``id`` and ``text``: word positions, a key of the words, and the bands' minima."""
 
-    @F.pandas_udf("array<struct<start:int, end:int, key:long, minima:array<int>>>")
-    def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known = WordHashes()
-        for texts in in_slices(batches):
-            yield pd.Series([_pieces_of(text, known) for text in texts], dtype=object)
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in _slices(batches):
+            text, start, end, key, minima = _pieces_of(Texts(texts))
+            lists = _lists(np.arange(len(key) + 1) * BANDS, minima.reshape(-1))
+            yield pa.RecordBatch.from_arrays([rows["id"].take(pa.array(text)), pa.array(start), pa.array(end), pa.array(key), lists], ["id", "start", "end", "key", "minima"])
 
-    return docs.select("id", F.inline(pieces(F.col("text"))))
+    return docs.select("id", "text").mapInArrow(pieces, f"id {docs.schema['id'].dataType.simpleString()}, start int, end int, key long, minima array<int>")
 
 
-def _pieces_of(text: str | None, known: WordHashes) -> list[dict]:
-    hashes = _word_hashes(text, known)
-    if len(hashes) < MIN_WORDS:
-        return []
-    at = cuts(hashes)
-    if np.diff(at).max() < MIN_PIECE:
-        at = at[[0, -1]]
+def _pieces_of(texts: Texts) -> tuple[np.ndarray, ...]:
+    """The number of its text, start, end, key and minima of each paragraph."""
+    at = texts.cuts()
     starts, ends = at[:-1], at[1:]
-    long = ends - starts >= MIN_PIECE
-    starts, ends = starts[long], ends[long]
-    shingles = _runs(hashes, SHINGLE_WORDS)
-    spans = np.stack([starts, np.minimum(ends - SHINGLE_WORDS + 1, len(shingles) - 1)], axis=1).reshape(-1)
-    if ends[-1] == len(hashes):  # the last span runs to the end
-        spans = spans[:-1]
+    text = np.searchsorted(texts.starts, starts, "right") - 1
+    long = (ends - starts >= MIN_PIECE) & texts.inside[starts] & (texts.sizes[text] >= MIN_WORDS)
+    # A text without any long enough paragraph is one itself.
+    whole = np.nonzero((np.bincount(text[long], minlength=len(texts.sizes)) == 0) & (texts.sizes >= MIN_WORDS))[0]
+    text = np.concatenate((text[long], whole))
+    starts, ends = np.concatenate((starts[long], texts.starts[whole])), np.concatenate((ends[long], texts.ends[whole]))
+    order = np.argsort(starts)
+    text, starts, ends = text[order], starts[order], ends[order]
+    if not len(starts):
+        return text, starts.astype(np.int32), ends.astype(np.int32), starts, np.zeros((0, BANDS), np.int32)
+
+    shingles = texts.shingles()
+    spans = np.stack([starts, ends - SHINGLE_WORDS + 1], axis=1).reshape(-1)
     minima = [np.minimum.reduceat(shingles * factor >> np.uint64(32), spans)[::2] for factor in _FACTORS]
     # Paragraphs with the same shingles and the same length have the same key.
-    sums = np.add.reduceat(_mixed(shingles), spans)[::2]
-    keys = _mixed(sums + (ends - starts).astype(np.uint64)).view(np.int64).tolist()
-    rows = zip(starts.tolist(), ends.tolist(), keys, np.stack(minima, axis=1).astype(np.uint32).view(np.int32).tolist(), strict=True)
-    return [{"start": a, "end": b, "key": key, "minima": low} for a, b, key, low in rows]
+    keys = _mixed(np.add.reduceat(_mixed(shingles), spans)[::2] + (ends - starts).astype(np.uint64)).view(np.int64)
+    begin = texts.starts[text]
+    return text, (starts - begin).astype(np.int32), (ends - begin).astype(np.int32), keys, np.stack(minima, axis=1).astype(np.uint32).view(np.int32)
 
 
 def similar(left: frozenset, right: frozenset, similarity: int) -> bool:
@@ -119,11 +158,25 @@ def similar(left: frozenset, right: frozenset, similarity: int) -> bool:
 
 
 def _links_in_bucket(keys: list[int], sets: list[frozenset], similarity: int) -> Iterator[tuple[int, int]]:
-    """Links that join a bucket's similar members into groups: members are compared unless they share a group."""
+    """Links that join a bucket's similar members into groups: members are compared unless they share a group.
+
+    Of two similar sets, each has one of their common shingles among its first few, in any order of all shingles. With
+    the rarest first, few other members have those. So only members that meet there are compared.
+    """
     group = list(range(len(keys)))
     inside = {i: [i] for i in group}
-    for i in range(len(keys)):
-        for j in range(i + 1, len(keys)):
+    uses = Counter(chain.from_iterable(sets)) if len(keys) > 2 else None
+    having: dict[int, list[int]] = {}
+    for j in range(len(keys)):
+        if uses:
+            first = sorted(sets[j], key=lambda shingle: (uses[shingle], shingle))[: len(sets[j]) * (100 - similarity) // 100 + 1]
+            near = {i for shingle in first for i in having.get(shingle, ())}
+            for shingle in first:
+                if uses[shingle] > 1:
+                    having.setdefault(shingle, []).append(j)
+        else:
+            near = range(j)
+        for i in near:
             if group[i] != group[j] and similar(sets[i], sets[j], similarity):
                 yield keys[i], keys[j]
                 joined = inside.pop(group[j])
@@ -159,21 +212,26 @@ def _with_places(docs: DataFrame, places: DataFrame, folder: str, name: str) ->
     return docs.join(broadcast_if_small(listed.select("id")), "id", "left_semi").join(listed, "id")
 
 
+def _listed(rows: pa.RecordBatch, texts: Texts) -> tuple[np.ndarray, pa.StructArray]:
+    """All ``places`` of the rows, each with the number of its text."""
+    places = rows["places"]
+    return np.repeat(np.arange(len(texts.sizes)), places.value_lengths().to_numpy(zero_copy_only=False)), places.flatten()
+
+
 def _shingles_of(texts: DataFrame) -> DataFrame:
     """``key`` and ``shingles`` (hashes) of paragraphs given by ``key``, ``start`` and ``end`` among each text's places."""
 
-    @F.pandas_udf("array<struct<key:long, shingles:array<long>>>")
-    def cut_out(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        known = WordHashes()
-        for texts, places in batches:
-            out = []
-            for text, spans in zip(texts, places, strict=True):
-                hashes = _word_hashes(text, known)
-                shingles = _runs(hashes, SHINGLE_WORDS).view(np.int64) if len(hashes) >= MIN_WORDS else np.zeros(0, np.int64)
-                out.append([{"key": s["key"], "shingles": shingles[s["start"] : s["end"] - SHINGLE_WORDS + 1]} for s in spans])
-            yield pd.Series(out, dtype=object)
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, values in _slices(batches):
+            laid = Texts(values)
+            text, places = _listed(rows, laid)
+            last = np.maximum(laid.sizes[text] - SHINGLE_WORDS + 1, 0)
+            start = np.minimum(places.field("start").to_numpy(), last)
+            end = np.clip(places.field("end").to_numpy() - SHINGLE_WORDS + 1, start, last)
+            offsets, at = _stretches(laid.starts[text] + start, end - start)
+            yield pa.RecordBatch.from_arrays([places.field("key"), _lists(offsets, laid.shingles()[at].view(np.int64))], ["key", "shingles"])
 
-    return texts.select(F.inline(cut_out("text", "places"))).dropDuplicates(["key"])
+    return texts.select("text", "places").mapInArrow(cut_out, "key long, shingles array<long>").dropDuplicates(["key"])
 
 
 def _beside(texts: DataFrame) -> DataFrame:
@@ -181,27 +239,22 @@ def _beside(texts: DataFrame) -> DataFrame:
     the next paragraph's end and a few words on. Copied text that goes further contains that paragraph, which is then
     found itself."""
 
-    @F.pandas_udf("array<struct<at:int, after:boolean, words:array<long>>>")
-    def beside(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        known = WordHashes()
-        for texts, places in batches:
-            out = []
-            for text, wanted in zip(texts, places, strict=True):
-                hashes = _word_hashes(text, known)
-                edges, words = cuts(hashes), hashes.view(np.int64)
-                found = []
-                for at, after in {(p["at"], p["after"]) for p in wanted}:
-                    if after:
-                        end = edges[min(np.searchsorted(edges, at + MIN_PIECE), len(edges) - 1)] + REACH + 1
-                        near = words[at:end]
-                    else:
-                        start = edges[max(np.searchsorted(edges, at - MIN_PIECE, "right") - 1, 0)] - REACH - 1
-                        near = words[max(start, 0) : at][::-1]
-                    found.append({"at": at, "after": after, "words": near})
-                out.append(found)
-            yield pd.Series(out, dtype=object)
-
-    return texts.select("id", F.inline(beside("text", "places"))).dropDuplicates(["id", "at", "after"])
+    def beside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, values in _slices(batches):
+            laid = Texts(values)
+            text, places = _listed(rows, laid)
+            edges, first, last = laid.cuts(), laid.starts[text], laid.ends[text]
+            after = places.field("after").to_numpy(zero_copy_only=False)
+            at = np.minimum(first + places.field("at").to_numpy(), last)
+            behind = edges[np.minimum(np.searchsorted(edges, at + MIN_PIECE), len(edges) - 1)]
+            before = edges[np.maximum(np.searchsorted(edges, at - MIN_PIECE, "right") - 1, 0)]
+            sizes = np.where(after, np.minimum(behind + REACH + 1, last) - at, at - np.maximum(before - REACH - 1, first))
+            offsets, near = _stretches(np.where(after, at, at - 1), sizes, np.where(after, 1, -1))
+            columns = [rows["id"].take(pa.array(text)), places.field("at"), places.field("after"), _lists(offsets, laid.words[near].view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "at", "after", "words"])
+
+    schema = f"id {texts.schema['id'].dataType.simpleString()}, at int, after boolean, words array<long>"
+    return texts.select("id", "text", "places").mapInArrow(beside, schema).dropDuplicates(["id", "at", "after"])
 
 
 def _agreeing(a: Column, b: Column) -> Column:
