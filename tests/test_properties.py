@@ -17,6 +17,7 @@ from touchline.operators import checks, explore, gold
 from touchline.operators.schedule import rest_days, team_matches
 from touchline.operators.silver import insert_only
 from touchline.plans import reports
+from touchline.sources import tables
 from touchline.sources.payloads import latest_run_payloads
 from touchline.sources.tables import read_fixtures, read_payloads, read_standings, read_teams, spread
 
@@ -123,3 +124,10 @@ def test_spread_never_runs_a_job(spark):
     fixtures = spread(read_fixtures(spark, folder))
     assert len(tracker.getJobIdsForGroup()) == before
     assert latest.rdd.getNumPartitions() >= 1 and fixtures.columns[0] == "fixture_id"
+
+
+def test_large_scans_are_spread_by_their_size(spark, monkeypatch):
+    fixtures = read_fixtures(spark, tables_dir("sf0.01"))
+    size = int(fixtures._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    monkeypatch.setattr(tables, "SPREAD_BYTES", size // 40)
+    assert spread(fixtures).rdd.getNumPartitions() >= 40
