@@ -202,3 +202,13 @@ def test_insert_only_laws(spark, tmp_path):
     changed = fl.type_fixtures(payload_frame(spark, [envelope([fixture_item(5, goals=(9, 9))])]))
     assert table.load(changed) == (4, 0)
     assert {r.goals_home for r in table.read().where(F.col("fixture_id") == 5).collect()} == {1}
+
+
+def test_payloads_of_one_run_stay_spread_over_tasks(spark):
+    landed = payload_frame(spark, [envelope([])] * 40).repartition(4)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    try:
+        assert pl.latest_run_payloads(landed).select(F.spark_partition_id()).distinct().count() == 4
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
