@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.schemas import KEYS, silver_schema
+from touchline.sources.files import path_exists
 
 
 def known_keys(target: DataFrame, keys: list[str]) -> DataFrame:
@@ -35,13 +36,6 @@ def insert_only(batch: DataFrame, target: DataFrame, keys: list[str]) -> DataFra
     return batch.join(relevant, keys, "left_anti").select(*batch.columns)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 @dataclass
 class LoadedTable:
     """A loaded (Silver) table stored as Parquet.
