@@ -121,3 +121,15 @@ def test_orphans_equal_brute_force(spark, name):
             found = near[least] if least <= 2 else set()
             want.add((team_id, team_name, least if found else None, len(found), min(found) if len(found) == 1 else None))
     assert {tuple(r) for r in feed_watch.match_orphan_teams(spark, folder).collect()} == want
+
+
+def test_names_are_compared_by_many_tasks(spark):
+    registered = spark.range(2000).select(F.md5(F.col("id").cast("string")).alias("registered")).coalesce(1)
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("near names", "near names")
+    try:
+        assert team_matching.near_names(registered.toDF("name").distinct(), registered.distinct()).count() == 2000
+        stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup("near names") for stage in tracker.getJobInfo(job).stageIds]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert max(stage.numTasks for stage in stages if stage and stage.numCompletedTasks) > 1

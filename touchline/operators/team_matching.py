@@ -1,9 +1,10 @@
 """Teams that matches or standings name but the teams table lacks, matched to registered teams by name.
 
-Comparing every name with every other would take quadratic time. Two names at most two edits apart share a piece
-instead: cut the registered name into three, and two edits leave one of the pieces whole, moved by two places at most. So
-registered names are looked up by their pieces, other names by all stretches that could be such a piece, and only names
-that meet there are compared. No pair within the limit is missed.
+Comparing every name with every other would take quadratic time. Two names at most two edits apart become equal instead
+once up to two characters are left out of each. So names meet under all texts that this leaves, and only those that do
+are compared. A long name has too many such texts. It is cut into three, and two edits leave one of the pieces whole, moved
+by two places at most: other names are looked up by all stretches that could be such a piece. Pieces of short names would be
+shared by very many teams. No pair within the limit is missed.
 """
 
 from __future__ import annotations
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 MAX_EDITS = 2
 PIECES = MAX_EDITS + 1
 
+#: Registered names of more characters are looked up by their pieces.
+LONG_NAME = 40
+
 
 def comparable_name(name: Column) -> Column:
     """Lower case, no outer white space, single spaces inside. Accents stay."""
@@ -59,10 +63,27 @@ def _stretches(names: DataFrame) -> DataFrame:
     return names.select("name", F.explode(F.array_distinct(F.array_compact(F.array(*keys)))).alias("key")).select("name", "key.*")
 
 
+def _shortened(names: DataFrame, column: str) -> DataFrame:
+    """Each name under the hashes of all texts that it leaves without up to two of its characters."""
+    # The two places behind the name stand for characters that stay.
+    left = f"""array_distinct(flatten(transform(sequence(1, length({column}) + 1), i ->
+        transform(sequence(i + 1, length({column}) + 2), j ->
+            xxhash64(concat(substring({column}, 1, i - 1), substring({column}, i + 1, j - i - 1), substring({column}, j + 1)))))))"""
+    return names.select(column, F.explode(F.expr(left)).alias("left"))
+
+
 def near_names(names: DataFrame, registered: DataFrame) -> DataFrame:
     """``name``, ``registered`` and ``distance`` of all pairs that at most two inserted, deleted or replaced characters
     part. Both inputs hold distinct names, in columns of these names."""
-    met = _stretches(names).join(_pieces(registered), ["length", "piece", "text"]).select("name", "registered").distinct()
+    # Names are few bytes but much work, so tables that would fit one task are dealt over many.
+    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    names, registered = names.repartition(tasks), registered.repartition(tasks)
+    size, registered_size = F.length("name"), F.length("registered")
+    short = _shortened(names.where(size <= LONG_NAME + MAX_EDITS), "name").join(
+        _shortened(registered.where(registered_size <= LONG_NAME), "registered").hint("merge"), "left"  # some hundred rows a name: never broadcast
+    )
+    long = _stretches(names.where(size > LONG_NAME - MAX_EDITS)).join(_pieces(registered.where(registered_size > LONG_NAME)), ["length", "piece", "text"])
+    met = short.select("name", "registered").union(long.select("name", "registered")).distinct()
     distance = F.levenshtein("name", "registered", MAX_EDITS)  # -1 beyond the limit
     return met.withColumn("distance", distance).where("distance >= 0")
 
