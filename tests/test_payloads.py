@@ -16,6 +16,7 @@ from tests.conftest import as_bag, duck, duck_rows, spark_rows, tables_dir
 from touchline.operators import flatten as fl
 from touchline.operators.flatten import FLATTEN_FIXTURES_SQL, FLATTEN_STANDINGS_SQL
 from touchline.operators.silver import LoadedTable, insert_only
+from touchline.plans import silver
 from touchline.sources import payloads as pl
 from touchline.sources.payloads import PAYLOAD_STATUS_SQL
 from touchline.sources.tables import read_payloads
@@ -212,3 +213,15 @@ def test_payloads_of_one_run_stay_spread_over_tasks(spark):
         assert pl.latest_run_payloads(landed).select(F.spark_partition_id()).distinct().count() == 4
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_payloads_waiting_for_a_replay_stay_spread_over_tasks(spark):
+    landed = payload_frame(spark, [envelope([])] * 40).repartition(4)
+    applied = spark.createDataFrame([("an earlier run",)], "run_id string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    try:
+        assert silver.waiting_payloads(landed, applied).select(F.spark_partition_id()).distinct().count() == 4
+        assert silver.waiting_payloads(landed, landed).isEmpty()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

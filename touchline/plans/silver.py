@@ -99,6 +99,12 @@ REPLAY_COLUMNS = [
 ]
 
 
+def waiting_payloads(payloads: DataFrame, applied: DataFrame) -> DataFrame:
+    """Payloads whose run is not in ``applied``. The few run ids are broadcast: joined by key, all bodies of a run would
+    meet in one task."""
+    return payloads.join(F.broadcast(applied.select("run_id").distinct()), "run_id", "left_anti")
+
+
 def replay_fixtures(spark: SparkSession, payloads: DataFrame, table: LoadedTable, replay_path: str) -> DataFrame:
     """Append every landed fixtures run that wasn't applied yet to ``table``, in ascending run order, insert-only.
     Returns all rows appended by replays so far.
@@ -131,7 +137,7 @@ def replay_fixtures(spark: SparkSession, payloads: DataFrame, table: LoadedTable
 
     now = utc_now()
     number = int(now.timestamp() * 1_000_000)
-    waiting = payloads.where(F.col("entity") == "fixtures").join(done.select("run_id").distinct(), "run_id", "left_anti")
+    waiting = waiting_payloads(payloads.where(F.col("entity") == "fixtures"), done)
     runs = waiting.select("run_id").distinct().withColumn("batch", F.lit(number))
     if not runs.isEmpty():
         typed = fl.type_flat(fl.flatten(waiting, "fixtures"), "fixtures", now, keep=("run_id",)).persist(StorageLevel.MEMORY_AND_DISK)
