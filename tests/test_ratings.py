@@ -6,7 +6,9 @@ from collections import Counter, defaultdict
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import Observation
 
+from touchline.operators import ratings
 from touchline.plans import jobs
 from touchline.schemas import silver_schema
 from touchline.sources.tables import read_fixtures
@@ -64,3 +66,26 @@ def test_uneven_seasons_and_odd_rows(spark, tmp_path):
     expected = solve([(s, h, a, 1.0 if x > y else 0.5 if x == y else 0.0) for s, h, a, x, y in results])
     assert_rated(jobs.rate_teams(spark, table, str(tmp_path / "ratings")), expected)
     assert jobs.rate_teams(spark, table.limit(0), str(tmp_path / "none")).count() == 0
+
+
+def test_a_step_shuffles_only_what_teams_tell_their_opponents(spark):
+    pairs = spark.createDataFrame([(2030, 1, 2, 3, 2.0), (2030, 2, 1, 3, 1.0)], "season long, team_id long, opponent_id long, matches long, wins double")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    dealt = [pairs.repartition(8, "season", "team_id").persist()]
+    try:
+        dealt[0].count()
+        dealt.append(ratings.teams_met(dealt[0]).repartition(8, "season", "team_id").persist())
+        dealt[1].count()
+        teams = ratings.with_tried(dealt[1], [])
+        step = ratings.try_level(dealt[0], teams, ratings.mixed_level([]), Observation())
+        nodes, shuffles = [step._jdf.queryExecution().executedPlan().initialPlan()], 0
+        while nodes:
+            node = nodes.pop()
+            shuffles += node.nodeName() == "Exchange"
+            nodes += [node.children().apply(i) for i in range(node.children().size())]
+        assert shuffles == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        for table in dealt:
+            table.unpersist()

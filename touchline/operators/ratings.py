@@ -37,9 +37,16 @@ def pairings(fixtures: DataFrame) -> DataFrame:
 
 
 def teams_met(pairs: DataFrame) -> DataFrame:
-    """Each team's matches and wins, and the steps ``tried`` for it, which are none yet."""
-    teams = pairs.groupBy("season", "team_id").agg(F.sum("matches").alias("matches"), F.sum("wins").alias("wins"))
-    return teams.withColumn("tried", F.array().cast("array<struct<level: double, move: double>>"))
+    """Each team's matches and wins."""
+    return pairs.groupBy("season", "team_id").agg(F.sum("matches").alias("matches"), F.sum("wins").alias("wins"))
+
+
+def with_tried(teams: DataFrame, steps: list[DataFrame]) -> DataFrame:
+    """``teams`` with the list ``tried`` of their levels and moves in ``steps``, oldest first."""
+    for i, step in enumerate(steps):
+        teams = teams.join(step.select("season", "team_id", F.struct("level", "move").alias(f"tried_{i}")), ["season", "team_id"])
+    tried = F.array(*[f"tried_{i}" for i in range(len(steps))]).cast("array<struct<level: double, move: double>>")
+    return teams.select("season", "team_id", "matches", "wins", tried.alias("tried"))
 
 
 def mixed_level(weights: list[float]) -> Column:
@@ -48,29 +55,40 @@ def mixed_level(weights: list[float]) -> Column:
 
 
 def try_level(pairs: DataFrame, teams: DataFrame, level: Column, seen: Observation) -> DataFrame:
-    """``teams`` with one more step tried: ``level``, and the move that it calls for, which is the logarithm of the team's
-    wins by its expected wins.
+    """One more step for ``teams``, which have their last steps in ``tried``: the ``level`` to try, and the ``move`` that it
+    calls for: by how much the logarithm of wins by losses differs from the expected one. That is the whole way if all
+    opponents are equally strong, and never too far for the team alone.
+
+    Every team tells its level to its opponents. Where ``pairs`` and ``teams`` are dealt by season and team, nothing else
+    is shuffled.
 
     ``seen`` gets ``error``, the most by which any level can be off, and ``products``, the sums over all teams of the new
     move by each one remembered. The matches against the imaginary team give the error: a level that is off by x leaves at
     least x times their slope between wins and expected wins.
     """
     teams = teams.withColumn("level", level)
-    opponents = teams.select("season", F.col("team_id").alias("opponent_id"), F.col("level").alias("opponent_level"))
     own = teams.select("season", "team_id", "level")
-    met = pairs.select("season", "team_id", "opponent_id", "matches").join(opponents, ["season", "opponent_id"]).join(own, ["season", "team_id"])
-    share = F.col("matches") / (1 + F.exp(F.col("opponent_level") - F.col("level")))
-    rated = teams.join(met.groupBy("season", "team_id").agg(F.sum(share).alias("expected")), ["season", "team_id"])
-
-    imaginary = 1 / (1 + F.exp(-F.col("level")))
-    wins, expected = F.col("wins") + 1, F.col("expected") + 2 * imaginary
-    step = F.struct("level", F.log(wins / expected).alias("move"))
+    told = pairs.join(own, ["season", "team_id"]).select(
+        "season", F.col("opponent_id").alias("team_id"), F.col("level").alias("opponent_level"), "matches"
+    )
+    ahead = F.col("level") - F.col("opponent_level")
+    expected = told.join(own, ["season", "team_id"]).groupBy("season", "team_id").agg(
+        F.sum(F.col("matches") / (1 + F.exp(-ahead))).alias("expected_wins"),
+        F.sum(F.col("matches") / (1 + F.exp(ahead))).alias("expected_losses"),
+    )
+    rated = teams.join(expected, ["season", "team_id"])
+
+    # With the matches against the imaginary team.
+    win, loss = 1 / (1 + F.exp(-F.col("level"))), 1 / (1 + F.exp("level"))
+    wins, losses = F.col("wins") + 1, F.col("matches") - F.col("wins") + 1
+    expected_wins, expected_losses = F.col("expected_wins") + 2 * win, F.col("expected_losses") + 2 * loss
+    move = F.log(wins / losses) - F.log(expected_wins / expected_losses)
+    error = F.abs(wins - expected_wins) / (2 * win * loss)
+    moved = rated.select("season", "team_id", "level", move.alias("move"), "tried", error.alias("error"))
     earlier = F.when(F.size("tried") > REMEMBERED, F.slice("tried", 2, REMEMBERED)).otherwise(F.col("tried"))
-    error = F.abs(wins - expected) / (2 * imaginary * (1 - imaginary))
-    tried = rated.select("season", "team_id", "matches", "wins", F.concat(earlier, F.array(step)).alias("tried"), error.alias("error"))
-    move = F.element_at("tried", -1)["move"]
-    products = [F.sum(move * F.get("tried", F.lit(i))["move"]) for i in range(REMEMBERED + 1)]
-    return tried.observe(seen, F.max("error").alias("error"), F.array(*products).alias("products")).drop("error")
+    products = [F.sum(F.col("move") * F.get(earlier, F.lit(i))["move"]) for i in range(REMEMBERED)]
+    products.append(F.sum(F.col("move") * F.col("move")))
+    return moved.observe(seen, F.max("error").alias("error"), F.array(*products).alias("products")).drop("tried", "error")
 
 
 class Mixture:
@@ -91,5 +109,5 @@ class Mixture:
         return (weights / weights.sum()).tolist()
 
 
-def strengths(teams: DataFrame) -> DataFrame:
-    return teams.select("season", "team_id", "matches", "wins", F.exp(F.element_at("tried", -1)["level"]).alias("strength"))
+def strengths(teams: DataFrame, step: DataFrame) -> DataFrame:
+    return teams.join(step, ["season", "team_id"]).select("season", "team_id", "matches", "wins", F.exp("level").alias("strength"))

@@ -11,8 +11,10 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from itertools import count
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from touchline.operators import checks, explore, feed, gold, ratings, results
 from touchline.operators.profile import quality_summary
@@ -20,7 +22,7 @@ from touchline.operators.flatten import flatten_fixtures, type_flat
 from touchline.plans.ingest import FLAT_TABLE_NAMES, flat_snapshot_path, ingest, latest_flat
 from touchline.plans.silver import seeded_tables
 from touchline.schemas import KEYS, flat_schema, silver_schema
-from touchline.sources.files import NEW_PATH, publish, read_csv, record_current, register_external_tables, run_folder, utc_now, version_name, write_all_counted, write_csv
+from touchline.sources.files import NEW_PATH, publish, read_csv, record_current, register_external_tables, run_folder, utc_now, version_name, write_all_counted, write_counted, write_csv
 from touchline.sources.tables import read_fixtures, read_loaded, read_payloads, read_teams
 
 
@@ -174,26 +176,47 @@ def fixture_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+#: Pairs of teams that a task of the ratings handles, about.
+PAIRS_PER_TASK = 100_000
+
+
 def rate_teams(spark: SparkSession, fixtures: DataFrame, out: str) -> DataFrame:
     """Strength of each team and season with a finished match, within 1 % of the exact solution.
 
-    Each step is a table in ``out``, so that no step depends on the plans before it. Only a few sums over all teams come
-    back to the driver. Matches without a season, or without two different teams, don't count.
+    Each step is a table in ``out``, so that no step depends on the plans before it. The tables that further steps need
+    are kept dealt by season and team: a step shuffles only the levels that teams tell their opponents. Only a few sums
+    over all teams come back to the driver. Matches without a season, or without two different teams, don't count.
     """
-
-    def keep(table: DataFrame, name: str) -> DataFrame:
-        table.write.mode(NEW_PATH).parquet(f"{out}/{name}")
-        return spark.read.schema(table.schema).parquet(f"{out}/{name}")
-
-    pairs = keep(ratings.pairings(fixtures), "pairings")
-    teams, mixture, weights = keep(ratings.teams_met(pairs), "teams"), ratings.Mixture(), []
-    for step in count():
-        seen = Observation()
-        teams = keep(ratings.try_level(pairs, teams, ratings.mixed_level(weights), seen), f"step_{step}")
-        if (seen.get["error"] or 0.0) <= ratings.TOLERANCE:
-            break
-        weights = mixture.weights(seen.get["products"])
-    return ratings.strengths(teams)
+    pairings = ratings.pairings(fixtures)
+    tasks = max(spark.sparkContext.defaultParallelism, write_counted(pairings, f"{out}/pairings") // PAIRS_PER_TASK)
+    dealt = []
+
+    def deal(name: str, schema: StructType) -> DataFrame:
+        table = spark.read.schema(schema).parquet(f"{out}/{name}").repartition(tasks, "season", "team_id")
+        dealt.append(table.persist(StorageLevel.MEMORY_AND_DISK))
+        table.count()  # Spark knows how a kept table is dealt once it is filled
+        return table
+
+    try:
+        pairs = deal("pairings", pairings.schema)
+        met = ratings.teams_met(pairs)
+        met.write.mode(NEW_PATH).parquet(f"{out}/teams")
+        teams, steps, mixture, weights = deal("teams", met.schema), [], ratings.Mixture(), []
+        for number in count():
+            seen = Observation()
+            step = ratings.try_level(pairs, ratings.with_tried(teams, steps), ratings.mixed_level(weights), seen)
+            step.write.mode(NEW_PATH).parquet(f"{out}/step_{number}")
+            if (seen.get["error"] or 0.0) <= ratings.TOLERANCE:
+                break
+            weights = mixture.weights(seen.get["products"])
+            steps.append(deal(f"step_{number}", step.schema))
+            if len(steps) > ratings.REMEMBERED + 1:
+                steps.pop(0).unpersist()
+    finally:
+        for table in dealt:
+            table.unpersist()
+    last = spark.read.schema(step.schema).parquet(f"{out}/step_{number}")
+    return ratings.strengths(spark.read.schema(met.schema).parquet(f"{out}/teams"), last)
 
 
 def team_strength_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
