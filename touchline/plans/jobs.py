@@ -193,6 +193,7 @@ def rate_teams(spark: SparkSession, fixtures: DataFrame, out: str) -> DataFrame:
 
     def deal(name: str, schema: StructType) -> DataFrame:
         table = spark.read.schema(schema).parquet(f"{out}/{name}").repartition(tasks, "season", "team_id")
+        table = table.sortWithinPartitions("season", "team_id")  # so that no join sorts it again
         dealt.append(table.persist(StorageLevel.MEMORY_AND_DISK))
         table.count()  # Spark knows how a kept table is dealt once it is filled
         return table
