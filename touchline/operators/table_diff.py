warehouse_feed_diff: compare rows and find last runs in one pass

Symptom: Comparing loaded tables with the feed shuffled many times what it read.
Evidence: To keep only the rows of each key's last run, all rows were joined with a second copy of themselves. That read, parsed and shuffled both sides again, and a later join by key shuffled the whole rows once more.
Fix: The distinct rows are written with the last run that lists them. The last run of a key and whether its sides differ come from its few key columns, and only the join that looks for different values moves whole rows.
Effect: at 1 GB of input CPU 1772 -> 1574 s, shuffle 7.04 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.43 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 380 -> 571 MB; at 6 GB of input CPU 8075 -> 4428 s, shuffle 41.96 -> 25.87 GB, spill 5.56 -> 5.16 GB, read 10.48 -> 9.04 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 1937 -> 1581 s, shuffle 7.26 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 1.44 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 774 -> 640 MB.

@@ -20,23 +20,28 @@ def compared_columns(table: DataFrame, keys: list[str]) -> list[str]:
 
 
 def compared_rows(loaded: DataFrame, feed: DataFrame, keys: list[str]) -> DataFrame:
-    """The distinct rows of both sides, with ``in_loaded`` and ``in_feed``. ``feed`` also has a ``run_id``: of each key,
-    only the rows of the last run that lists it count. Rows with a null in their key are left out."""
+    """The distinct rows of both sides: ``in_loaded``, and the last ``run_id`` of ``feed`` that lists the row (empty if the
+    feed names no run, null if it never lists the row). Rows with a null in their key are left out."""
     columns = [*keys, *compared_columns(loaded, keys)]
     sides = loaded.select(*columns, F.lit(True).alias("in_loaded"), F.lit(None).cast("string").alias("run_id")).unionByName(
         feed.select(*columns, F.lit(False).alias("in_loaded"), F.coalesce("run_id", F.lit("")).alias("run_id"))
     )
-    rows = sides.dropna(subset=keys).groupBy(*columns).agg(F.bool_or("in_loaded").alias("in_loaded"), F.max("run_id").alias("run_id"))
-    last = rows.groupBy(*keys).agg(F.max("run_id").alias("last_run"))
-    in_feed = F.coalesce(F.col("run_id") == F.col("last_run"), F.lit(False))
-    return rows.join(last, keys).withColumn("in_feed", in_feed).where("in_loaded OR in_feed").drop("run_id", "last_run")
+    return sides.dropna(subset=keys).groupBy(*columns).agg(F.bool_or("in_loaded").alias("in_loaded"), F.max("run_id").alias("run_id"))
 
 
 def key_sides(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per key: the sides that have it, and whether any of its rows is on one side only."""
-    return rows.groupBy(*keys).agg(
-        F.bool_or("in_loaded").alias("in_loaded"), F.bool_or("in_feed").alias("in_feed"), F.bool_or(F.expr("in_loaded <> in_feed")).alias("uneven")
+    """One row per key: the sides that have it, the last run that lists it, and whether any of its rows is on one side only.
+    In the feed, only the rows of a key's last run count."""
+    loaded, run_id = F.col("in_loaded"), F.col("run_id")
+    found = rows.groupBy(*keys).agg(
+        F.bool_or(loaded).alias("in_loaded"),
+        F.max(run_id).alias("last_run"),
+        F.bool_or(loaded & run_id.isNull()).alias("unlisted"),
+        F.min(F.when(loaded, run_id)).alias("first_loaded"),
+        F.max(F.when(~loaded, run_id)).alias("last_missing"),
     )
+    uneven = F.expr("unlisted OR first_loaded < last_run OR last_missing = last_run")
+    return found.select(*keys, "in_loaded", F.col("last_run").isNotNull().alias("in_feed"), F.coalesce(uneven, F.lit(False)).alias("uneven"), "last_run")
 
 
 def _text(field: T.StructField) -> Column:
@@ -47,10 +52,12 @@ def _text(field: T.StructField) -> Column:
 def different_values(rows: DataFrame, sides: DataFrame, keys: list[str]) -> DataFrame:
     """The values of each key and column in which the two sides differ, as text: one row per value, with the sides that
     hold it."""
-    fields = [f for f in rows.schema.fields if f.name not in (*keys, "in_loaded", "in_feed")]
+    fields = [f for f in rows.schema.fields if f.name not in (*keys, "in_loaded", "run_id")]
     cells = F.inline(F.array(*[F.struct(F.lit(f.name).alias("column"), _text(f).alias("value")) for f in fields]))
-    uneven = sides.where("in_loaded AND in_feed AND uneven").select(*keys)
-    values = rows.join(uneven, keys, "left_semi").select(*keys, "in_loaded", "in_feed", cells).groupBy(*keys, "column", "value").agg(
+    uneven = sides.where("in_loaded AND in_feed AND uneven").select(*keys, "last_run")
+    in_feed = F.coalesce(F.col("run_id") == F.col("last_run"), F.lit(False))
+    current = rows.join(uneven, keys).withColumn("in_feed", in_feed).where("in_loaded OR in_feed")
+    values = current.select(*keys, "in_loaded", "in_feed", cells).groupBy(*keys, "column", "value").agg(
         F.bool_or("in_loaded").alias("in_loaded"), F.bool_or("in_feed").alias("in_feed")
     )
     differing = values.where("in_loaded <> in_feed").select(*keys, "column").distinct()
