@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
 
 import pytest
@@ -10,7 +11,8 @@ from pyspark.sql.readwriter import DataFrameWriter
 
 from tests.conftest import tables_dir
 from touchline.operators.flatten import flatten, type_flat
-from touchline.plans.warehouse import COUNTS, ENTITIES, Warehouse, warehouse_catch_up
+from touchline.plans import warehouse as plans
+from touchline.plans.warehouse import COUNTS, ENTITIES, Warehouse, new_rows, warehouse_catch_up
 from touchline.schemas import KEYS
 from touchline.sources.files import read_current
 from touchline.sources.tables import PAYLOAD_SCHEMA, read_loaded, read_payloads
@@ -102,3 +104,25 @@ def test_stops_between_any_two_writes_lose_and_repeat_nothing(spark, tmp_path, m
     later = landed.union(spark.createDataFrame([payload(6, "r4", "teams", teams(1, 7))], PAYLOAD_SCHEMA))
     assert [tuple(r)[:4] for r in warehouse.catch_up(later).collect()] == [("r4", 0, 1, 0)]
     assert read_current(spark, f"{warehouse.root}/gold", "gold_load_quality").inputFiles() != before
+
+
+def test_tables_are_written_from_payloads_that_are_all_kept(spark, tmp_path, monkeypatch):
+    write, kept = plans.write_all_counted, []
+
+    def looking(outputs, *args, **kwargs):
+        kept.append([(x.numCachedPartitions(), x.numPartitions()) for x in spark.sparkContext._jsc.sc().getRDDStorageInfo()])
+        return write(outputs, *args, **kwargs)
+
+    monkeypatch.setattr(plans, "write_all_counted", looking)
+    rows = [payload(n, "r1", "teams", [{"team": {"id": n}}]) for n in range(8)]
+    Warehouse(spark, str(tmp_path / "warehouse")).catch_up(spark.createDataFrame(rows, PAYLOAD_SCHEMA).repartition(4))
+    assert (4, 4) in kept[0]
+
+
+def test_new_rows_read_the_table_once(spark, tmp_path):
+    teams = [(1, "r1", "a"), (1, "r1", "b"), (1, "r2", "c"), (2, "r1", "d"), (3, "r2", "e"), (None, "r1", "f"), (None, "r2", "f")]
+    spark.createDataFrame(teams, "team_id bigint, run_id string, name string").write.parquet(str(tmp_path / "batch"))
+    spark.createDataFrame([(2,), (2,), (None,)], "team_id bigint").write.parquet(str(tmp_path / "table"))
+    added = new_rows(spark.read.parquet(str(tmp_path / "batch")), spark.read.parquet(str(tmp_path / "table")), ["team_id"])
+    assert Counter(tuple(r) for r in added.collect()) == Counter([teams[0], teams[1], *teams[4:]])
+    assert len(re.findall(r"Relation \[team_id#\w+\]", added._jdf.queryExecution().optimizedPlan().toString())) == 1

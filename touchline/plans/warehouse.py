@@ -30,7 +30,7 @@ from touchline.operators.silver import insert_only, path_exists
 from touchline.plans.jobs import refresh_gold
 from touchline.schemas import KEYS, silver_schema
 from touchline.sources import payloads as pl
-from touchline.sources.files import run_folder, utc_now, version_name, write_all_counted
+from touchline.sources.files import run_folder, utc_now, version_name, write_all_counted, write_parquet
 from touchline.sources.tables import read_payloads, table_path
 
 ENTITIES = ("fixtures", "teams", "standings")
@@ -45,14 +45,14 @@ def new_rows(batch: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
     """What loading the batch's runs one after another, in ascending order, adds to ``table``: the rows of a run whose
     key neither the table nor an earlier run has. A null key part never matches, repeats within a run all stay.
 
-    No run waits for the one before it: the first run that has a key is a minimum.
+    No run waits for the one before it: the first run that has a key is a minimum. Only keys are compared with the table.
     """
-    new = insert_only(batch, table, keys)
     keyed = F.lit(True)
     for key in keys:
         keyed = keyed & F.col(key).isNotNull()
-    first = new.where(keyed).groupBy(*keys).agg(F.min("run_id").alias("run_id"))
-    return new.where(~keyed).unionByName(new.join(first, [*keys, "run_id"], "left_semi"))
+    new = insert_only(batch.where(keyed).select(*keys, "run_id"), table, keys)
+    first = new.groupBy(*keys).agg(F.min("run_id").alias("run_id"))
+    return batch.where(~keyed).unionByName(batch.join(first, [*keys, "run_id"], "left_semi"))
 
 
 @dataclass
@@ -86,7 +86,9 @@ class Warehouse:
         folder = f"{self.root}/starts/{start}"
         parsed = pl.parse_all_entities(payloads.where(F.col("run_id").isin(runs))).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            outputs = {"": (pl.drop_envelopes(parsed).where(F.col("status").isin(*pl.REJECTED)), f"{folder}/quarantine")}
+            # This write parses all payloads and keeps them. Begun together, the writes would each parse what isn't kept yet.
+            write_parquet(pl.drop_envelopes(parsed).where(F.col("status").isin(*pl.REJECTED)), f"{folder}/quarantine")
+            outputs = {}
             for entity in ENTITIES:
                 flat = fl.flatten_items(pl.entity_items(parsed, entity), entity)
                 outputs[entity] = (fl.type_flat(flat, entity, now, keep=("run_id",)), f"{folder}/batch/{entity}")
